@@ -1,0 +1,21 @@
+"""Ingestion and salary parsing against DuckDB reference SQL on the source tables."""
+
+import pytest
+
+from salarium.plans import ingestion, oracle_sql, reports
+from tests.conftest import duck
+from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
+
+CASES = {
+    "role_salary_summary": reports.role_salary_summary,
+    "ingest_vacancies": ingestion.ingest_vacancies,
+    "normalize_salary": ingestion.normalize_salary,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf_mid, name):
+    got = CASES[name](spark, sf_mid)
+    expected, cols = rows_of_duck(duck(sf_mid), oracle_sql(name))
+    assert got.columns == cols
+    assert_same_rows(rows_of_spark(got), expected)
