@@ -63,18 +63,25 @@ def vocabulary_table(vocab_lists: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Category vocabularies held as literal maps after a size check."""
+    """Category vocabularies held as literal maps after a size check.
+
+    The lists are read in one bounded collect; codes follow the same rule as
+    ``vocabulary_table``: the last position of a value, nulls left out.
+    """
 
     def __init__(self, vocab_lists: DataFrame, max_rows: int = MAX_INLINE_ROWS):
-        table = vocabulary_table(vocab_lists)
-        rows = bounded_collect(table, max_rows)
-        if rows is None:
+        rows = bounded_collect(vocab_lists.select("feature", "entries"), 1000)
+        if rows is None or sum(len(r["entries"] or []) for r in rows) > max_rows:
             raise ValueError("vocabulary too large to inline")
-        widths = bounded_collect(vocab_lists.select("feature", F.size("entries").alias("w")), max_rows)
-        self.widths = {r["feature"]: int(r["w"]) for r in widths}
+        self.widths: dict[str, int] = {}
         self.codes: dict[str, dict[str, int]] = {}
         for r in rows:
-            self.codes.setdefault(r["feature"], {})[r["value"]] = int(r["code"])
+            entries = list(r["entries"] or [])
+            self.widths[r["feature"]] = len(entries)
+            codes = self.codes.setdefault(r["feature"], {})
+            for pos, value in enumerate(entries):
+                if value is not None:
+                    codes[value] = pos
 
     def width(self, feature: str) -> int:
         return self.widths[feature]
