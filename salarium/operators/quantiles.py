@@ -23,38 +23,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .lookup import bounded_collect, sized_broadcast
+from .lookup import bounded_collect
 
 
-def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``right`` (one row per group) to ``left`` on the group columns, null-safe."""
-    if not by:
-        raise ValueError("group columns required")
+def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner",
+                    small: bool = False) -> DataFrame:
+    """Join ``right`` (one row per group) to ``left`` on the group columns, null-safe.
+
+    ``small`` marks a right side whose size is bounded by construction (it is
+    then broadcast); otherwise AQE chooses the join from runtime sizes.
+    """
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in by],
                      *[c for c in right.columns if c not in by])
     cond = None
     for c in by:
         e = left[c].eqNullSafe(r[f"__r_{c}"])
         cond = e if cond is None else cond & e
-    out = left.join(sized_broadcast(r), cond, how)
+    out = left.join(F.broadcast(r) if small else r, cond, how)
     return out.drop(*[f"__r_{c}" for c in by])
 
 
-def _attach_group_info(df: DataFrame, info: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach the per-group row(s) of ``info``; without groups ``info`` has one row
-    and its values are inlined as literals (a bounded collect)."""
-    if by:
-        return _join_on_groups(df, info, by)
-    rows = bounded_collect(info, 1)
-    if not rows:
-        return df.where(F.lit(False)).withColumns({c: F.lit(None) for c in info.columns})
-    row = rows[0]
-    cols = {}
-    for field in info.schema.fields:
-        cols[field.name] = F.lit(row[field.name]).cast(field.dataType)
-    return df.withColumns(cols)
-
-
 def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] | None = None,
                     by: Sequence[str] = (), buckets: int = 256,
                     accuracy: int = 10_000) -> DataFrame:
@@ -63,16 +51,21 @@ def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] |
     Returns ``(*by, k int, edge double)`` for every group with at least one
     non-null, non-NaN value. ``ks`` defaults to ``0..q``.
     """
-    by = list(by)
+    out_by = list(by)
+    # Without groups, one constant group: its per-group tables have one row,
+    # a size known from the plan, and are broadcast.
+    single = not out_by
+    by = out_by or ["__g"]
     ks = list(range(q + 1)) if ks is None else list(ks)
-    vals = df.select(*by, F.col(value).cast("double").alias("__v")) \
+    src = df.withColumn("__g", F.lit(0)) if single else df
+    vals = src.select(*by, F.col(value).cast("double").alias("__v")) \
         .where(F.col("__v").isNotNull() & ~F.isnan("__v"))
     vc = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
 
     probs = [i / buckets for i in range(1, buckets)]
     info = vc.groupBy(*by).agg(F.percentile_approx("__v", probs, accuracy).alias("__bounds"),
                                F.sum("__c").alias("__n"))
-    vb = _attach_group_info(vc, info, by)
+    vb = _join_on_groups(vc, info, by, small=single)
     vb = vb.withColumn("__b", F.size(F.filter("__bounds", lambda x: x < F.col("__v"))))
 
     # Rows per range and the number of rows in earlier ranges of the group.
@@ -99,7 +92,7 @@ def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] |
     # Sort only the ranges that hold a wanted rank.
     keys = [*by, "__b"]
     needed = targets.select(*keys).distinct()
-    sel = _semi_null_safe(vb.select(*keys, "__v", "__c"), needed, keys)
+    sel = _semi_null_safe(vb.select(*keys, "__v", "__c"), needed, keys, small=single)
     ws = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
     sel = sel.withColumn("__end", F.sum("__c").over(ws)).withColumn("__beg", F.col("__end") - F.col("__c"))
     t = targets.alias("t")
@@ -118,16 +111,17 @@ def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] |
     frac = h - F.floor(h)
     edge = F.when(frac == 0, F.col("__x0")).otherwise(
         F.col("__x0") + frac * (F.col("__x1") - F.col("__x0")))
-    return edges.select(*by, F.col("k").cast("int").alias("k"), edge.alias("edge"))
+    return edges.select(*out_by, F.col("k").cast("int").alias("k"), edge.alias("edge"))
 
 
-def _semi_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _semi_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                    small: bool = False) -> DataFrame:
     r = right.select(*[F.col(c).alias(f"__k_{c}") for c in keys])
     cond = None
     for c in keys:
         e = left[c].eqNullSafe(r[f"__k_{c}"])
         cond = e if cond is None else cond & e
-    return left.join(sized_broadcast(r), cond, "left_semi")
+    return left.join(F.broadcast(r) if small else r, cond, "left_semi")
 
 
 def edges_array(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -151,8 +145,13 @@ def bin_column(value: Column | str, edges: Column) -> Column:
 def quantile_bins(df: DataFrame, value: str, edges: DataFrame, by: Sequence[str] = (),
                   out: str = "bin") -> DataFrame:
     """Attach the right-closed quantile bin of ``value`` using per-group ``edges``."""
-    arr = edges_array(edges, by)
-    joined = _attach_group_info(df, arr, list(by))
+    by = list(by)
+    if by:
+        joined = _join_on_groups(df, edges_array(edges, by), by)
+    else:
+        # A global edge list is one row: broadcast it on a constant key.
+        arr = edges_array(edges.withColumn("__g", F.lit(0)), ["__g"])
+        joined = _join_on_groups(df.withColumn("__g", F.lit(0)), arr, ["__g"], small=True).drop("__g")
     return joined.withColumn(out, bin_column(value, F.col("edges"))).drop("edges")
 
 

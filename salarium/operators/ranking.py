@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .lookup import bounded_collect, sized_broadcast
+from .lookup import MAX_INLINE_ROWS, bounded_collect
 
 HASH_BUCKET_BITS = 12
 
@@ -44,9 +44,15 @@ def range_bucket(df: DataFrame, col: str, buckets: int = 1024, accuracy: int = 1
 
 
 def positions(df: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[Column | str],
-              out: str = "pos") -> DataFrame:
+              out: str = "pos", max_groups: int | None = None,
+              max_buckets: int = 1 << HASH_BUCKET_BITS) -> DataFrame:
     """Add the 1-based position ``out`` of each row within its ``by`` group, in
-    ``order``. ``bucket`` must be monotone in ``order`` (a coarser version of it)."""
+    ``order``. ``bucket`` must be monotone in ``order`` (a coarser version of it).
+
+    When the caller knows the number of groups (``max_groups``), the offset
+    table has at most ``max_groups * max_buckets`` rows and is broadcast;
+    otherwise AQE picks the join from its runtime size.
+    """
     by = list(by)
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     t = df.withColumn("__sb", bucket)
@@ -58,7 +64,8 @@ def positions(df: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[
     cond = t["__sb"] == offsets["__o_sb"]
     for c in by:
         cond = cond & t[c].eqNullSafe(offsets[f"__o_{c}"])
-    joined = t.join(sized_broadcast(offsets), cond, "inner") \
+    small = max_groups is not None and max_groups * max_buckets <= MAX_INLINE_ROWS
+    joined = t.join(F.broadcast(offsets) if small else offsets, cond, "inner") \
         .drop(*[f"__o_{c}" for c in by], "__o_sb")
     wr = Window.partitionBy(*by, "__sb").orderBy(*order)
     return joined.withColumn(out, F.col("__off") + F.row_number().over(wr)).drop("__sb", "__off")

@@ -52,7 +52,8 @@ def stratified_split(df: DataFrame, stratum: str, holdout: float = 0.3, test_sha
     h1 = row_hash(content, seed, "rank")
     h2 = row_hash(content, seed, "tie")
     ranked = positions(df.withColumn("__h1", h1).withColumn("__h2", h2), [stratum],
-                       hash_bucket(F.col("__h1")), ["__h1", "__h2", *content], out="__pos")
+                       hash_bucket(F.col("__h1")), ["__h1", "__h2", *content], out="__pos",
+                       max_groups=len(counts))
     s = F.col(stratum).cast("int")
     label = (F.when(F.col("__pos") <= F.try_element_at(train_map, s), F.lit("train"))
              .when(F.col("__pos") <= F.try_element_at(val_map, s), F.lit("val"))
@@ -79,10 +80,10 @@ def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", siz
         .withColumn("__h", row_hash(["__r1", "__r2"], seed, "test"))
     shuffled = train.unionByName(test)
     ranked = positions(shuffled, [split_col, "epoch"], hash_bucket(F.col("__h")),
-                       ["__h", "__r1", "__r2"], out="__pos")
+                       ["__h", "__r1", "__r2"], out="__pos", max_groups=epochs + 1)
     val = base.where(F.col(split_col) == "val").withColumn("epoch", F.lit(0))
     val_ranked = positions(val, [split_col, "epoch"], range_bucket(val, key),
-                           [key, "__r1", "__r2"], out="__pos")
+                           [key, "__r1", "__r2"], out="__pos", max_groups=1, max_buckets=1024)
     allr = ranked.select(key, split_col, "epoch", "__pos").unionByName(
         val_ranked.select(key, split_col, "epoch", "__pos"))
     batch = ((F.col("__pos") - 1) / F.lit(size)).cast("long").cast("int")

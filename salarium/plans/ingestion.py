@@ -85,7 +85,9 @@ def stage_counts(spark: SparkSession, base_dir: str, params: Params | None = Non
         F.count_if(F.col("salary_ok") & b.contains(F.col("salary_byr"))).alias("preprocessed"))
     staged = counts.select(F.explode(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("rows"), F.lit(8).alias("columns")),
-        F.struct(F.lit("salary_invalid"), F.col("salary_invalid"), F.lit(8)),
-        F.struct(F.lit("preprocessed"), F.col("preprocessed"), F.lit(7)),
+        F.struct(F.lit("salary_invalid").alias("stage"), F.col("salary_invalid").alias("rows"),
+                 F.lit(8).alias("columns")),
+        F.struct(F.lit("preprocessed").alias("stage"), F.col("preprocessed").alias("rows"),
+                 F.lit(7).alias("columns")),
     )).alias("s")).select("s.*")
     return source.unionByName(staged)
