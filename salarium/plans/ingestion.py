@@ -91,3 +91,12 @@ def stage_counts(spark: SparkSession, base_dir: str, params: Params | None = Non
                  F.lit(7).alias("columns")),
     )).alias("s")).select("s.*")
     return source.unionByName(staged)
+
+
+def read_vacancy_partitioned(spark: SparkSession, base_dir: str, partitions: int = 8) -> DataFrame:
+    """The whole vacancy table read as ``partitions`` id-range scans with its
+    explicit schema; every row exactly once, independent of ``partitions``."""
+    from ..sources.partitioned import read_ranges
+    from ..sources.schemas import VACANCY
+    from ..sources.tables import table_path
+    return read_ranges(spark, table_path(base_dir, "vacancy"), VACANCY, "id", partitions)
