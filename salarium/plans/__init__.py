@@ -13,9 +13,19 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def _snippets() -> dict[str, str]:
+    """Shared pieces of the reference SQL, stated once next to the expressions they mirror."""
+    from ..functions.money import SALARY_PATTERN
+    from ..functions.text import NON_ALNUM_PATTERN, TAG_PATTERN, URL_PATTERN
+    return {"SALARY_RE": SALARY_PATTERN, "TAG_RE": TAG_PATTERN, "URL_RE": URL_PATTERN,
+            "NON_ALNUM_RE": NON_ALNUM_PATTERN}
+
+
 def oracle_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, over views named after the tables."""
     text = (_HERE / "sql" / f"{name}.sql").read_text()
+    for key, value in _snippets().items():
+        text = text.replace("{{" + key + "}}", value)
     if "{{STOP_WORDS}}" in text:
         from ..functions.stopwords import default_stop_words
         words = ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words())

@@ -1,20 +1,15 @@
 -- Salary strings parsed into range and currency, converted to BYR.
 WITH p AS (
-  SELECT id, salary,
-    regexp_full_match(salary, '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*([0-9]+(?:\.[0-9]+)?)(?:-([0-9]+(?:\.[0-9]+)?))?[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+([^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*') AS m,
-    regexp_extract(salary, '^[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*([0-9]+(?:\.[0-9]+)?)(?:-([0-9]+(?:\.[0-9]+)?))?[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+([^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$', ['a', 'b', 'c']) AS g
-  FROM vacancy WHERE salary IS NOT NULL
+  SELECT id, salary, regexp_extract(salary, '{{SALARY_RE}}', ['a', 'b', 'c']) AS g FROM vacancy WHERE salary IS NOT NULL
 ), q AS (
-  SELECT p.id, p.salary, p.m,
-         TRY_CAST(g.a AS DOUBLE) AS lo,
-         CASE WHEN g.b = '' THEN TRY_CAST(g.a AS DOUBLE) ELSE TRY_CAST(g.b AS DOUBLE) END AS hi,
+  SELECT p.id, p.salary, g.a <> '' AND r.rate IS NOT NULL AS ok,
+         TRY_CAST(g.a AS DOUBLE) AS lo, coalesce(TRY_CAST(nullif(g.b, '') AS DOUBLE), TRY_CAST(g.a AS DOUBLE)) AS hi,
          g.c AS cur, r.rate
-  FROM p LEFT JOIN currency_rates r ON p.m AND r.currency = p.g.c
+  FROM p LEFT JOIN currency_rates r ON r.currency = p.g.c AND p.g.a <> ''
 )
 SELECT id, salary,
-  CASE WHEN m AND rate IS NOT NULL THEN lo END AS lo,
-  CASE WHEN m AND rate IS NOT NULL THEN hi END AS hi,
-  CASE WHEN m AND rate IS NOT NULL THEN cur END AS currency_code,
-  CASE WHEN m AND rate IS NOT NULL THEN ((lo + hi) / 2) * rate END AS salary_byr,
-  coalesce(m AND rate IS NOT NULL, false) AS ok
+  CASE WHEN ok THEN lo END AS lo, CASE WHEN ok THEN hi END AS hi,
+  CASE WHEN ok THEN cur END AS currency_code,
+  CASE WHEN ok THEN ((lo + hi) / 2) * rate END AS salary_byr,
+  coalesce(ok, false) AS ok
 FROM q
