@@ -8,6 +8,7 @@ beside the jobs as ``<job>.sql`` files; ``oracle_sql(name)`` loads one.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -21,9 +22,22 @@ def _snippets() -> dict[str, str]:
             "NON_ALNUM_RE": NON_ALNUM_PATTERN}
 
 
+def _clean_sql(col: str) -> str:
+    """DuckDB form of the text cleanup of ``salarium.functions.text`` on ``col``."""
+    x = f"lower({col})"
+    x = f"regexp_replace({x}, '{{{{TAG_RE}}}}', '', 'g')"
+    x = f"regexp_replace({x}, '{{{{URL_RE}}}}', '', 'g')"
+    x = f"regexp_replace({x}, '{{{{NON_ALNUM_RE}}}}', ' ', 'g')"
+    x = f"replace({x}, 'quot', '')"
+    x = f"regexp_replace(trim({x}, ' '), ' +', ' ', 'g')"
+    return (f"array_to_string(list_filter(string_split({x}, ' '), "
+            "lambda w: NOT list_contains([{{STOP_WORDS}}], w)), ' ')")
+
+
 def oracle_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, over views named after the tables."""
     text = (_HERE / "sql" / f"{name}.sql").read_text()
+    text = re.sub(r"\{\{CLEAN:([\w.]+)\}\}", lambda m: _clean_sql(m.group(1)), text)
     for key, value in _snippets().items():
         text = text.replace("{{" + key + "}}", value)
     if "{{STOP_WORDS}}" in text:
