@@ -210,9 +210,17 @@ def salary_model_end_to_end(spark: SparkSession, base_dir: str, params: Params |
                                  "rows bigint, test_loss double, r2 double, rmse double, mae double")
 
 
+# Baseline candidates: a lasso strong enough to zero every coefficient (the
+# training-mean predictor, tried first), then ridge strengths.
+BASELINE_CANDIDATES = ((1000.0, 1.0), (0.1, 0.0), (1.0, 0.0), (10.0, 0.0))
+# A fitted candidate replaces the mean predictor only when it lowers the
+# validation loss by at least this share: small gains on validation are noise.
+MIN_GAIN_OVER_MEAN = 0.01
+
+
 def category_only_baseline(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Linear regressor of the log label on the one-hot categories alone, fitted
-    on train and scored on test."""
+    on train with its regularisation chosen on val, and scored on test."""
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
 
@@ -220,11 +228,20 @@ def category_only_baseline(spark: SparkSession, base_dir: str, params: Params |
         rows = with_category_vector(df, ctx.vocab)
         return rows.select("id", "label", array_to_vector("features").alias("fv"))
 
-    train = vec(splits["train"]).cache()
-    lr = LinearRegression(featuresCol="fv", labelCol="label", regParam=0.01, maxIter=100,
-                          solver="l-bfgs")
-    model = lr.fit(train)
-    return model.transform(vec(splits["test"])).select("id", "label", "prediction")
+    train, val = vec(splits["train"]).cache(), vec(splits["val"]).cache()
+    best, best_loss, mean_loss = None, None, None
+    for reg, l1 in BASELINE_CANDIDATES:
+        lr = LinearRegression(featuresCol="fv", labelCol="label", regParam=reg, elasticNetParam=l1,
+                              maxIter=100, standardization=False)
+        model = lr.fit(train)
+        loss = M.losses(model.transform(val))["mse"]
+        if loss is None or loss != loss:
+            continue
+        if mean_loss is None:
+            best, best_loss, mean_loss = model, loss, loss
+        elif loss < best_loss and loss <= mean_loss * (1 - MIN_GAIN_OVER_MEAN):
+            best, best_loss = model, loss
+    return best.transform(vec(splits["test"])).select("id", "label", "prediction")
 
 
 def epoch_training_history(spark: SparkSession, base_dir: str, params: Params | None = None,
