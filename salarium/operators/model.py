@@ -36,6 +36,7 @@ class ModelSettings:
     max_tokens: int = 256
     max_iter: int = 50
     use_text: bool = True
+    standardization: bool = False
 
     def params(self) -> dict:
         return {k: str(v) for k, v in asdict(self).items()}
@@ -84,7 +85,7 @@ def salary_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
     stages.append(LinearRegression(featuresCol="__features", labelCol="label",
                                    predictionCol="prediction", regParam=s.reg_param,
                                    elasticNetParam=s.elastic_net, maxIter=s.max_iter,
-                                   solver="l-bfgs"))
+                                   standardization=s.standardization, solver="l-bfgs"))
     return Pipeline(stages=stages)
 
 

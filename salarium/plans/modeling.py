@@ -24,11 +24,14 @@ from .context import Context, Params
 from .splits import materialized_preprocessed, split_rows, write_splits
 
 EXPERIMENT = "salary-regression"
-# Regularisation strengths tried on the validation split when training.
+# Settings tried on the validation split when training: light ridge on raw
+# features, and stronger ridge on standardised features.
 DEFAULT_CANDIDATES = (
-    M.ModelSettings(name="l2_0.01", reg_param=0.01),
-    M.ModelSettings(name="l2_0.1", reg_param=0.1),
-    M.ModelSettings(name="l2_1", reg_param=1.0),
+    M.ModelSettings(name="raw_l2_0.001", reg_param=0.001),
+    M.ModelSettings(name="raw_l2_0.01", reg_param=0.01),
+    M.ModelSettings(name="std_l2_0.1", reg_param=0.1, standardization=True),
+    M.ModelSettings(name="std_l2_1", reg_param=1.0, standardization=True),
+    M.ModelSettings(name="std_l2_10", reg_param=10.0, standardization=True),
 )
 
 
@@ -146,7 +149,7 @@ def save_and_reload_model(spark: SparkSession, base_dir: str, params: Params | N
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
     train = M.eligible(splits["train"])
-    model = M.fit(train, DEFAULT_CANDIDATES[1])
+    model = M.fit(train, DEFAULT_CANDIDATES[3])
     path = fresh_workspace(spark, "model")
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
