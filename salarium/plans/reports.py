@@ -209,3 +209,43 @@ def vocabulary_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     out = names.join(vocab, "name", "full")
     return out.select("name", F.col("role_ids").isNotNull().alias("in_role"), "code",
                       F.coalesce("role_ids", F.lit(0)).cast("long").alias("role_ids"))
+
+
+def salary_bound_cuts(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+    """Per stated currency of the ingested rows: rows, unparsable rows, rows at or
+    below the lower bound, at or above the upper bound, and rows kept; for tuning
+    the outlier bounds and spotting a wrong rate."""
+    ctx = Context(spark, base_dir, params)
+    b = ctx.params.bounds
+    cols = salary_columns("salary", ctx.rates)
+    rows = ctx.raw().withColumns({"salary_byr": cols["salary_byr"], "salary_ok": cols["ok"],
+                                  "currency": cols["currency_code"]})
+    s = F.col("salary_byr")
+    return (rows.groupBy("currency").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(~F.col("salary_ok")).alias("unparsed"),
+                F.count_if(F.col("salary_ok") & (s <= F.lit(float(b.lo)))).alias("below_lo"),
+                F.count_if(F.col("salary_ok") & (s >= F.lit(float(b.hi)))).alias("above_hi"),
+                F.count_if(F.col("salary_ok") & b.contains(s)).alias("kept")))
+
+
+# Seniority words of cleaned job titles, from junior to lead.
+SENIORITY_WORDS = ("младший", "старший", "ведущий", "главный")
+
+
+def pay_by_title_seniority(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+    """Rows and mean and exact median BYR pay of the model rows per seniority word
+    found in the cleaned title (the first one listed that occurs; null when none)."""
+    ctx = Context(spark, base_dir, params)
+    pre = ctx.preprocessed().select("title", "salary")
+    words = F.split(F.coalesce(F.col("title"), F.lit("")), " ")
+    level = None
+    for w in reversed(SENIORITY_WORDS):
+        e = F.when(F.array_contains(words, w), F.lit(w))
+        level = e if level is None else e.otherwise(level)
+    rows = pre.withColumn("seniority", level)
+    stats = rows.groupBy("seniority").agg(F.count(F.lit(1)).alias("rows"), F.avg("salary").alias("mean_salary"))
+    med = exact_quantiles(rows, "salary", q=2, ks=[1], by=["seniority"]) \
+        .select("seniority", F.col("edge").alias("median_salary"))
+    return null_safe_join(stats, med, ["seniority"], "left").select("seniority", "rows", "mean_salary",
+                                                                    "median_salary")
