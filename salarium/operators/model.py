@@ -90,7 +90,7 @@ def salary_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
 
 
 def boosted_pipeline(s: ModelSettings = ModelSettings(name="boosted"), epochs: int = 15,
-                     max_depth: int = 4, step: float = 0.3, seed: int = 2002) -> Pipeline:
+                     max_depth: int = 3, step: float = 0.1, seed: int = 2002) -> Pipeline:
     """Featurisation plus gradient-boosted trees: each boosting round plays the
     part of a training epoch of the additive model."""
     stages, _ = _feature_stages(s)

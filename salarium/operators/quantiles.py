@@ -142,6 +142,21 @@ def bin_column(value: Column | str, edges: Column) -> Column:
     return F.size(F.filter(inner, lambda e: e < value)).cast("int")
 
 
+def global_edges(edges: DataFrame, max_edges: int = 10_000) -> list[float]:
+    """The edges of an ungrouped ``exact_quantiles`` result, ordered by k (a
+    bounded collect: one value per requested quantile)."""
+    rows = bounded_collect(edges.select("k", "edge"), max_edges)
+    if rows is None:
+        raise ValueError("too many quantile edges")
+    return [r["edge"] for r in sorted(rows, key=lambda r: r["k"])]
+
+
+def literal_bins(df: DataFrame, value: str, edges: Sequence[float], out: str = "bin") -> DataFrame:
+    """Right-closed bins of ``value`` for a fixed edge list."""
+    arr = F.array(*[F.lit(float(e)) for e in edges]).cast("array<double>")
+    return df.withColumn(out, bin_column(value, arr))
+
+
 def quantile_bins(df: DataFrame, value: str, edges: DataFrame, by: Sequence[str] = (),
                   out: str = "bin") -> DataFrame:
     """Attach the right-closed quantile bin of ``value`` using per-group ``edges``."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.money import salary_columns
 from ..operators import versions
-from ..session import fresh_workspace
 from ..sources.sinks import write_table
 from .context import Context
 
@@ -16,7 +15,7 @@ def dedupe_exact_vacancy_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.drop_exact_copies(Context(spark, base_dir).t.vacancy)
 
 
-def _latest_snapshot(spark: SparkSession, root: str) -> str | None:
+def _latest_snapshot(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
     """Newest complete snapshot folder of a merged table."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -24,7 +23,7 @@ def _latest_snapshot(spark: SparkSession, root: str) -> str | None:
     if not fs.exists(path):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))]
+    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/{marker}"))]
     return f"{root}/{done[-1]}" if done else None
 
 
@@ -44,11 +43,39 @@ def upsert_latest_vacancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_into_current(spark, ctx.out("vacancy_current"), ctx.t.vacancy)
 
 
+def merge_history(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge scraped rows into the version history kept as snapshots under ``root``.
+
+    Each snapshot holds the history and the log of distinct scrapes it was
+    built from. Only ids present in ``batch`` are rebuilt: their new scrapes
+    may close the current version, open a new one or split an old one; the
+    versions of all other ids are carried over unchanged.
+    """
+    last = _latest_snapshot(spark, root, "history/_SUCCESS")
+    cols = versions.VACANCY_COLUMNS
+    batch = batch.select(*cols)
+    if last is None:
+        scrapes = batch.distinct()
+        hist = versions.version_history(scrapes)
+        n = 0
+    else:
+        old_scrapes = spark.read.schema(batch.schema).parquet(f"{last}/scrapes")
+        old_hist = spark.read.parquet(f"{last}/history")
+        scrapes = old_scrapes.unionByName(batch).distinct()
+        touched = batch.select("id").distinct()
+        rebuilt = versions.version_history(scrapes.join(touched, "id", "left_semi"))
+        hist = old_hist.join(touched, "id", "left_anti").unionByName(rebuilt)
+        n = int(last.rsplit("/", 1)[1].split("=")[1]) + 1
+    out = f"{root}/snapshot={n:06d}"
+    write_table(scrapes, f"{out}/scrapes")
+    return write_table(hist, f"{out}/history")
+
+
 def vacancy_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct version of each vacancy with the span it was current, written
-    as the history table."""
+    """Every distinct version of each vacancy with the span it was current,
+    merged into the history table."""
     ctx = Context(spark, base_dir)
-    return write_table(versions.version_history(ctx.t.vacancy), fresh_workspace(spark, "history"))
+    return merge_history(spark, ctx.out("vacancy_history"), ctx.t.vacancy)
 
 
 def salary_change_between_scrapes(spark: SparkSession, base_dir: str) -> DataFrame:

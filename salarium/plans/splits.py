@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import row_type_check as _row_type_check, validation_report
-from ..operators.quantiles import approx_quantiles, exact_quantiles, quantile_bins
+from ..operators.quantiles import approx_quantiles, exact_quantiles, global_edges, literal_bins
 from ..operators.split import assign_batches, stratified_split
 from ..session import fresh_workspace
 from ..sources.csv_io import read_csv, write_csv
@@ -26,7 +26,8 @@ def materialized_preprocessed(ctx: Context) -> DataFrame:
 def salary_quantile_edges(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Exact salary decile edges (k = 0..10) of the preprocessed rows."""
     ctx = Context(spark, base_dir, params)
-    return exact_quantiles(materialized_preprocessed(ctx), "salary", q=ctx.params.strata)
+    # Only the salary is needed, so the text cleanup is pruned from the plan.
+    return exact_quantiles(ctx.preprocessed().select("salary"), "salary", q=ctx.params.strata)
 
 
 def approx_salary_quantiles(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
@@ -36,14 +37,14 @@ def approx_salary_quantiles(spark: SparkSession, base_dir: str, params: Params |
 
 
 def _binned(ctx: Context, rows: DataFrame) -> DataFrame:
-    edges = exact_quantiles(rows, "salary", q=ctx.params.strata)
-    return quantile_bins(rows, "salary", edges)
+    edges = global_edges(exact_quantiles(rows, "salary", q=ctx.params.strata))
+    return literal_bins(rows, "salary", edges)
 
 
 def salary_decile_bins(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Each preprocessed row with its right-closed salary decile (0..9)."""
     ctx = Context(spark, base_dir, params)
-    return _binned(ctx, materialized_preprocessed(ctx)).select("id", "salary", "bin")
+    return _binned(ctx, ctx.preprocessed().select("id", "salary")).select("id", "salary", "bin")
 
 
 def split_rows(ctx: Context, rows: DataFrame) -> DataFrame:
@@ -76,9 +77,9 @@ def grouped_split_by_vacancy(spark: SparkSession, base_dir: str, params: Params
     ctx = Context(spark, base_dir, params)
     p = ctx.params
     rows = materialized_preprocessed(ctx)
-    edges = exact_quantiles(rows, "salary", q=p.strata)
+    edges = global_edges(exact_quantiles(rows, "salary", q=p.strata))
     units = rows.groupBy("id").agg(F.min("salary").alias("salary"))
-    units = quantile_bins(units, "salary", edges)
+    units = literal_bins(units, "salary", edges)
     assigned = stratified_split(units, "bin", p.holdout, p.test_share, p.seed, content=["id"])
     out = rows.join(assigned.select("id", "split"), "id").select(*SPLIT_COLUMNS, "split")
     return write_splits(out, fresh_workspace(spark, "grouped_splits"))

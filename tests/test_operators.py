@@ -189,3 +189,23 @@ def test_version_history(spark):
                for r in version_history(df).collect())
     assert h == [(1, 1, t(2024, 1, 1), t(2024, 1, 3), "100 BYR"), (1, 2, t(2024, 1, 3), t(2024, 1, 4), "200 BYR"),
                  (1, 3, t(2024, 1, 4), None, "100 BYR"), (2, 1, t(2024, 1, 1), None, None)]
+
+
+def test_history_merge_in_batches_equals_rebuild(spark, tmp_path):
+    from salarium.plans.history import merge_history
+    t = dt.datetime
+    cols = ("id long, published_at string, description string, title string, employment string, "
+            "experience string, salary string, scraped_at timestamp")
+    rows = [(1, "p", "d", "t", "e", "x", s, t(2024, 1, d)) for d, s in
+            [(1, "100 BYR"), (3, "200 BYR"), (5, "100 BYR"), (7, "100 BYR")]]
+    rows += [(2, "p", "d", "t", "e", "x", "5 USD", t(2024, 1, 2))]
+    all_rows = spark.createDataFrame(rows, cols)
+    first = spark.createDataFrame([rows[0], rows[2], rows[4]], cols)
+    second = spark.createDataFrame([rows[1], rows[3]], cols)
+    root = str(tmp_path / "hist")
+    merge_history(spark, root, first)
+    merged = merge_history(spark, root, second)
+    whole = version_history(all_rows)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+    again = merge_history(spark, root, second)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.collect()))
