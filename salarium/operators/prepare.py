@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import salary_columns
 from ..functions.text import normalize_text
-from .ingest import before_cutoff, date_prefix, join_roles
+from .ingest import before_cutoff, join_roles
 from .lookup import Vocabulary
 
 PREPROCESSED_COLUMNS = ["id", "description", "title", "experience", "employment", "role", "salary"]
@@ -46,11 +46,6 @@ def encode_categories(df: DataFrame, vocab: Vocabulary,
                            for feature, col in columns.items()})
 
 
-def _clean(df: DataFrame, stop_words: Iterable[str]) -> dict[str, Column]:
-    return {"description": normalize_text("description", stop_words),
-            "title": normalize_text("title", stop_words)}
-
-
 def preprocess(raw: DataFrame, vocab: Vocabulary, rates: Column,
                stop_words: Iterable[str], bounds: Bounds = Bounds()) -> DataFrame:
     """Model rows from ingested rows (see module doc). Repeated rows stay repeated."""
@@ -98,7 +93,3 @@ def quarantine(raw: DataFrame, rates: Column, bounds: Bounds = Bounds()) -> Data
               .when(~bounds.contains(F.col("salary_byr")), F.lit("out_of_range")))
     return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("id", "role", "salary", "salary_byr", "reason"))
-
-
-__all__ = ["Bounds", "with_salary", "encode_categories", "preprocess", "preprocess_sources",
-           "quarantine", "PREPROCESSED_COLUMNS", "date_prefix"]

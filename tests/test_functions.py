@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from salarium.functions.dates import before_cutoff, date_prefix
 from salarium.functions.money import DEFAULT_RATES, salary_columns

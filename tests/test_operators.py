@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from salarium.operators.metrics import evaluate
 from salarium.operators.quality import contract_errors
