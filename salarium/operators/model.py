@@ -79,14 +79,21 @@ def _feature_stages(s: ModelSettings) -> tuple[list, list[str]]:
     return stages, inputs
 
 
+def _regressor(s: ModelSettings) -> LinearRegression:
+    return LinearRegression(featuresCol="__features", labelCol="label", predictionCol="prediction",
+                            regParam=s.reg_param, elasticNetParam=s.elastic_net, maxIter=s.max_iter,
+                            standardization=s.standardization, solver="l-bfgs")
+
+
+def feature_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
+    """The featurisation stages alone (fitted once, shared by candidates)."""
+    return Pipeline(stages=_feature_stages(s)[0])
+
+
 def salary_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
     """Featurisation plus a squared-error linear regressor of ``label``."""
     stages, _ = _feature_stages(s)
-    stages.append(LinearRegression(featuresCol="__features", labelCol="label",
-                                   predictionCol="prediction", regParam=s.reg_param,
-                                   elasticNetParam=s.elastic_net, maxIter=s.max_iter,
-                                   standardization=s.standardization, solver="l-bfgs"))
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[*stages, _regressor(s)])
 
 
 def boosted_pipeline(s: ModelSettings = ModelSettings(name="boosted"), epochs: int = 15,
@@ -121,20 +128,36 @@ def r2_of_constant(test: DataFrame, constant: float) -> float | None:
     return None if not row["v"] else 1.0 - row["mse"] / row["v"]
 
 
+def _feature_key(s: ModelSettings) -> tuple:
+    return (s.use_text, s.text_features, s.title_features, s.max_tokens)
+
+
 def select_model(train: DataFrame, val: DataFrame, candidates: Sequence[ModelSettings]):
     """Fit every candidate on ``train``; return (rows, best index, models).
 
+    Candidates with the same featurisation share one fitted feature pipeline,
+    and the feature vectors of train and val are computed once and cached.
     rows hold (candidate, train_loss, val_loss, r2, chosen). The lowest
     validation loss wins, ties to the earlier candidate; NaN never wins.
     """
-    results = []
-    models = []
-    for s in candidates:
-        m = fit(train, s)
-        tr = losses(score(m, train))
-        va = losses(score(m, val))
-        results.append((s.name, tr["mse"], va["mse"], va["r2"]))
-        models.append(m)
+    results: list = [None] * len(candidates)
+    models: list = [None] * len(candidates)
+    by_features: dict = {}
+    for i, s in enumerate(candidates):
+        by_features.setdefault(_feature_key(s), []).append(i)
+    for idx in by_features.values():
+        fm = feature_pipeline(candidates[idx[0]]).fit(train)
+        ftr = fm.transform(train).select("__features", "label").cache()
+        fva = fm.transform(val).select("__features", "label").cache()
+        for i in idx:
+            s = candidates[i]
+            lr = _regressor(s).fit(ftr)
+            tr = losses(lr.transform(ftr))
+            va = losses(lr.transform(fva))
+            results[i] = (s.name, tr["mse"], va["mse"], va["r2"])
+            models[i] = PipelineModel(stages=[*fm.stages, lr])
+        ftr.unpersist()
+        fva.unpersist()
     best = None
     for i, (_, _, vl, _) in enumerate(results):
         if vl is None or vl != vl:

@@ -17,6 +17,7 @@ from ..functions.money import salary_columns
 from ..functions.text import normalize_text
 from .ingest import before_cutoff, join_roles
 from .lookup import Vocabulary
+from .parallel import spread
 
 PREPROCESSED_COLUMNS = ["id", "description", "title", "experience", "employment", "role", "salary"]
 CATEGORY_FEATURES = ("experience", "employment", "role")
@@ -51,6 +52,7 @@ def preprocess(raw: DataFrame, vocab: Vocabulary, rates: Column,
     """Model rows from ingested rows (see module doc). Repeated rows stay repeated."""
     stop_words = tuple(stop_words)
     df = with_salary(raw, rates).where(bounds.contains(F.col("salary_byr")))
+    df = spread(df, ["id", "salary", "title", "role"])
     return df.select(
         "id",
         normalize_text("description", stop_words).alias("description"),
@@ -73,6 +75,7 @@ def preprocess_sources(vacancy: DataFrame, bridge: DataFrame, role: DataFrame,
            .where(before_cutoff("published_at", cutoff) & F.col("salary").isNotNull())
            .select("id", "description", "title", "employment", "experience", "salary"))
     vac = with_salary(vac, rates).where(bounds.contains(F.col("salary_byr")))
+    vac = spread(vac, ["id", "salary", "title"])
     vac = vac.select(
         "id",
         normalize_text("description", stop_words).alias("description"),

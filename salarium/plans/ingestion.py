@@ -42,9 +42,11 @@ def normalize_salary(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_vacancy_text(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Titles and descriptions of every vacancy row after the text cleanup."""
     from ..functions.text import normalize_text
+    from ..operators.parallel import spread
     ctx = Context(spark, base_dir, params)
     sw = ctx.stop_words
-    return ctx.t.vacancy.select("id", normalize_text("title", sw).alias("title"),
+    v = spread(ctx.t.vacancy.select("id", "title", "description", "scraped_at"), ["id", "scraped_at"])
+    return v.select("id", normalize_text("title", sw).alias("title"),
                                 normalize_text("description", sw).alias("description"))
 
 

@@ -17,6 +17,7 @@ from ..functions.vectors import inverse_target, log_target
 from ..operators import model as M
 from ..operators.features import hashed_text_vectors, tokenize, training_examples, with_category_vector
 from ..operators.ingest import join_roles
+from ..operators.parallel import spread
 from ..operators.versions import latest_per_id
 from ..session import fresh_workspace
 from ..sources.sinks import append_new_rows, table_exists, write_table
@@ -54,8 +55,8 @@ def tokenize_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subword ids (with start and end tokens, at most 256) of every vacancy's
     title + ' ' + description."""
     ctx = Context(spark, base_dir)
-    return tokenize(ctx.t.vacancy.select("id", "title", "description")) \
-        .select("id", "input_ids", "n_tokens")
+    v = spread(ctx.t.vacancy.select("id", "title", "description", "scraped_at"), ["id", "scraped_at"])
+    return tokenize(v).select("id", "input_ids", "n_tokens")
 
 
 def hashed_text_features(spark: SparkSession, base_dir: str, width: int = 256) -> DataFrame:
@@ -63,7 +64,8 @@ def hashed_text_features(spark: SparkSession, base_dir: str, width: int = 256) -
     ' ' + description), standing in for an encoder's output."""
     ctx = Context(spark, base_dir)
     sw = ctx.stop_words
-    v = ctx.t.vacancy.select("id", join_text(normalize_text("title", sw),
+    v = spread(ctx.t.vacancy.select("id", "title", "description", "scraped_at"), ["id", "scraped_at"])
+    v = v.select("id", join_text(normalize_text("title", sw),
                                              normalize_text("description", sw)).alias("text"))
     return hashed_text_vectors(v, F.col("text"), width).select("id", "text_vector")
 
@@ -167,6 +169,7 @@ def _new_rows(ctx: Context) -> DataFrame:
     latest = latest_per_id(t.vacancy)
     cutoff = F.lit(str(ctx.params.cutoff)).cast("date")
     latest = latest.withColumn("date", date_prefix("published_at")).where(F.col("date") >= cutoff)
+    latest = spread(latest, ["id"])
     sw, v = ctx.stop_words, ctx.vocab
     cleaned = latest.select(
         "id", normalize_text("description", sw).alias("description"),
