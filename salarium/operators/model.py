@@ -34,7 +34,7 @@ class ModelSettings:
     text_features: int = 4096
     title_features: int = 1024
     max_tokens: int = 256
-    max_iter: int = 50
+    max_iter: int = 25
     use_text: bool = True
     standardization: bool = False
 
@@ -147,8 +147,11 @@ def select_model(train: DataFrame, val: DataFrame, candidates: Sequence[ModelSet
         by_features.setdefault(_feature_key(s), []).append(i)
     for idx in by_features.values():
         fm = feature_pipeline(candidates[idx[0]]).fit(train)
-        ftr = fm.transform(train).select("__features", "label").cache()
-        fva = fm.transform(val).select("__features", "label").cache()
+        # Iterative fits pass over the features many times: one cached
+        # partition per task slot keeps each pass to one wave of tasks.
+        slots = train.sparkSession.sparkContext.defaultParallelism
+        ftr = fm.transform(train).select("__features", "label").coalesce(slots).cache()
+        fva = fm.transform(val).select("__features", "label").coalesce(slots).cache()
         for i in idx:
             s = candidates[i]
             lr = _regressor(s).fit(ftr)
