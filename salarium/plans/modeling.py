@@ -29,7 +29,6 @@ EXPERIMENT = "salary-regression"
 # features, and stronger ridge on standardised features.
 DEFAULT_CANDIDATES = (
     M.ModelSettings(name="raw_l2_0.001", reg_param=0.001),
-    M.ModelSettings(name="raw_l2_0.01", reg_param=0.01),
     M.ModelSettings(name="std_l2_0.1", reg_param=0.1, standardization=True),
     M.ModelSettings(name="std_l2_1", reg_param=1.0, standardization=True),
     M.ModelSettings(name="std_l2_10", reg_param=10.0, standardization=True),
