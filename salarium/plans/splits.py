@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.quality import row_type_check as _row_type_check, validation_report
 from ..operators.quantiles import approx_quantiles, exact_quantiles, global_edges, literal_bins
@@ -138,16 +139,20 @@ def validate_splits(spark: SparkSession, base_dir: str, params: Params | None =
 
 
 def export_splits_csv(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
-    """Write each split as a CSV folder with header, read it back with the
-    schema and check the round trip is exact as a multiset."""
+    """Write each split as a CSV folder with header (``split=<name>``), read the
+    folders back with the schema and check the round trip is exact as a multiset."""
     splits = split_train_val_test(spark, base_dir, params)
     root = fresh_workspace(spark, "splits_csv")
-    out = []
-    for s in SPLIT_NAMES:
-        part = splits.where(F.col("split") == s).select(*SPLIT_COLUMNS)
-        path = f"{root}/{s}"
-        write_csv(part, path)
-        back = read_csv(spark, path, PREPROCESSED)
-        diff = part.exceptAll(back).limit(1).count() + back.exceptAll(part).limit(1).count()
-        out.append((s, part.count(), diff == 0))
-    return spark.createDataFrame(out, "split string, rows bigint, round_trip_equal boolean")
+    write_csv(splits, root, partition_by=["split"])
+    schema = T.StructType([*PREPROCESSED.fields, T.StructField("split", T.StringType())])
+    back = read_csv(spark, root, schema)
+    cols = [*SPLIT_COLUMNS, "split"]
+    diff = splits.select(*cols).exceptAll(back.select(*cols)) \
+        .unionByName(back.select(*cols).exceptAll(splits.select(*cols)))
+    bad = diff.groupBy("split").agg(F.count(F.lit(1)).alias("bad"))
+    rows = splits.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    names = spark.createDataFrame([(s,) for s in SPLIT_NAMES], "split string")
+    return (names.join(rows, "split", "left").join(bad, "split", "left")
+            .select("split", F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.coalesce("bad", F.lit(0)).alias("bad"))
+            .select("split", "rows", (F.col("bad") == 0).alias("round_trip_equal")))
