@@ -11,6 +11,9 @@ Exact quantiles use a two-level selection:
 A value that holds a third of all rows is one distinct value with a large
 count, so hot values and hot groups do not concentrate work.
 
+Groups small enough (at most ``max_sort`` distinct values) are sorted
+directly; larger ones go through as many range levels as needed.
+
 The interpolation follows the usual linear rule: with the group's ``n``
 values sorted as ``x_0 <= ... <= x_(n-1)`` and ``h = k (n - 1) / q``,
 ``edge_k = x_floor(h) + (h - floor(h)) * (x_(floor(h)+1) - x_floor(h))``.
@@ -43,13 +46,67 @@ def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: s
     return out.drop(*[f"__r_{c}" for c in by])
 
 
+# Most distinct values of one group that are sorted in a single task.
+MAX_SORT = 1_000_000
+MAX_LEVELS = 6
+
+
+def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for c in keys:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def _select_ranks(vc: DataFrame, keys: list[str], targets: DataFrame, buckets: int, accuracy: int,
+                  max_sort: int, small: bool, level: int = 0) -> DataFrame:
+    """Values at 0-based ranks ``targets.r`` of each group of ``vc`` (distinct
+    values ``__v`` with counts ``__c``). Returns (keys, k, which, __x)."""
+    widest = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d")).agg(F.max("__d")).first()[0] or 0
+    if widest <= max_sort or level >= MAX_LEVELS:
+        w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+        sv = vc.withColumn("__end", F.sum("__c").over(w)).withColumn("__beg", F.col("__end") - F.col("__c"))
+        t, sv = targets.alias("t"), sv.alias("s")
+        cond = (F.col("t.r") >= F.col("s.__beg")) & (F.col("t.r") < F.col("s.__end"))
+        for c in keys:
+            cond = cond & F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}"))
+        return t.join(sv, cond).select(*[F.col(f"t.{c}").alias(c) for c in keys],
+                                       F.col("t.k").alias("k"), F.col("t.which").alias("which"),
+                                       F.col("s.__v").alias("__x"))
+    # Split each group's distinct values into ranges at approximate quantiles.
+    b = f"__b{level}"
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = vc.groupBy(*keys).agg(F.percentile_approx("__v", probs, accuracy).alias("__bounds"))
+    vb = _join_on_groups(vc, bounds, keys, small=small)
+    vb = vb.withColumn(b, F.size(F.filter("__bounds", lambda x: x < F.col("__v")))).drop("__bounds")
+    bc = vb.groupBy(*keys, b).agg(F.sum("__c").alias("__bn"))
+    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    bc = bc.withColumn("__start", F.coalesce(F.sum("__bn").over(wb), F.lit(0)))
+    t, c = targets.alias("t"), bc.alias("c")
+    cond = (F.col("t.r") >= F.col("c.__start")) & (F.col("t.r") < F.col("c.__start") + F.col("c.__bn"))
+    for k in keys:
+        cond = cond & F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}"))
+    located = t.join(c, cond).select(*[F.col(f"t.{k}").alias(k) for k in keys], F.col(f"c.{b}").alias(b),
+                                     F.col("t.k").alias("k"), F.col("t.which").alias("which"),
+                                     (F.col("t.r") - F.col("c.__start")).alias("r"))
+    sub_keys = [*keys, b]
+    needed = located.select(*sub_keys).distinct()
+    sub = _semi_null_safe(vb.select(*sub_keys, "__v", "__c"), needed, sub_keys, small=small)
+    found = _select_ranks(sub, sub_keys, located, buckets, accuracy, max_sort, small, level + 1)
+    return found.drop(b)
+
+
 def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] | None = None,
-                    by: Sequence[str] = (), buckets: int = 256,
-                    accuracy: int = 10_000) -> DataFrame:
+                    by: Sequence[str] = (), buckets: int = 256, accuracy: int = 10_000,
+                    max_sort: int = MAX_SORT) -> DataFrame:
     """Exact linearly interpolated quantiles ``k / q`` of ``value`` per group.
 
     Returns ``(*by, k int, edge double)`` for every group with at least one
-    non-null, non-NaN value. ``ks`` defaults to ``0..q``.
+    non-null, non-NaN value. ``ks`` defaults to ``0..q``. Values are counted
+    per distinct value first; a group with more than ``max_sort`` distinct
+    values is split into ``buckets`` ranges, recursively, and only ranges
+    holding a wanted rank are sorted.
     """
     out_by = list(by)
     # Without groups, one constant group: its per-group tables have one row,
@@ -61,52 +118,19 @@ def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] |
     vals = src.select(*by, F.col(value).cast("double").alias("__v")) \
         .where(F.col("__v").isNotNull() & ~F.isnan("__v"))
     vc = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
-
-    probs = [i / buckets for i in range(1, buckets)]
-    info = vc.groupBy(*by).agg(F.percentile_approx("__v", probs, accuracy).alias("__bounds"),
-                               F.sum("__c").alias("__n"))
-    vb = _join_on_groups(vc, info, by, small=single)
-    vb = vb.withColumn("__b", F.size(F.filter("__bounds", lambda x: x < F.col("__v"))))
-
-    # Rows per range and the number of rows in earlier ranges of the group.
-    bc = vb.groupBy(*by, "__b").agg(F.sum("__c").alias("__bn"), F.first("__n").alias("__n"))
-    w = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    bc = bc.withColumn("__start", F.coalesce(F.sum("__bn").over(w), F.lit(0)))
-
-    # Wanted ranks: floor(h) and floor(h) + 1 for every k.
+    sizes = vc.groupBy(*by).agg(F.sum("__c").alias("__n"))
     n = F.col("__n")
     wanted = []
     for k in ks:
-        num = F.lit(k) * (n - 1)
-        r0 = F.floor(num / F.lit(q)).cast("long")
+        r0 = F.floor(F.lit(k) * (n - 1) / F.lit(q)).cast("long")
         wanted.append(F.struct(F.lit(k).alias("k"), F.lit(0).alias("which"), r0.alias("r")))
-        wanted.append(F.struct(F.lit(k).alias("k"), F.lit(1).alias("which"),
-                               F.least(r0 + 1, n - 1).alias("r")))
-    targets = (bc.select(*by, "__b", "__bn", "__start", "__n",
-                         F.explode(F.array(*wanted)).alias("t"))
-               .where((F.col("t.r") >= F.col("__start"))
-                      & (F.col("t.r") < F.col("__start") + F.col("__bn")))
-               .select(*by, "__b", "__n", F.col("t.k").alias("k"), F.col("t.which").alias("which"),
-                       (F.col("t.r") - F.col("__start")).alias("__local")))
-
-    # Sort only the ranges that hold a wanted rank.
-    keys = [*by, "__b"]
-    needed = targets.select(*keys).distinct()
-    sel = _semi_null_safe(vb.select(*keys, "__v", "__c"), needed, keys, small=single)
-    ws = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    sel = sel.withColumn("__end", F.sum("__c").over(ws)).withColumn("__beg", F.col("__end") - F.col("__c"))
-    t = targets.alias("t")
-    s = sel.alias("s")
-    cond = (F.col("t.__local") >= F.col("s.__beg")) & (F.col("t.__local") < F.col("s.__end"))
-    for c in keys:
-        cond = cond & F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}"))
-    picked = t.join(s, cond).select(*[F.col(f"t.{c}").alias(c) for c in by],
-                                    F.col("t.k").alias("k"), F.col("t.which").alias("which"),
-                                    F.col("t.__n").alias("__n"), F.col("s.__v").alias("__x"))
+        wanted.append(F.struct(F.lit(k).alias("k"), F.lit(1).alias("which"), F.least(r0 + 1, n - 1).alias("r")))
+    targets = sizes.select(*by, F.explode(F.array(*wanted)).alias("t")).select(*by, "t.k", "t.which", "t.r")
+    picked = _select_ranks(vc, by, targets, buckets, accuracy, max_sort, single)
     edges = picked.groupBy(*by, "k").agg(
         F.max(F.when(F.col("which") == 0, F.col("__x"))).alias("__x0"),
-        F.max(F.when(F.col("which") == 1, F.col("__x"))).alias("__x1"),
-        F.first("__n").alias("__n"))
+        F.max(F.when(F.col("which") == 1, F.col("__x"))).alias("__x1"))
+    edges = _join_on_groups(edges, sizes, by, small=single)
     h = F.col("k").cast("double") * (F.col("__n") - 1).cast("double") / F.lit(float(q))
     frac = h - F.floor(h)
     edge = F.when(frac == 0, F.col("__x0")).otherwise(

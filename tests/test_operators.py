@@ -22,8 +22,8 @@ def interp(xs, k, q):
     return xs[f] if h == f else xs[f] + (h - f) * (xs[f + 1] - xs[f])
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_quantiles_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,max_sort", [(1, 1_000_000), (2, 20), (3, 3)])
+def test_exact_quantiles_match_brute_force(spark, seed, max_sort):
     rnd = random.Random(seed)
     rows = []
     for g in ["a", "b", None]:
@@ -32,16 +32,18 @@ def test_exact_quantiles_match_brute_force(spark, seed):
             rows.append((g, float(rnd.choice([100, 200, 250, 1000, rnd.random() * 5000]))))
     rows.append(("a", None))
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {(r["g"], r["k"]): r["edge"] for r in exact_quantiles(df, "v", q=10, by=["g"], buckets=8).collect()}
+    got = {(r["g"], r["k"]): r["edge"] for r in exact_quantiles(df, "v", q=10, by=["g"], buckets=8,
+                                                                     max_sort=max_sort).collect()}
     for g in ["a", "b", None]:
         xs = [v for gg, v in rows if gg == g and v is not None]
         for k in range(11):
             assert got[(g, k)] == pytest.approx(interp(xs, k, 10), rel=1e-12), (g, k)
 
 
-def test_exact_quantiles_global_and_bins(spark):
+@pytest.mark.parametrize("max_sort", [1_000_000, 2])
+def test_exact_quantiles_global_and_bins(spark, max_sort):
     df = spark.createDataFrame([(float(x),) for x in range(1, 12)], "v double")
-    edges = exact_quantiles(df, "v", q=10)
+    edges = exact_quantiles(df, "v", q=10, buckets=4, max_sort=max_sort)
     assert [r["edge"] for r in edges.orderBy("k").collect()] == [float(x) for x in range(1, 12)]
     bins = quantile_bins(df, "v", edges).orderBy("v").collect()
     assert [r["bin"] for r in bins] == [0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9]
