@@ -1,7 +1,8 @@
 """Text cleanup of vacancy titles and descriptions, as native Column expressions.
 
-The steps run in a fixed order and each keeps the exact effect of the
-original per-cell cleanup, including its quirks:
+The steps run in a fixed order; each has an exact, documented effect, and
+the quirks below are kept on purpose so that cleaned text stays comparable
+with text cleaned earlier by the same rules:
 
 1. Unicode lower case.
 2. Delete each ``<`` plus the shortest run of characters other than ``>`` and

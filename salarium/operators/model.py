@@ -1,6 +1,6 @@
 """Distributed salary regression with Spark ML.
 
-The model input mirrors an additive text + categories network: a normalised
+The model is additive in text and categories: a normalised
 hashed TF-IDF vector of the joined text (first ``max_tokens`` words), a binary
 hashed vector of the title words, and one-hot experience, employment and role
 codes, all feeding a linear head (no text-by-category terms). Executors
