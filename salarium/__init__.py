@@ -11,4 +11,4 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the ingestion jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from .. import __version__
 from ..functions.stopwords import default_stop_words
 from ..operators.ingest import ingest
 from ..operators.lookup import Vocabulary, rates_lookup
@@ -68,6 +69,10 @@ class Context:
         return preprocess(raw, self.vocab, self.rates, self.stop_words, self.params.bounds)
 
     def out(self, *parts: str) -> str:
-        """Stable output folder of this source folder under the shared workspace."""
+        """Stable output folder of this source folder under the shared workspace.
+
+        The folder is versioned with the package, so stream checkpoints, merged
+        tables and logs written by another version are never resumed.
+        """
         tag = hashlib.sha1(self.base_dir.rstrip("/").encode()).hexdigest()[:10]
-        return workspace(self.spark, tag, *parts)
+        return workspace(self.spark, f"v{__version__}", tag, *parts)
