@@ -32,15 +32,28 @@ def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     return F.shiftright(h, 64 - bits)
 
 
-def range_bucket(df: DataFrame, col: str, buckets: int = 1024, accuracy: int = 10_000) -> Column:
-    """Approximate quantile range of ``col``; monotone in the column's order."""
+def range_bucket(df: DataFrame, col: str, buckets: int = 1024, accuracy: int = 10_000,
+                 tie: Column | None = None, bits: int = HASH_BUCKET_BITS) -> Column:
+    """Approximate quantile range of ``col``; monotone in the order (col, tie).
+
+    A value that is itself a range bound gets a bucket of its own, and when
+    ``tie`` (a 64-bit hash that orders equal values) is given, that bucket is
+    split further by the top ``bits`` of it, so one value holding a large share
+    of the rows is still spread over many buckets.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     rows = bounded_collect(df.agg(F.percentile_approx(col, probs, accuracy).alias("b")), 1)
     bounds = [] if not rows or rows[0]["b"] is None else sorted(set(rows[0]["b"]))
     if not bounds:
-        return F.lit(0)
+        return F.lit(0) if tie is None else hash_bucket(tie, bits)
     arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda x: x < F.col(col)))
+    below = F.size(F.filter(arr, lambda x: x < F.col(col))).cast("long")
+    is_bound = F.array_contains(arr, F.col(col))
+    base = below * 2 + F.when(is_bound, 1).otherwise(0)
+    if tie is None:
+        return base
+    sub = F.when(is_bound, hash_bucket(tie, bits) + (1 << (bits - 1))).otherwise(0)
+    return base * (1 << bits) + sub
 
 
 def positions(df: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[Column | str],

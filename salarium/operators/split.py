@@ -82,8 +82,8 @@ def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", siz
     ranked = positions(shuffled, [split_col, "epoch"], hash_bucket(F.col("__h")),
                        ["__h", "__r1", "__r2"], out="__pos", max_groups=epochs + 1)
     val = base.where(F.col(split_col) == "val").withColumn("epoch", F.lit(0))
-    val_ranked = positions(val, [split_col, "epoch"], range_bucket(val, key),
-                           [key, "__r1", "__r2"], out="__pos", max_groups=1, max_buckets=1024)
+    val_ranked = positions(val, [split_col, "epoch"], range_bucket(val, key, tie=F.col("__r1")),
+                           [key, "__r1", "__r2"], out="__pos")
     allr = ranked.select(key, split_col, "epoch", "__pos").unionByName(
         val_ranked.select(key, split_col, "epoch", "__pos"))
     batch = ((F.col("__pos") - 1) / F.lit(size)).cast("long").cast("int")

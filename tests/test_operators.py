@@ -118,6 +118,15 @@ def test_batches(spark):
     assert sorted(map(tuple, b.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_val_order_with_a_hot_id(spark):
+    rows = [(7, f"hot{i}", "val") for i in range(300)] + [(i, f"r{i}", "val") for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, t string, split string")
+    b = assign_batches(df, size=64, epochs=1, content=["id", "t"]).collect()
+    assert sorted(r["batch"] for r in b) == sorted([i // 64 for i in range(400)])
+    by_id = sorted((r["id"], r["batch"]) for r in b)
+    assert [bt for _, bt in by_id] == sorted(bt for _, bt in by_id)
+
+
 def test_metrics(spark):
     df = spark.createDataFrame(
         [("r", 0, 1.0, 2.0), ("r", 0, 2.0, 3.0), ("r", 1, 3.0, 4.0), ("r", 1, 4.0, 5.0),
