@@ -5,15 +5,17 @@ A vacancy is scraped again and again; identical copies repeat, and changed
 versions arrive later with a new ``scraped_at``. Reductions per id are
 grouped aggregates over structs (``max(struct(scraped_at, ...))``), which are
 combined map-side and stay whole rows, so a heavily re-scraped id never
-gathers in one task before being reduced.
+gathers in one task before being reduced; version history ranks scrapes
+with sub-bucketed positions instead of one window per id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_prefix, month_start, utc_date
+from .ranking import positions, range_bucket
 
 VACANCY_COLUMNS = ["id", "published_at", "description", "title", "employment", "experience",
                    "salary", "scraped_at"]
@@ -49,21 +51,26 @@ def version_history(df: DataFrame) -> DataFrame:
     """Versions of each vacancy: consecutive scrapes with equal content merge into
     one version valid from its first scrape until the next version's first scrape.
 
-    Exact copies are removed first, so the per-id window only sees distinct
-    scrapes of a vacancy.
+    Exact copies are removed first. Each scrape's position within its id (by
+    scrape time, then a content hash) comes from sub-bucketed ranking over
+    time ranges, and the previous scrape and the next version are found by
+    joins on the unique (id, position) keys, so an id scraped very often is
+    spread over many tasks instead of one window.
     """
     d = df.select(*VACANCY_COLUMNS).distinct()
-    content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
-    tie = F.xxhash64(*[F.col(c) for c in CONTENT_COLUMNS])
-    w = Window.partitionBy("id").orderBy("scraped_at", tie)
-    d = d.withColumn("__c", content)
-    starts = d.withColumn("__prev", F.lag("__c").over(w)) \
-        .where(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.col("__c")))
-    wv = Window.partitionBy("id").orderBy("scraped_at", tie)
-    versions = starts.withColumn("version", F.row_number().over(wv).cast("int")) \
-        .withColumn("valid_to", F.lead("scraped_at").over(wv))
-    return versions.select("id", "version", F.col("scraped_at").alias("valid_from"), "valid_to",
-                           *CONTENT_COLUMNS)
+    d = d.withColumn("__t", F.unix_micros("scraped_at")) \
+        .withColumn("__tie", F.xxhash64(*[F.col(c) for c in CONTENT_COLUMNS])) \
+        .withColumn("__c", F.struct(*[F.col(c) for c in CONTENT_COLUMNS]))
+    order = ["__t", "__tie", *CONTENT_COLUMNS]
+    ranked = positions(d, ["id"], range_bucket(d, "__t", tie=F.col("__tie")), order, out="__pos")
+    prev = ranked.select("id", (F.col("__pos") + 1).alias("__pos"), F.col("__c").alias("__prev"))
+    linked = ranked.join(prev, ["id", "__pos"], "left")
+    starts = linked.where(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.col("__c")))
+    numbered = positions(starts, ["id"], F.shiftright(F.col("__pos"), 12), ["__pos"], out="__v")
+    nxt = numbered.select("id", (F.col("__v") - 1).alias("__v"), F.col("scraped_at").alias("valid_to"))
+    out = numbered.join(nxt, ["id", "__v"], "left")
+    return out.select("id", F.col("__v").cast("int").alias("version"), F.col("scraped_at").alias("valid_from"),
+                      "valid_to", *CONTENT_COLUMNS)
 
 
 def salary_changes(parsed: DataFrame) -> DataFrame:

@@ -186,3 +186,28 @@ def test_cutoff_reaches_parquet_scan(spark):
     plan = _plan(Context(spark, base("sf0.001")).raw())
     assert "LessThan(published_at,2025-01-01)" in plan and "IsNotNull(salary)" in plan
     assert "scraped_at" not in plan
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_version_history_matches_brute_force(spark, name):
+    from salarium.operators.versions import CONTENT_COLUMNS, version_history
+    v = Context(spark, base(name)).t.vacancy
+    rows = [r.asDict() for r in v.collect()]
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r["id"], set()).add(tuple(r[c] for c in ["scraped_at", *CONTENT_COLUMNS]))
+    expected = []
+    for i, scrapes in by_id.items():
+        times = [s[0] for s in scrapes]
+        if len(times) != len(set(times)):
+            continue  # equal scrape times with different content: order is open
+        versions = []
+        for s in sorted(scrapes):
+            if not versions or versions[-1][1:] != s[1:]:
+                versions.append(s)
+        for n, s in enumerate(versions):
+            nxt = versions[n + 1][0] if n + 1 < len(versions) else None
+            expected.append((i, n + 1, s[0], nxt, *s[1:]))
+    keep = {e[0] for e in expected}
+    got = [tuple(r) for r in version_history(v).collect() if r["id"] in keep]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
