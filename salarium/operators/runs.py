@@ -3,7 +3,8 @@
 The log holds one record per (run, metric, step) and logging call; records
 may repeat, a step may be logged again later, and a diverged run logs NaN.
 Every reduction here is a grouped aggregate (partial aggregation before the
-shuffle), so a run with very many records does not load one task.
+shuffle) or a window over a bounded range of one run, so a run with very many
+records does not load one task.
 """
 
 from __future__ import annotations
@@ -31,20 +32,27 @@ def best_step(metrics: DataFrame, metric: str = "val_loss") -> DataFrame:
                     F.col("b.loss").alias("best_loss")))
 
 
-def mark_improvements(metrics: DataFrame, metric: str = "val_loss") -> DataFrame:
+def mark_improvements(metrics: DataFrame, metric: str = "val_loss", range_bits: int = 10) -> DataFrame:
     """(run_id, step, loss, improved): ``loss`` is the lowest value logged for the
     step (NaN when all are NaN); a step improves when its loss is not NaN and
     strictly below every earlier step's non-NaN loss.
 
-    The window runs over the steps of one run only, after the records of a step
-    have been reduced to one row.
+    The running minimum is taken in two levels: per run over ranges of
+    ``2**range_bits`` steps, then within a range, so no window holds more than
+    one range of one run.
     """
     per_step = (metrics.where((F.col("metric") == metric) & F.col("step").isNotNull())
                 .groupBy("run_id", "step").agg(F.min("value").alias("loss")))
-    w = Window.partitionBy("run_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.min(F.when(~F.isnan("loss"), F.col("loss"))).over(w)
+    finite = F.when(~F.isnan("loss"), F.col("loss"))
+    per_step = per_step.withColumn("__r", F.shiftright("step", range_bits))
+    ranges = per_step.groupBy("run_id", "__r").agg(F.min(finite).alias("__rmin"))
+    wr = Window.partitionBy("run_id").orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("__before", F.min("__rmin").over(wr)).drop("__rmin")
+    joined = per_step.join(ranges, ["run_id", "__r"])
+    ws = Window.partitionBy("run_id", "__r").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.least(F.col("__before"), F.min(finite).over(ws))
     improved = ~F.isnan("loss") & (earlier.isNull() | (F.col("loss") < earlier))
-    return per_step.select("run_id", "step", "loss", F.coalesce(improved, F.lit(False)).alias("improved"))
+    return joined.select("run_id", "step", "loss", F.coalesce(improved, F.lit(False)).alias("improved"))
 
 
 def history_wide(metrics: DataFrame, names: Sequence[str] = TRAINING_METRICS) -> DataFrame:

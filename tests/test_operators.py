@@ -157,9 +157,10 @@ def test_best_step_and_improvements(spark):
     best = {r["run_id"]: r for r in best_step(df).collect()}
     assert (best["r"]["best_step"], best["r"]["best_loss"]) == (5, 0.6)
     assert best["n"]["best_step"] is None and best["n"]["best_loss"] is None
-    imp = {(r["run_id"], r["step"]): r["improved"] for r in mark_improvements(df).collect()}
-    assert [imp[("r", s)] for s in range(1, 6)] == [True, True, False, False, True]
-    assert imp[("n", 1)] is False
+    for bits in (10, 1):
+        imp = {(r["run_id"], r["step"]): r["improved"] for r in mark_improvements(df, range_bits=bits).collect()}
+        assert [imp[("r", s)] for s in range(1, 6)] == [True, True, False, False, True]
+        assert imp[("n", 1)] is False
 
 
 def test_contract_errors(spark):
@@ -219,3 +220,26 @@ def test_history_merge_in_batches_equals_rebuild(spark, tmp_path):
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
     again = merge_history(spark, root, second)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_improvements_across_step_ranges_match_brute_force(spark):
+    rnd = random.Random(5)
+    rows = []
+    for run in ("a", "b"):
+        for step in range(1, 40):
+            for _ in range(rnd.randint(1, 2)):
+                v = float("nan") if rnd.random() < 0.1 else round(rnd.random(), 1)
+                rows.append(("e", run, "val_loss", step, v, dt.datetime(2024, 1, 1)))
+    df = spark.createDataFrame(rows, "experiment string, run_id string, metric string, step int, "
+                                     "value double, logged_at timestamp")
+    got = {(r["run_id"], r["step"]): r["improved"] for r in mark_improvements(df, range_bits=2).collect()}
+    for run in ("a", "b"):
+        best = None
+        for step in range(1, 40):
+            vals = [r[4] for r in rows if r[1] == run and r[3] == step]
+            finite = [v for v in vals if not math.isnan(v)]
+            loss = min(finite) if finite else float("nan")
+            want = not math.isnan(loss) and (best is None or loss < best)
+            assert got[(run, step)] == want, (run, step)
+            if not math.isnan(loss):
+                best = loss if best is None else min(best, loss)
