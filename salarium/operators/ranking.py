@@ -27,6 +27,14 @@ def row_hash(cols: Sequence[Column | str], *salt) -> Column:
     return F.xxhash64(*[F.lit(s) for s in salt], *cols)
 
 
+def bucket_bits(max_group_rows: int, rows_per_bucket: int = 1_000_000,
+                low: int = HASH_BUCKET_BITS, high: int = 24) -> int:
+    """Hash bits that keep about ``rows_per_bucket`` rows per sub-bucket of the
+    largest group (at least ``low`` and at most ``high`` bits)."""
+    need = max(1, -(-int(max_group_rows) // rows_per_bucket))
+    return max(low, min(high, (need - 1).bit_length()))
+
+
 def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
     """Top ``bits`` bits of a signed 64-bit hash; monotone in the hash order."""
     return F.shiftright(h, 64 - bits)

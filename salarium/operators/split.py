@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lookup import bounded_collect, literal_map
-from .ranking import (ceil_share, hash_bucket, largest_remainder, positions, range_bucket,
-                      row_hash)
+from .ranking import (bucket_bits, ceil_share, hash_bucket, largest_remainder, positions,
+                      range_bucket, row_hash)
 
 MAX_STRATA = 10_000
 
@@ -51,9 +51,10 @@ def stratified_split(df: DataFrame, stratum: str, holdout: float = 0.3, test_sha
     val_map = literal_map([(s, q_train[s] + q_val[s]) for s in keys if s is not None], "int", "long")
     h1 = row_hash(content, seed, "rank")
     h2 = row_hash(content, seed, "tie")
+    bits = bucket_bits(max(counts.values(), default=0))
     ranked = positions(df.withColumn("__h1", h1).withColumn("__h2", h2), [stratum],
-                       hash_bucket(F.col("__h1")), ["__h1", "__h2", *content], out="__pos",
-                       max_groups=len(counts))
+                       hash_bucket(F.col("__h1"), bits), ["__h1", "__h2", *content], out="__pos",
+                       max_groups=len(counts), max_buckets=1 << bits)
     s = F.col(stratum).cast("int")
     label = (F.when(F.col("__pos") <= F.try_element_at(train_map, s), F.lit("train"))
              .when(F.col("__pos") <= F.try_element_at(val_map, s), F.lit("val"))
@@ -79,15 +80,17 @@ def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", siz
     test = base.where(F.col(split_col) == "test").withColumn("epoch", F.lit(0)) \
         .withColumn("__h", row_hash(["__r1", "__r2"], seed, "test"))
     shuffled = train.unionByName(test)
-    ranked = positions(shuffled, [split_col, "epoch"], hash_bucket(F.col("__h")),
-                       ["__h", "__r1", "__r2"], out="__pos", max_groups=epochs + 1)
+    counts = bounded_collect(df.groupBy(split_col).count(), 16) or []
+    bits = bucket_bits(max((int(r["count"]) for r in counts), default=0))
+    ranked = positions(shuffled, [split_col, "epoch"], hash_bucket(F.col("__h"), bits),
+                       ["__h", "__r1", "__r2"], out="__pos", max_groups=epochs + 1,
+                       max_buckets=1 << bits)
     val = base.where(F.col(split_col) == "val").withColumn("epoch", F.lit(0))
     val_ranked = positions(val, [split_col, "epoch"], range_bucket(val, key, tie=F.col("__r1")),
                            [key, "__r1", "__r2"], out="__pos")
     allr = ranked.select(key, split_col, "epoch", "__pos").unionByName(
         val_ranked.select(key, split_col, "epoch", "__pos"))
     batch = ((F.col("__pos") - 1) / F.lit(size)).cast("long").cast("int")
-    counts = bounded_collect(df.groupBy(split_col).count(), 16) or []
     n_train = next((int(r["count"]) for r in counts if r[split_col] == "train"), 0)
     full = n_train // size
     keep = (F.col(split_col) != "train") | (batch < F.lit(full))
