@@ -95,6 +95,16 @@ def with_category_vector(df: DataFrame, vocab: Vocabulary,
     return df.where(ok).withColumn(out, category_vector(list(codes), sizes))
 
 
+def examples_from_tokens(df: DataFrame, vocab: Vocabulary, max_length: int = 256,
+                         pad_id: int = 0) -> DataFrame:
+    """(id, input_ids, attention_mask, features, label) from rows that already
+    carry ``input_ids``; rows without all codes are left out."""
+    rows = with_category_vector(df, vocab)
+    ids, mask = pad_truncate("input_ids", max_length, pad_id)
+    return rows.select("id", ids.alias("input_ids"), mask.alias("attention_mask"), "features",
+                       log_target("salary").alias("label"))
+
+
 def training_examples(df: DataFrame, vocab: Vocabulary, tokenizer: str = DEFAULT_TOKENIZER,
                       max_length: int = 256, pad_id: int = 0) -> DataFrame:
     """(id, input_ids, attention_mask, features, label) for rows with all codes
@@ -103,6 +113,4 @@ def training_examples(df: DataFrame, vocab: Vocabulary, tokenizer: str = DEFAULT
     rows = with_category_vector(df.where(F.col("title").isNotNull() & F.col("description").isNotNull()),
                                 vocab)
     toks = tokenize(rows, tokenizer=tokenizer, max_length=max_length)
-    ids, mask = pad_truncate("input_ids", max_length, pad_id)
-    return toks.select("id", ids.alias("input_ids"), mask.alias("attention_mask"), "features",
-                       log_target("salary").alias("label"))
+    return examples_from_tokens(toks, vocab, max_length, pad_id)

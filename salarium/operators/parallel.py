@@ -6,6 +6,10 @@ large row groups), the rows are hash-partitioned on a content hash first, so
 the work uses every core; placement depends only on row content, so a
 recomputed partition gets the same rows. Large inputs already have more
 splits than slots and are left as they are.
+
+Apply it to scans (after filters and projections), not after a shuffle:
+counting the partitions of a plan with an exchange makes adaptive execution
+run that exchange first.
 """
 
 from __future__ import annotations

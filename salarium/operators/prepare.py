@@ -64,19 +64,26 @@ def preprocess(raw: DataFrame, vocab: Vocabulary, rates: Column,
     )
 
 
-def preprocess_sources(vacancy: DataFrame, bridge: DataFrame, role: DataFrame,
-                       vocab: Vocabulary, rates: Column, cutoff: dt.date | str,
-                       stop_words: Iterable[str], bounds: Bounds = Bounds()) -> DataFrame:
-    """Same rows as ``preprocess(ingest(...))`` in one plan, doing the costly work
-    (salary parsing, the outlier cut and text cleanup) once per vacancy row
-    before the role join multiplies rows."""
+def clean_vacancy_rows(vacancy: DataFrame, vocab: Vocabulary, rates: Column,
+                       cutoff: dt.date | str, stop_words: Iterable[str],
+                       bounds: Bounds = Bounds(), require_text: bool = False) -> DataFrame:
+    """Vacancy rows before ``cutoff`` with a salary within bounds: id, cleaned
+    texts, experience and employment codes and the BYR salary, one row per
+    vacancy row (before the role join multiplies rows).
+
+    ``require_text`` keeps only rows with both texts; it filters the raw texts
+    (cleaned text is null exactly when the raw text is), so the cleanup runs
+    once per row instead of once for the filter and once for the output.
+    """
     stop_words = tuple(stop_words)
-    vac = (vacancy
-           .where(before_cutoff("published_at", cutoff) & F.col("salary").isNotNull())
+    keep = before_cutoff("published_at", cutoff) & F.col("salary").isNotNull()
+    if require_text:
+        keep = keep & F.col("title").isNotNull() & F.col("description").isNotNull()
+    vac = (vacancy.where(keep)
            .select("id", "description", "title", "employment", "experience", "salary"))
     vac = with_salary(vac, rates).where(bounds.contains(F.col("salary_byr")))
     vac = spread(vac, ["id", "salary", "title"])
-    vac = vac.select(
+    return vac.select(
         "id",
         normalize_text("description", stop_words).alias("description"),
         normalize_text("title", stop_words).alias("title"),
@@ -84,9 +91,23 @@ def preprocess_sources(vacancy: DataFrame, bridge: DataFrame, role: DataFrame,
         vocab.code("employment", "employment").alias("employment"),
         F.col("salary_byr").alias("salary"),
     )
+
+
+def attach_roles(vac: DataFrame, bridge: DataFrame, role: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Each cleaned vacancy row once per linked role, with the role code in
+    ``role``; all other columns of ``vac`` are kept."""
     joined = join_roles(vac, bridge, role)
-    return joined.select("id", "description", "title", "experience", "employment",
-                         vocab.code("role", "role").alias("role"), "salary")
+    return joined.withColumn("role", vocab.code("role", "role"))
+
+
+def preprocess_sources(vacancy: DataFrame, bridge: DataFrame, role: DataFrame,
+                       vocab: Vocabulary, rates: Column, cutoff: dt.date | str,
+                       stop_words: Iterable[str], bounds: Bounds = Bounds()) -> DataFrame:
+    """Same rows as ``preprocess(ingest(...))`` in one plan, doing the costly work
+    (salary parsing, the outlier cut and text cleanup) once per vacancy row
+    before the role join multiplies rows."""
+    vac = clean_vacancy_rows(vacancy, vocab, rates, cutoff, stop_words, bounds)
+    return attach_roles(vac, bridge, role, vocab).select(*PREPROCESSED_COLUMNS)
 
 
 def quarantine(raw: DataFrame, rates: Column, bounds: Bounds = Bounds()) -> DataFrame:

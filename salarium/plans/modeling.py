@@ -15,9 +15,10 @@ from ..functions.dates import date_prefix
 from ..functions.text import join_text, normalize_text
 from ..functions.vectors import inverse_target, log_target
 from ..operators import model as M
-from ..operators.features import hashed_text_vectors, tokenize, training_examples, with_category_vector
+from ..operators.features import examples_from_tokens, hashed_text_vectors, tokenize, with_category_vector
 from ..operators.ingest import join_roles
 from ..operators.parallel import spread
+from ..operators.prepare import attach_roles, clean_vacancy_rows
 from ..operators.versions import latest_per_id
 from ..session import fresh_workspace
 from ..sources.sinks import append_new_rows, table_exists, write_table
@@ -47,7 +48,13 @@ def build_training_examples(spark: SparkSession, base_dir: str, params: Params |
     """Padded token ids and attention mask of title + description, one-hot
     categories and log label per usable preprocessed row."""
     ctx = Context(spark, base_dir, params)
-    return training_examples(ctx.preprocessed(), ctx.vocab)
+    p = ctx.params
+    # Tokenize once per vacancy row, before the role join multiplies rows.
+    vac = clean_vacancy_rows(ctx.t.vacancy, ctx.vocab, ctx.rates, p.cutoff, ctx.stop_words, p.bounds,
+                             require_text=True)
+    vac = vac.where(F.col("experience").isNotNull() & F.col("employment").isNotNull())
+    rows = attach_roles(tokenize(vac), ctx.t.vacancy_roles, ctx.t.job_role, ctx.vocab)
+    return examples_from_tokens(rows.where(F.col("role").isNotNull()), ctx.vocab)
 
 
 def tokenize_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,8 +174,8 @@ def _new_rows(ctx: Context) -> DataFrame:
     t = ctx.t
     latest = latest_per_id(t.vacancy)
     cutoff = F.lit(str(ctx.params.cutoff)).cast("date")
-    latest = latest.withColumn("date", date_prefix("published_at")).where(F.col("date") >= cutoff)
-    latest = spread(latest, ["id"])
+    latest = (latest.withColumn("date", date_prefix("published_at"))
+              .where((F.col("date") >= cutoff) & F.col("title").isNotNull() & F.col("description").isNotNull()))
     sw, v = ctx.stop_words, ctx.vocab
     cleaned = latest.select(
         "id", normalize_text("description", sw).alias("description"),

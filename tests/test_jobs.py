@@ -211,3 +211,15 @@ def test_version_history_matches_brute_force(spark, name):
     keep = {e[0] for e in expected}
     got = [tuple(r) for r in version_history(v).collect() if r["id"] in keep]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_training_examples_job_matches_generic_path(spark):
+    from salarium.operators.features import training_examples
+    ctx = Context(spark, base("sf0.001"))
+    fused = modeling.build_training_examples(spark, base("sf0.001"))
+    generic = training_examples(ctx.preprocessed(), ctx.vocab)
+    assert fused.count() == generic.count()
+    assert fused.exceptAll(generic).count() == 0
+    r = fused.first()
+    assert len(r["input_ids"]) == 256 and len(r["attention_mask"]) == 256 and sum(r["features"]) == 3.0
+    assert all(m in (0, 1) for m in r["attention_mask"])
