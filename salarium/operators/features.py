@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import join_text
 from ..functions.vectors import category_vector, log_target, pad_truncate
+from ..session import checkpoint_root
 from .lookup import Vocabulary
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -75,6 +76,10 @@ def hashed_text_vectors(df: DataFrame, text: Column, width: int = 256, out: str
     d = HashingTF(inputCol="__words", outputCol="__tf", numFeatures=width).transform(d)
     vec_col = "__tf"
     if idf:
+        # Fitting IDF and applying it are two passes: cut the lineage first so
+        # the (costly) text preparation upstream runs once.
+        checkpoint_root(d.sparkSession)
+        d = d.checkpoint()
         d = IDF(inputCol="__tf", outputCol="__tfidf").fit(d).transform(d)
         vec_col = "__tfidf"
     d = Normalizer(inputCol=vec_col, outputCol="__norm", p=2.0).transform(d)

@@ -223,3 +223,28 @@ def test_training_examples_job_matches_generic_path(spark):
     r = fused.first()
     assert len(r["input_ids"]) == 256 and len(r["attention_mask"]) == 256 and sum(r["features"]) == 3.0
     assert all(m in (0, 1) for m in r["attention_mask"])
+
+
+def test_fused_features_end_with_category_vector(spark):
+    import math
+    fused = modeling.fuse_features(spark, base("sf0.001")).collect()
+    cats = modeling.category_vector(spark, base("sf0.001")).collect()
+    assert len(fused) == len(cats)
+    by_id = {}
+    for r in cats:
+        by_id.setdefault(r["id"], []).append(list(r["features"]))
+    for r in fused:
+        f = list(r["features"])
+        assert len(f) == 256 + 181
+        assert f[256:] in by_id[r["id"]]
+        norm = math.sqrt(sum(x * x for x in f[:256]))
+        assert norm == pytest.approx(1.0, rel=1e-5) or norm == 0.0
+
+
+def test_hashed_text_vectors_are_normalised(spark):
+    import math
+    rows = modeling.hashed_text_features(spark, base("sf0.001")).collect()
+    assert rows and all(len(r["text_vector"]) == 256 for r in rows)
+    for r in rows:
+        norm = math.sqrt(sum(x * x for x in r["text_vector"]))
+        assert norm == pytest.approx(1.0, rel=1e-5) or norm == 0.0
