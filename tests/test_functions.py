@@ -117,3 +117,11 @@ def test_category_vector_and_padding(spark):
 def test_word_count(spark):
     df = spark.createDataFrame([("a b c",), ("",), (None,), ("x",)], "t string")
     assert [r[0] for r in df.select(word_count("t")).collect()] == [3, 0, 0, 1]
+
+
+def test_stop_words_from_jar_equal_the_spark_lists(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from salarium.functions.stopwords import LANGUAGES, _from_spark_jar
+    for lang in LANGUAGES:
+        assert _from_spark_jar(lang) == StopWordsRemover.loadDefaultStopWords(lang)
