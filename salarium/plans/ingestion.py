@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ..operators.prepare import quarantine, with_salary
 from ..sources.sinks import write_table
 from .context import Context, Params
 
+_log = logging.getLogger(__name__)
+
 
 def ingest_vacancies(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Vacancies published before the cutoff that carry a salary, one row per
@@ -22,11 +26,17 @@ def ingest_vacancies(spark: SparkSession, base_dir: str, params: Params | None =
 def preprocess_vacancies(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Model rows: salary in BYR strictly within bounds, cleaned texts, category codes.
 
-    Written as the preprocessed table; the row counts before and after are
-    reported through ``stage_counts``.
+    Written as the preprocessed table. The row counts before (ingested rows)
+    and after are logged and written beside it as ``preprocess_report``.
     """
     ctx = Context(spark, base_dir, params)
-    return write_table(ctx.preprocessed(), ctx.out("preprocessed"))
+    out = write_table(ctx.preprocessed(), ctx.out("preprocessed"))
+    before, after = ctx.raw().count(), out.count()
+    _log.info("preprocessed %d of %d ingested rows", after, before)
+    report = spark.createDataFrame([("raw", before, 8), ("preprocessed", after, 7)],
+                                   "stage string, rows bigint, columns int")
+    write_table(report, ctx.out("preprocess_report"))
+    return out
 
 
 def normalize_salary(spark: SparkSession, base_dir: str) -> DataFrame:
