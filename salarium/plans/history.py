@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.money import salary_columns
 from ..operators import versions
-from ..sources.sinks import write_table
+from ..sources.sinks import latest_complete, write_table
 from .context import Context
 
 
@@ -17,14 +17,7 @@ def dedupe_exact_vacancy_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _latest_snapshot(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
     """Newest complete snapshot folder of a merged table."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
-    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/{marker}"))]
-    return f"{root}/{done[-1]}" if done else None
+    return latest_complete(spark, root, marker)
 
 
 def merge_into_current(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:

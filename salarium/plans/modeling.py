@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -21,7 +22,7 @@ from ..operators.parallel import spread
 from ..operators.prepare import attach_roles, clean_vacancy_rows
 from ..operators.versions import latest_per_id
 from ..session import fresh_workspace
-from ..sources.sinks import append_new_rows, table_exists, write_table
+from ..sources.sinks import append_new_rows, latest_complete, write_table
 from .context import Context, Params
 from .splits import materialized_preprocessed, split_rows, write_splits
 
@@ -119,10 +120,11 @@ def train_selected(ctx: Context, splits: dict[str, DataFrame],
     if best is None:
         raise RuntimeError("no candidate produced a finite validation loss")
     model = models[best]
-    path = ctx.out("model")
-    model.write().overwrite().save(path)
-    name, tl, vl, r2, _ = rows[best]
     run_id = uuid.uuid4().hex
+    # One folder per run, named so that name order is time order.
+    path = ctx.out("models", f"{time.time_ns():020d}-{run_id}")
+    model.write().save(path)
+    name, tl, vl, r2, _ = rows[best]
     log_run(ctx, run_id, {"train_loss": tl, "val_loss": vl, "r2_score": r2},
             {**candidates[best].params(), "cutoff": str(ctx.params.cutoff), "seed": str(ctx.params.seed)})
     return model, rows, path
@@ -192,9 +194,9 @@ def score_new_vacancies(spark: SparkSession, base_dir: str, params: Params | Non
     model (trained first when none is saved); predictions in log scale and BYR,
     written as a table."""
     ctx = Context(spark, base_dir, params)
-    path = ctx.out("model")
-    if not table_exists(spark, f"{path}/metadata"):
-        train_selected(ctx, prepared_splits(ctx))
+    path = latest_complete(spark, ctx.out("models"), "metadata/_SUCCESS")
+    if path is None:
+        _, _, path = train_selected(ctx, prepared_splits(ctx))
     model = PipelineModel.load(path)
     scored = model.transform(_new_rows(ctx)).select(
         "id", F.col("role_name").alias("role"), "prediction",

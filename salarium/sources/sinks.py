@@ -46,3 +46,16 @@ def append_new_rows(df: DataFrame, path: str, key_cols: list[str],
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
+
+
+def latest_complete(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The last (by name) sub-folder of ``root`` that contains ``marker``; None
+    when there is none. Writers name folders so that name order is time order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
+    done = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/{marker}"))]
+    return f"{root}/{done[-1]}" if done else None
