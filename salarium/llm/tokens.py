@@ -10,10 +10,15 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _WORD_STARTS = re.compile(r"(?= \S)")
 _encoders: dict[int, TextEncoder] = {}
 
+# Byte-level BPE writes each byte as one character: printable ones as themselves,
+# the others as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -37,11 +42,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         if tokenizer.normalizer is not None or "ByteLevel" not in repr(tokenizer.pre_tokenizer):
             raise ValueError("only byte-level tokenizers without a normalizer are supported")
-        self._split, self._model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        self._words: dict[str, bytes] = _Words(self._part)
-
-    def _part(self, text: str) -> bytes:
-        return array("I", [t.id for piece, _ in self._split(text) for t in self._model.tokenize(piece)]).tobytes()
+        self._words = _Words(tokenizer)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
@@ -50,20 +51,36 @@ class TextEncoder:
             self._words.clear()
         first, *words = text.split(" ")
         try:
-            return self._part(first) + b"".join(map(self._words.__getitem__, words))
+            return self._words.encode(first) + b"".join(map(self._words.__getitem__, words))
         except _Irregular:
-            return b"".join(map(self._part, _WORD_STARTS.split(text)))
+            return b"".join(map(self._words.encode, _WORD_STARTS.split(text)))
 
 
 class _Words(dict):
-    def __init__(self, encode):
+    """Ids of words that follow a space."""
+
+    def __init__(self, tokenizer):
         super().__init__()
-        self._encode = encode
+        self._split, self._model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
+        self._model._resize_cache(0)  # words are kept here instead
+        self._marks = {c: self.encode(c) for c in ".,"}
+
+    def encode(self, text: str) -> bytes:
+        return self._ids([piece for piece, _ in self._split(text)])
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        return array("I", [t.id for piece in pieces for t in self._model.tokenize(piece)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Irregular
-        ids = self[word] = self._encode(f" {word}")
+        if word.isalpha():  # one piece
+            ids = self._ids([f" {word}".encode().decode("latin-1").translate(_LETTERS)])
+        elif word[-1] in self._marks and word[:-1].isalpha():
+            ids = self[word[:-1]] + self._marks[word[-1]]
+        else:
+            ids = self.encode(f" {word}")
+        self[word] = ids
         return ids
 
 
