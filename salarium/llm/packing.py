@@ -134,11 +134,13 @@ def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:
     """Cut the ids in ``ids`` (4 bytes each) of longer documents into pieces of
     ``capacity`` ids; the first piece is the short one. Adds ``piece``, ``start``
     and ``length``; documents without ids give no piece."""
-    n = F.length("ids") / 4
-    pieces = F.ceil(n / capacity).cast("int")
-    cut = docs.where(F.length("ids") > 0).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    over = F.ceil(F.length("ids") / 4 / capacity).cast("long") * capacity - (F.length("ids") / 4).cast("long")
-    start = F.greatest(F.col("piece") * capacity - over, F.lit(0)).cast("long")
+    n = F.floor(F.length("ids") / 4)
+    pieces = F.ceil(n / capacity)
+    # Not a filter: it would move below the column of ids and compute them twice.
+    numbers = F.when(n > 0, F.sequence(F.lit(0), (pieces - 1).cast("int")))
+    cut = docs.withColumn("piece", F.explode(numbers))
+    over = pieces * capacity - n
+    start = F.greatest(F.col("piece") * capacity - over, F.lit(0))
     stop = (F.col("piece") + 1) * capacity - over
     return (cut.withColumns({"start": start, "length": stop - start})
             .withColumn("ids", F.expr("substring(ids, cast(4 * start + 1 as int), cast(4 * length as int))")))
