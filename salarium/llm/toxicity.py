@@ -126,18 +126,18 @@ def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return p[:, 2] / p[:, 1], (p[:, 0] + 0.5 * labels.mean()) / (p[:, 1] + 0.5)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_terms: int = 2_000,
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_terms: int = 200,
         k: int = 15) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     At most ``max_examples`` labelled rows are used, those of the lowest hash of
     doc_id, and at most ``max_terms`` terms: both bound what the model holds.
-    Rows with a null doc_id or label are skipped; a null text is empty. With no
-    labelled rows every score is 0.
+    Copies of a text count once, rows with a null doc_id or label are skipped and a
+    null text is empty. With no labelled rows every score is 0.
     """
     ids = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
            .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"), "toxicity-examples")
+    examples = stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["text"]), "toxicity-examples")
 
     def document_counts(batches):
         seen, toxic = Counter(), Counter()
@@ -180,15 +180,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_term
 
 def _telling_terms(counts: DataFrame, n: int, positive: int, limit: int) -> list:
     """Terms at least twice as frequent in texts of label 1, by the likelihood
-    ratio test against chance, corrected for the number of terms tested."""
+    ratio test against chance, corrected for the number of terms tested. A word
+    whose beginning tells as much is left out."""
     def part(observed, expected):
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
     hit, seen, rate = F.col("hit"), F.col("n"), positive / n
     tested = stored(counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hit").alias("hit")).where("n >= 3")
                     .withColumn("g2", 2 * (part(hit, seen * rate) + part(seen - hit, seen * (1 - rate)))), "toxicity-terms")
-    least = 2 * np.log(max(tested.count(), 1))
-    return (tested.where((F.col("g2") >= float(least)) & (hit >= 2 * rate * seen))
+    least = 2 * np.log(20 * max(tested.count(), 1))
+    rows = (tested.where((F.col("g2") >= float(least)) & (hit >= 2 * rate * seen))
             .orderBy(F.desc("g2"), "term").limit(limit).collect())
+    share = {r["term"]: r["hit"] / r["n"] for r in rows}
+    return [r for r in rows if not any(share.get(r["term"][:k], 0) >= 0.9 * share[r["term"]] for k in (4, 5) if len(r["term"]) > k)]
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
