@@ -74,10 +74,13 @@ class SecretModel:
     @classmethod
     def of_counts(cls, random: np.ndarray, ordinary: np.ndarray, smoothing: float = 1.0,
                   threshold: float = 12.0) -> SecretModel:
-        def log_p(counts):
-            c = counts.reshape(_N, _N) + smoothing
+        """Rare steps fall back on how often a symbol occurs at all in ordinary runs;
+        a random string may go on with any symbol."""
+        def log_p(counts, any_symbol):
+            c = counts.reshape(_N, _N) + smoothing * _N * any_symbol
             return np.log(c / c.sum(axis=1, keepdims=True))
-        return cls((log_p(random) - log_p(ordinary)).ravel(), threshold)
+        seen = ordinary.reshape(_N, _N).sum(axis=0) + 0.5
+        return cls((log_p(random, 1 / _N) - log_p(ordinary, seen / seen.sum())).ravel(), threshold)
 
     def is_random(self, run: str) -> bool:
         codes = _CODE[np.frombuffer(f" {run} ".encode(), np.uint8)]
