@@ -91,8 +91,10 @@ def repeated_windows(docs: DataFrame, length: int = 50, shard_contexts: int = 8_
     single windows, equal ones merged, and each is dealt out by its own words.
     """
     found = stored(docs.select("doc_id", F.explode(_anchor_column("text", length)).alias("a")).select("doc_id", "a.*"), "anchors")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    places = (found.join(shared.select("anchor"), "anchor", "left_semi")
+    owners = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    # Written first, so that the join deals out both sides anew and can split a frequent anchor.
+    shared = stored(owners.where("low != high").select("anchor"), "shared-anchors")
+    places = (found.join(shared, "anchor", "left_semi")
               .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")))
     contexts = stored(docs.select("doc_id", "text").join(places, "doc_id")
                       .select("doc_id", F.explode(_context_column("text", "places", length)).alias("c"))
@@ -107,22 +109,23 @@ def repeated_windows(docs: DataFrame, length: int = 50, shard_contexts: int = 8_
     window_owner = single.groupBy("words").agg(F.min("owner").alias("owner"))
 
     shards = max(1, -(-merged.count() // shard_contexts))
-    dealt = (usual.select("words", "owner", "anchor", "digest", F.col("anchor").alias("key"))
-             .unionByName(window_owner.select("words", "owner", F.lit(None).cast("long").alias("anchor"),
-                                              F.lit(None).cast("long").alias("digest"), F.xxhash64("words").alias("key"))))
+    none = F.lit(0).cast("long")  # not null: pandas would turn the column's hashes into floats
+    dealt = (usual.select("words", "owner", "anchor", "digest", F.lit(False).alias("single"), F.col("anchor").alias("key"))
+             .unionByName(window_owner.select("words", "owner", none.alias("anchor"), none.alias("digest"),
+                                              F.lit(True).alias("single"), F.xxhash64("words").alias("key"))))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         index = PassageIndex([w.split(" ") for w in rows.words], rows.owner.to_numpy(), length)
         owners = [x.tolist() for x in index.smallest_owners()]
-        return pd.DataFrame({"anchor": rows.anchor, "digest": rows.digest, "owners": owners,
-                             "words": rows.words.where(rows.digest.isna(), None)})
+        return pd.DataFrame({"anchor": rows.anchor, "digest": rows.digest, "owners": owners, "single": rows.single,
+                             "words": rows.words.where(rows.single, None)})
 
     searched = stored(dealt.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").applyInPandas(
-        search, "anchor long, digest long, owners array<long>, words string"), "context-owners")
-    by_window = (single.join(searched.where("digest is null").select("words", F.col("owners")[0].alias("first")), "words")
+        search, "anchor long, digest long, owners array<long>, single boolean, words string"), "context-owners")
+    by_window = (single.join(searched.where("single").select("words", F.col("owners")[0].alias("first")), "words")
                  .groupBy("anchor", "digest").agg(F.array_sort(F.collect_list(F.struct("nth", "first"))).alias("w"))
                  .select("anchor", "digest", F.col("w.first").alias("owners")))
-    owners = searched.where("digest is not null").select("anchor", "digest", "owners").unionByName(by_window)
+    owners = searched.where("not single").select("anchor", "digest", "owners").unionByName(by_window)
     earlier = F.filter(F.transform("owners", lambda o, i: F.when(o < F.col("doc_id"), F.col("at") + i)), lambda s: s.isNotNull())
     return (contexts.select("doc_id", "at", "anchor", "digest").join(owners, ["anchor", "digest"])
             .select("doc_id", earlier.alias("starts")).where(F.size("starts") > 0)
