@@ -32,9 +32,9 @@ def parse_money(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     ok = c.rlike(SALARY_PATTERN)
-    lo = F.regexp_extract(c, SALARY_PATTERN, 1).cast("double")
+    lo = F.regexp_extract(c, SALARY_PATTERN, 1).try_cast("double")
     hi_txt = F.regexp_extract(c, SALARY_PATTERN, 2)
-    hi = F.when(hi_txt == "", lo).otherwise(hi_txt.cast("double"))
+    hi = F.when(hi_txt == "", lo).otherwise(hi_txt.try_cast("double"))
     cur = F.regexp_extract(c, SALARY_PATTERN, 3)
     return F.when(ok, F.struct(lo.alias("lo"), hi.alias("hi"), cur.alias("currency")))
 

@@ -160,9 +160,10 @@ def bin_column(value: Column | str, edges: Column) -> Column:
 
     Bins are closed on the right: the minimum is in bin 0, the maximum in the
     last bin, equal values share a bin and repeated edges leave bins empty.
+    Without edges, as for an empty input, every bin is 0.
     """
     value = F.col(value) if isinstance(value, str) else value
-    inner = F.slice(edges, 2, F.size(edges) - 2)
+    inner = F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0)))
     return F.size(F.filter(inner, lambda e: e < value)).cast("int")
 
 

@@ -80,7 +80,8 @@ def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", siz
     test = base.where(F.col(split_col) == "test").withColumn("epoch", F.lit(0)) \
         .withColumn("__h", row_hash(["__r1", "__r2"], seed, "test"))
     shuffled = train.unionByName(test)
-    counts = bounded_collect(df.groupBy(split_col).count(), 16) or []
+    # Two rows at most, however many other splits there are.
+    counts = df.where(F.col(split_col).isin("train", "test")).groupBy(split_col).count().collect()
     bits = bucket_bits(max((int(r["count"]) for r in counts), default=0))
     ranked = positions(shuffled, [split_col, "epoch"], hash_bucket(F.col("__h"), bits),
                        ["__h", "__r1", "__r2"], out="__pos", max_groups=epochs + 1,

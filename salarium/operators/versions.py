@@ -75,7 +75,8 @@ def version_history(df: DataFrame) -> DataFrame:
 
 def salary_changes(parsed: DataFrame) -> DataFrame:
     """Ids whose parsed BYR pay differs between scrapes: first and last pay by
-    scrape time (among equal times the lower pay counts as earlier)."""
+    scrape time (among equal times the lower pay counts as earlier). The change
+    from a first pay of 0 is null."""
     ok = parsed.where(F.col("salary_byr").isNotNull())
     key = F.struct("scraped_at", "salary_byr")
     agg = ok.groupBy("id").agg(F.min(key).alias("f"), F.max(key).alias("l"),
@@ -83,7 +84,7 @@ def salary_changes(parsed: DataFrame) -> DataFrame:
     return (agg.where(F.col("lo") != F.col("hi"))
             .select("id", F.col("f.salary_byr").alias("first_salary"),
                     F.col("l.salary_byr").alias("last_salary"))
-            .withColumn("change", F.col("last_salary") / F.col("first_salary") - 1))
+            .withColumn("change", F.try_divide("last_salary", "first_salary") - 1))
 
 
 def arrival_lag(vacancy: DataFrame, late_days: int = 30) -> DataFrame:

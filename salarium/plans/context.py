@@ -69,10 +69,11 @@ class Context:
         return preprocess(raw, self.vocab, self.rates, self.stop_words, self.params.bounds)
 
     def out(self, *parts: str) -> str:
-        """Stable output folder of this source folder under the shared workspace.
+        """Stable output folder of this source folder and these parameters under the
+        shared workspace, so state kept for one cutoff never answers for another.
 
         The folder is versioned with the package, so stream checkpoints, merged
         tables and logs written by another version are never resumed.
         """
-        tag = hashlib.sha1(self.base_dir.rstrip("/").encode()).hexdigest()[:10]
+        tag = hashlib.sha1(f"{self.base_dir.rstrip('/')} {self.params!r}".encode()).hexdigest()[:10]
         return workspace(self.spark, f"v{__version__}", tag, *parts)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.money import salary_columns
 from ..operators.lookup import vocabulary_table
 from ..operators.prepare import quarantine, with_salary
+from ..session import fresh_workspace
 from ..sources.sinks import write_table
 from .context import Context, Params
 
@@ -18,9 +19,9 @@ _log = logging.getLogger(__name__)
 
 def ingest_vacancies(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Vacancies published before the cutoff that carry a salary, one row per
-    vacancy row and linked role, written as the raw table (replacing it)."""
+    vacancy row and linked role, written as a new raw table; earlier ones stay readable."""
     ctx = Context(spark, base_dir, params)
-    return write_table(ctx.raw(), ctx.out("raw"))
+    return write_table(ctx.raw(), fresh_workspace(spark, "raw"))
 
 
 def preprocess_vacancies(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
@@ -30,12 +31,12 @@ def preprocess_vacancies(spark: SparkSession, base_dir: str, params: Params | No
     and after are logged and written beside it as ``preprocess_report``.
     """
     ctx = Context(spark, base_dir, params)
-    out = write_table(ctx.preprocessed(), ctx.out("preprocessed"))
+    out = write_table(ctx.preprocessed(), fresh_workspace(spark, "preprocessed"))
     before, after = ctx.raw().count(), out.count()
     _log.info("preprocessed %d of %d ingested rows", after, before)
     report = spark.createDataFrame([("raw", before, 8), ("preprocessed", after, 7)],
                                    "stage string, rows bigint, columns int")
-    write_table(report, ctx.out("preprocess_report"))
+    write_table(report, fresh_workspace(spark, "preprocess_report"))
     return out
 
 
@@ -80,7 +81,7 @@ def rejected_salary_quarantine(spark: SparkSession, base_dir: str,
     """Ingested rows whose salary does not parse or is out of bounds, written to
     their own table with the reason."""
     ctx = Context(spark, base_dir, params)
-    return write_table(quarantine(ctx.raw(), ctx.rates, ctx.params.bounds), ctx.out("quarantine"))
+    return write_table(quarantine(ctx.raw(), ctx.rates, ctx.params.bounds), fresh_workspace(spark, "quarantine"))
 
 
 def stage_counts(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:

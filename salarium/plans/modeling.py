@@ -154,14 +154,11 @@ def model_selection_over_candidates(spark: SparkSession, base_dir: str, params:
 
 
 def save_and_reload_model(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
-    """Predictions of the in-memory model and of the same model saved and loaded
-    back, side by side for every eligible test row."""
+    """Predictions of the chosen salary model in memory and of the same model saved
+    and loaded back, side by side for every eligible test row."""
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
-    train = M.eligible(splits["train"])
-    model = M.fit(train, DEFAULT_CANDIDATES[3])
-    path = fresh_workspace(spark, "model")
-    model.write().overwrite().save(path)
+    model, _, path = train_selected(ctx, splits)
     loaded = PipelineModel.load(path)
     test = M.eligible(splits["test"]).withColumn("__row", F.monotonically_increasing_id())
     test = write_table(test, fresh_workspace(spark, "test_rows"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import runs
+from ..session import fresh_workspace
 from ..sources.sinks import write_table
 from .context import Context
 
@@ -27,7 +28,7 @@ def run_history_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The metric log without records written twice, written as a table."""
     ctx = Context(spark, base_dir)
-    return write_table(ctx.t.run_metrics.distinct(), ctx.out("run_metrics_dedup"))
+    return write_table(ctx.t.run_metrics.distinct(), fresh_workspace(spark, "run_metrics_dedup"))
 
 
 def best_run_per_experiment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def split_rows(ctx: Context, rows: DataFrame) -> DataFrame:
 def write_splits(df: DataFrame, path: str) -> DataFrame:
     """Write train, val and test as separate folders ``split=<name>`` (no bin column)."""
     df.write.mode("overwrite").partitionBy("split").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*SPLIT_COLUMNS, "split")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*SPLIT_COLUMNS, "split")
 
 
 def split_train_val_test(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def append_new_rows(df: DataFrame, path: str, key_cols: list[str],
     """
     spark = df.sparkSession
     if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*key_cols).distinct()
+        existing = spark.read.schema(df.schema).parquet(path).select(*key_cols).distinct()
         cond = [df[c].eqNullSafe(existing[c]) for c in key_cols]
         new_rows = df.join(existing, cond, "left_anti")
     else:
@@ -45,7 +45,7 @@ def append_new_rows(df: DataFrame, path: str, key_cols: list[str],
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def latest_complete(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:

@@ -1,7 +1,7 @@
 """Streaming jobs over tables that the scraper and the trainer keep appending to.
 
-Each source is a folder of Parquet files; a stream picks up files whose name
-matches the table's pattern, with the table's explicit schema. Progress and
+Each source is a table, a Parquet file or a folder of them; a stream picks up
+the files that arrive there, with the table's explicit schema. Progress and
 state live in a checkpoint under the shared workspace, so a stopped job
 resumes where it left off. Sinks are exactly-once: the file sink commits
 through its own log, and ``foreachBatch`` writers replace the folder of their
@@ -28,12 +28,12 @@ PREPROCESSED_COLUMNS = ["id", "description", "title", "experience", "employment"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 16) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``name.parquet`` or
-    ``name*.parquet`` files) arriving in ``folder``."""
+    """Stream the files of the table ``name`` in ``folder``: the file ``name.parquet``
+    or the files in a folder of that name."""
+    # As a pattern, the path may be a single file as well.
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{name}.parque[t]"))
 
 
 def _run(query) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import model as M
 from salarium.plans import history, ingestion, modeling, reports, splits
-from salarium.plans.context import Context
+from salarium.plans.context import Context, Params
 from salarium.streaming import jobs as streaming
 
 
@@ -87,8 +87,7 @@ def test_upsert_rerun_changes_nothing(spark):
 def test_stream_ingest_resumes_without_loss_or_repeat(spark):
     src = Context(spark, base()).t.vacancy
     folder = tempfile.mkdtemp(prefix="vacancy-drop-")
-    for name in ("vacancy_00001.parquet", "vacancy_00002.parquet"):
-        os.makedirs(os.path.join(folder, "incoming"), exist_ok=True)
+    os.makedirs(os.path.join(folder, "vacancy.parquet"))
     first, second = src.randomSplit([0.5, 0.5], seed=7)
     first.coalesce(1).write.parquet(os.path.join(folder, "stage1"))
     second.coalesce(1).write.parquet(os.path.join(folder, "stage2"))
@@ -97,11 +96,11 @@ def test_stream_ingest_resumes_without_loss_or_repeat(spark):
 
     def deliver(stage, name):
         part = [f for f in os.listdir(os.path.join(folder, stage)) if f.endswith(".parquet")][0]
-        shutil.copy(os.path.join(folder, stage, part), os.path.join(folder, name))
+        shutil.copy(os.path.join(folder, stage, part), os.path.join(folder, "vacancy.parquet", name))
 
-    deliver("stage1", "vacancy_00001.parquet")
+    deliver("stage1", "part-00001.parquet")
     streaming.stream_ingest_vacancies(spark, folder)
-    deliver("stage2", "vacancy_00002.parquet")
+    deliver("stage2", "part-00002.parquet")
     out = streaming.stream_ingest_vacancies(spark, folder)
     out = streaming.stream_ingest_vacancies(spark, folder)
     expected = ingestion.ingest_vacancies(spark, base())
@@ -109,6 +108,20 @@ def test_stream_ingest_resumes_without_loss_or_repeat(spark):
     assert out.exceptAll(expected).count() == 0
 
 
+def test_state_and_tables_follow_the_cutoff(spark):
+    early, late = Params(cutoff="2024-01-01"), Params(cutoff="2025-01-01")
+    first = ingestion.ingest_vacancies(spark, base("sf0.001"), early)
+    second = ingestion.ingest_vacancies(spark, base("sf0.001"), late)
+    assert 0 < first.count() < second.count()
+    for params, want in ((early, first), (late, second)):
+        got = streaming.stream_ingest_vacancies(spark, base("sf0.001"), params)
+        assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_split_of_no_rows_is_empty(spark):
+    assert splits.split_train_val_test(spark, base("sf0.001"), Params(cutoff="1990-01-01")).count() == 0
+
+
 def test_stream_preprocess_matches_batch(spark):
     got = streaming.stream_preprocess_vacancies(spark, base("sf0.001"))
     want = ingestion.preprocess_vacancies(spark, base("sf0.001"))

@@ -243,3 +243,18 @@ def test_improvements_across_step_ranges_match_brute_force(spark):
             assert got[(run, step)] == want, (run, step)
             if not math.isnan(loss):
                 best = loss if best is None else min(best, loss)
+
+
+def test_batches_keep_train_rows_among_many_splits(spark):
+    rows = [(i, "train") for i in range(128)] + [(1000 + i, f"other{i}") for i in range(20)]
+    out = assign_batches(spark.createDataFrame(rows, "id long, split string"), size=64, epochs=2)
+    assert out.where("split = 'train'").groupBy("epoch", "batch").count().where("count = 64").count() == 4
+
+
+def test_change_from_a_pay_of_zero_is_null(spark):
+    import datetime as dt
+
+    from salarium.operators.versions import salary_changes
+    rows = [(1, dt.datetime(2024, 1, 1), 0.0), (1, dt.datetime(2024, 2, 1), 500.0)]
+    out = salary_changes(spark.createDataFrame(rows, "id long, scraped_at timestamp, salary_byr double"))
+    assert [tuple(r) for r in out.collect()] == [(1, 0.0, 500.0, None)]
