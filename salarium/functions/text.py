@@ -9,8 +9,8 @@ with text cleaned earlier by the same rules:
    ``\\n`` plus ``>``; tags leave no gap, so ``<li>a</li><li>b</li>`` is ``ab``.
 3. Delete ``http://`` / ``https://`` and the following non-whitespace run, where
    no-break and other Unicode spaces count as whitespace.
-4. Replace every character outside ``a-z A-Z 0-9 а-я А-Я`` by a space
-   (``ё`` and accented Latin letters split words).
+4. Replace every character outside the alphabet, by default ``a-z A-Z 0-9 а-я А-Я``,
+   by a space (``ё`` and accented Latin letters split words).
 5. Delete every ``quot`` left to right in one pass (the residue of ``&quot;``).
 6. Trim and collapse runs of spaces.
 7. Drop stop words, keeping order and repeats.
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 TAG_PATTERN = r"<[^>\n]*>"
 URL_PATTERN = (r"https?://[^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
                r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+")
-NON_ALNUM_PATTERN = r"[^a-zA-Z0-9а-яА-Я]"
+# Characters kept by default, as ranges of a regular-expression class.
+ALPHABET = "a-zA-Z0-9а-яА-Я"
+NON_ALNUM_PATTERN = f"[^{ALPHABET}]"
 
 STEPS = ("lower", "tags", "urls", "alnum", "quot", "spaces", "stop_words")
 
@@ -47,8 +49,10 @@ def strip_urls(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), URL_PATTERN, "")
 
 
-def keep_alphanumeric(c: Column | str) -> Column:
-    return F.regexp_replace(_col(c), NON_ALNUM_PATTERN, " ")
+def keep_alphanumeric(c: Column | str, alphabet: str = ALPHABET) -> Column:
+    """Replace each character outside ``alphabet`` by a space. Other languages
+    add their letters: ``ALPHABET + "іў"``."""
+    return F.regexp_replace(_col(c), f"[^{alphabet}]", " ")
 
 
 def drop_substring(c: Column | str, s: str = "quot") -> Column:
@@ -69,7 +73,7 @@ def drop_stop_words(c: Column | str, words: Iterable[str]) -> Column:
 
 
 def normalize_text(c: Column | str, stop_words: Iterable[str] = (),
-                   steps: Iterable[str] = STEPS) -> Column:
+                   steps: Iterable[str] = STEPS, alphabet: str = ALPHABET) -> Column:
     """Apply the cleanup ``steps`` in their fixed order; null stays null."""
     out = _col(c)
     steps = set(steps)
@@ -83,7 +87,7 @@ def normalize_text(c: Column | str, stop_words: Iterable[str] = (),
     if "urls" in steps:
         out = strip_urls(out)
     if "alnum" in steps:
-        out = keep_alphanumeric(out)
+        out = keep_alphanumeric(out, alphabet)
     if "quot" in steps:
         out = drop_substring(out, "quot")
     if "spaces" in steps:

@@ -1,19 +1,17 @@
 """Exact and approximate quantiles, computed without sorting a whole group in one task.
 
-Exact quantiles use a two-level selection:
+Exact quantiles select ranks in three steps:
 
-1. Count each distinct value per group (map-side combined).
-2. Split every group's distinct values into ``buckets`` ranges at approximate
-   quantiles of those values, and count rows per range.
-3. Running counts over the (few) ranges of a group locate the range holding
-   each wanted rank; only those ranges are sorted, each in its own task.
+1. Count each distinct value per group once, and write the counts; every later
+   step reads that small table.
+2. Cut every group's distinct values into ranges at approximate quantiles of
+   those values, and add up the rows per range.
+3. Running counts over the ranges of a group tell which ranges hold a wanted
+   rank; only those are sorted, each in its own task.
 
 A value that holds a third of all rows is one distinct value with a large
 count, so hot values and hot groups do not concentrate work.
 
-Groups small enough (at most ``max_sort`` distinct values) are sorted
-directly; larger ones go through as many range levels as needed.
-
 The interpolation follows the usual linear rule: with the group's ``n``
 values sorted as ``x_0 <= ... <= x_(n-1)`` and ``h = k (n - 1) / q``,
 ``edge_k = x_floor(h) + (h - floor(h)) * (x_(floor(h)+1) - x_floor(h))``.
@@ -26,7 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .lookup import bounded_collect
+from ..session import fresh_workspace
+from ..sources.sinks import write_table
 
 
 def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner",
@@ -46,106 +45,56 @@ def _join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: s
     return out.drop(*[f"__r_{c}" for c in by])
 
 
-# Most distinct values of one group that are sorted in a single task.
-MAX_SORT = 1_000_000
-MAX_LEVELS = 6
-
-
-def _on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for c in keys:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
-def _select_ranks(vc: DataFrame, keys: list[str], targets: DataFrame, buckets: int, accuracy: int,
-                  max_sort: int, small: bool, level: int = 0) -> DataFrame:
-    """Values at 0-based ranks ``targets.r`` of each group of ``vc`` (distinct
-    values ``__v`` with counts ``__c``). Returns (keys, k, which, __x)."""
-    widest = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d")).agg(F.max("__d")).first()[0] or 0
-    if widest <= max_sort or level >= MAX_LEVELS:
-        w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-        sv = vc.withColumn("__end", F.sum("__c").over(w)).withColumn("__beg", F.col("__end") - F.col("__c"))
-        t, sv = targets.alias("t"), sv.alias("s")
-        cond = (F.col("t.r") >= F.col("s.__beg")) & (F.col("t.r") < F.col("s.__end"))
-        for c in keys:
-            cond = cond & F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}"))
-        return t.join(sv, cond).select(*[F.col(f"t.{c}").alias(c) for c in keys],
-                                       F.col("t.k").alias("k"), F.col("t.which").alias("which"),
-                                       F.col("s.__v").alias("__x"))
-    # Split each group's distinct values into ranges at approximate quantiles.
-    b = f"__b{level}"
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vc.groupBy(*keys).agg(F.percentile_approx("__v", probs, accuracy).alias("__bounds"))
-    vb = _join_on_groups(vc, bounds, keys, small=small)
-    vb = vb.withColumn(b, F.size(F.filter("__bounds", lambda x: x < F.col("__v")))).drop("__bounds")
-    bc = vb.groupBy(*keys, b).agg(F.sum("__c").alias("__bn"))
-    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    bc = bc.withColumn("__start", F.coalesce(F.sum("__bn").over(wb), F.lit(0)))
-    t, c = targets.alias("t"), bc.alias("c")
-    cond = (F.col("t.r") >= F.col("c.__start")) & (F.col("t.r") < F.col("c.__start") + F.col("c.__bn"))
-    for k in keys:
-        cond = cond & F.col(f"t.{k}").eqNullSafe(F.col(f"c.{k}"))
-    located = t.join(c, cond).select(*[F.col(f"t.{k}").alias(k) for k in keys], F.col(f"c.{b}").alias(b),
-                                     F.col("t.k").alias("k"), F.col("t.which").alias("which"),
-                                     (F.col("t.r") - F.col("c.__start")).alias("r"))
-    sub_keys = [*keys, b]
-    needed = located.select(*sub_keys).distinct()
-    sub = _semi_null_safe(vb.select(*sub_keys, "__v", "__c"), needed, sub_keys, small=small)
-    found = _select_ranks(sub, sub_keys, located, buckets, accuracy, max_sort, small, level + 1)
-    return found.drop(b)
-
-
 def exact_quantiles(df: DataFrame, value: str, q: int = 10, ks: Sequence[int] | None = None,
-                    by: Sequence[str] = (), buckets: int = 256, accuracy: int = 10_000,
-                    max_sort: int = MAX_SORT) -> DataFrame:
+                    by: Sequence[str] = (), buckets: int = 256) -> DataFrame:
     """Exact linearly interpolated quantiles ``k / q`` of ``value`` per group.
 
     Returns ``(*by, k int, edge double)`` for every group with at least one
-    non-null, non-NaN value. ``ks`` defaults to ``0..q``. Values are counted
-    per distinct value first; a group with more than ``max_sort`` distinct
-    values is split into ``buckets`` ranges, recursively, and only ranges
-    holding a wanted rank are sorted.
+    non-null, non-NaN value. ``ks`` defaults to ``0..q``. ``buckets`` is the
+    number of ranges that the distinct values of each group are cut into.
     """
-    out_by = list(by)
-    # Without groups, one constant group: its per-group tables have one row,
-    # a size known from the plan, and are broadcast.
-    single = not out_by
-    by = out_by or ["__g"]
-    ks = list(range(q + 1)) if ks is None else list(ks)
+    # Without groups, one constant group: its tables have a row per range at
+    # most and are broadcast.
+    single = not by
+    keys = list(by) or ["__g"]
     src = df.withColumn("__g", F.lit(0)) if single else df
-    vals = src.select(*by, F.col(value).cast("double").alias("__v")) \
-        .where(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    vc = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    sizes = vc.groupBy(*by).agg(F.sum("__c").alias("__n"))
-    n = F.col("__n")
-    wanted = []
-    for k in ks:
-        r0 = F.floor(F.lit(k) * (n - 1) / F.lit(q)).cast("long")
-        wanted.append(F.struct(F.lit(k).alias("k"), F.lit(0).alias("which"), r0.alias("r")))
-        wanted.append(F.struct(F.lit(k).alias("k"), F.lit(1).alias("which"), F.least(r0 + 1, n - 1).alias("r")))
-    targets = sizes.select(*by, F.explode(F.array(*wanted)).alias("t")).select(*by, "t.k", "t.which", "t.r")
-    picked = _select_ranks(vc, by, targets, buckets, accuracy, max_sort, single)
-    edges = picked.groupBy(*by, "k").agg(
-        F.max(F.when(F.col("which") == 0, F.col("__x"))).alias("__x0"),
-        F.max(F.when(F.col("which") == 1, F.col("__x"))).alias("__x1"))
-    edges = _join_on_groups(edges, sizes, by, small=single)
+    values = src.select(*keys, F.col(value).cast("double").alias("__v")).where("__v is not null and not isnan(__v)")
+    counts = write_table(values.groupBy(*keys, "__v").agg(F.count("*").alias("__c")),
+                         fresh_workspace(df.sparkSession, "value-counts"))
+
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("__v", probs, 10_000)).alias("__bounds"))
+    placed = (_join_on_groups(counts, bounds, keys, small=single)
+              .withColumn("__range", F.size(F.filter("__bounds", lambda x: x < F.col("__v")))).drop("__bounds"))
+
+    def wanted(start: Column, stop: Column) -> Column:
+        """Wanted 0-based ranks from ``start`` to below ``stop`` in a group of ``__n`` rows."""
+        last = F.col("__n") - 1
+        ranks = []
+        for k in range(q + 1) if ks is None else ks:
+            low = F.floor(F.lit(k) * last / F.lit(q))
+            ranks += [F.struct(F.lit(k).alias("k"), F.lit(upper).alias("upper"), F.least(low + upper, last).alias("rank"))
+                      for upper in (0, 1)]
+        return F.filter(F.array(*ranks), lambda r: (r["rank"] >= start) & (r["rank"] < stop))
+
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (placed.groupBy(*keys, "__range").agg(F.sum("__c").alias("__rows"))
+              .withColumns({"__n": F.sum("__rows").over(group), "__stop": F.sum("__rows").over(so_far)})
+              .withColumn("__start", F.col("__stop") - F.col("__rows"))
+              .where(F.size(wanted(F.col("__start"), F.col("__stop"))) > 0)
+              .select(*keys, "__range", "__start", "__n"))
+    in_range = Window.partitionBy(*keys, "__range").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    found = (_join_on_groups(placed, ranges, [*keys, "__range"], small=single)
+             .withColumn("__stop", F.col("__start") + F.sum("__c").over(in_range))
+             .select(*keys, "__n", "__v", F.explode(wanted(F.col("__stop") - F.col("__c"), F.col("__stop"))).alias("__r"))
+             .select(*keys, "__n", "__v", "__r.k", "__r.upper"))
+    edges = found.groupBy(*keys, "__n", "k").agg(F.max(F.when(F.col("upper") == 0, F.col("__v"))).alias("__x0"),
+                                                 F.max(F.when(F.col("upper") == 1, F.col("__v"))).alias("__x1"))
     h = F.col("k").cast("double") * (F.col("__n") - 1).cast("double") / F.lit(float(q))
     frac = h - F.floor(h)
-    edge = F.when(frac == 0, F.col("__x0")).otherwise(
-        F.col("__x0") + frac * (F.col("__x1") - F.col("__x0")))
-    return edges.select(*out_by, F.col("k").cast("int").alias("k"), edge.alias("edge"))
-
-
-def _semi_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    small: bool = False) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"__k_{c}") for c in keys])
-    cond = None
-    for c in keys:
-        e = left[c].eqNullSafe(r[f"__k_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(F.broadcast(r) if small else r, cond, "left_semi")
+    edge = F.when(frac == 0, F.col("__x0")).otherwise(F.col("__x0") + frac * (F.col("__x1") - F.col("__x0")))
+    return edges.select(*by, F.col("k").cast("int").alias("k"), edge.alias("edge"))
 
 
 def edges_array(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -167,13 +116,10 @@ def bin_column(value: Column | str, edges: Column) -> Column:
     return F.size(F.filter(inner, lambda e: e < value)).cast("int")
 
 
-def global_edges(edges: DataFrame, max_edges: int = 10_000) -> list[float]:
-    """The edges of an ungrouped ``exact_quantiles`` result, ordered by k (a
-    bounded collect: one value per requested quantile)."""
-    rows = bounded_collect(edges.select("k", "edge"), max_edges)
-    if rows is None:
-        raise ValueError("too many quantile edges")
-    return [r["edge"] for r in sorted(rows, key=lambda r: r["k"])]
+def global_edges(edges: DataFrame) -> list[float]:
+    """The edges of an ungrouped ``exact_quantiles`` result, ordered by k: one
+    value per requested quantile."""
+    return [r["edge"] for r in sorted(edges.select("k", "edge").collect(), key=lambda r: r["k"])]
 
 
 def literal_bins(df: DataFrame, value: str, edges: Sequence[float], out: str = "bin") -> DataFrame:

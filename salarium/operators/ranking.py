@@ -110,6 +110,6 @@ def largest_remainder(counts: dict, keep: int) -> dict:
     base = {s: c * keep // n for s, c in counts.items()}
     rem = {s: c * keep % n for s, c in counts.items()}
     extra = keep - sum(base.values())
-    for s in sorted(counts, key=lambda s: (-rem[s], s))[:extra]:
+    for s in sorted(counts, key=lambda s: (-rem[s], s is None, s))[:extra]:
         base[s] += 1
     return base

@@ -5,21 +5,23 @@ stage two gives ``ceil(test_share * h)`` of the ``h`` held-out rows to test and
 the rest to validation. Each stage shares its kept rows among strata by
 largest remainder. Within a stratum rows are ranked by a seeded hash of their
 content, so membership is the same on every run and under any partitioning,
-and the first ``quota`` ranks are kept.
+and the first ``quota`` ranks are kept. Counts per hash range decide nearly all
+rows; only the ranges that a quota cuts through are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .lookup import bounded_collect, literal_map
+from .joins import null_safe_join
 from .ranking import (bucket_bits, ceil_share, hash_bucket, largest_remainder, positions,
                       range_bucket, row_hash)
 
-MAX_STRATA = 10_000
+HASH_RANGE_BITS = 16  # hash ranges per stratum; a quota cuts through one of them
 
 
 def split_quotas(counts: dict, holdout: float, test_share: float) -> tuple[dict, dict]:
@@ -41,25 +43,34 @@ def stratified_split(df: DataFrame, stratum: str, holdout: float = 0.3, test_sha
     default); rows equal in all of them are interchangeable.
     """
     content = list(content or [c for c in df.columns if c != stratum])
-    rows = bounded_collect(df.groupBy(stratum).count(), MAX_STRATA)
-    if rows is None:
-        raise ValueError("too many strata")
-    counts = {r[stratum]: int(r["count"]) for r in rows}
+    counts = {r[stratum]: r["count"] for r in df.groupBy(stratum).count().collect()}  # one row per stratum
     q_train, q_val = split_quotas(counts, holdout, test_share)
-    keys = sorted(counts, key=lambda s: (s is None, s))
-    train_map = literal_map([(s, q_train[s]) for s in keys if s is not None], "int", "long")
-    val_map = literal_map([(s, q_train[s] + q_val[s]) for s in keys if s is not None], "int", "long")
-    h1 = row_hash(content, seed, "rank")
-    h2 = row_hash(content, seed, "tie")
-    bits = bucket_bits(max(counts.values(), default=0))
-    ranked = positions(df.withColumn("__h1", h1).withColumn("__h2", h2), [stratum],
-                       hash_bucket(F.col("__h1"), bits), ["__h1", "__h2", *content], out="__pos",
-                       max_groups=len(counts), max_buckets=1 << bits)
-    s = F.col(stratum).cast("int")
-    label = (F.when(F.col("__pos") <= F.try_element_at(train_map, s), F.lit("train"))
-             .when(F.col("__pos") <= F.try_element_at(val_map, s), F.lit("val"))
-             .otherwise(F.lit("test")))
-    return ranked.withColumn(out, label).drop("__h1", "__h2", "__pos")
+    quotas = df.sparkSession.createDataFrame(
+        [(s, q_train[s], q_train[s] + q_val[s]) for s in counts],
+        T.StructType([T.StructField(stratum, df.schema[stratum].dataType), T.StructField("__train", T.LongType()),
+                      T.StructField("__held", T.LongType())]))
+
+    hashed = df.withColumns({"__h1": row_hash(content, seed, "rank"), "__h2": row_hash(content, seed, "tie")})
+    hashed = hashed.withColumn("__range", hash_bucket(F.col("__h1"), HASH_RANGE_BITS))
+    so_far = Window.partitionBy(stratum).orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (hashed.groupBy(stratum, "__range").count()
+              .withColumn("__stop", F.sum("count").over(so_far)).withColumn("__start", F.col("__stop") - F.col("count")))
+    # The first range that reaches beyond a quota; beyond all ranges when none does.
+    reaches = lambda quota: F.coalesce(F.min(F.when(F.col("__stop") > F.col(quota), F.struct("__range", "__start"))),
+                                       F.struct(F.lit(1 << HASH_RANGE_BITS).cast("long").alias("__range"),
+                                                F.lit(0).cast("long").alias("__start")))
+    cuts = (null_safe_join(ranges, F.broadcast(quotas), [stratum], "inner").groupBy(stratum, "__train", "__held")
+            .agg(reaches("__train").alias("__cut1"), reaches("__held").alias("__cut2")))
+    rows = null_safe_join(hashed, F.broadcast(cuts), [stratum], "inner")  # one row per stratum
+
+    cut = (F.col("__range") == F.col("__cut1.__range")) | (F.col("__range") == F.col("__cut2.__range"))
+    whole = rows.where(~cut).withColumn(out, F.when(F.col("__range") < F.col("__cut1.__range"), "train")
+                                        .when(F.col("__range") < F.col("__cut2.__range"), "val").otherwise("test"))
+    start = F.when(F.col("__range") == F.col("__cut1.__range"), F.col("__cut1.__start")).otherwise(F.col("__cut2.__start"))
+    position = start + F.row_number().over(Window.partitionBy(stratum, "__range").orderBy("__h1", "__h2", *content))
+    ranked = rows.where(cut).withColumn("__pos", position).withColumn(
+        out, F.when(F.col("__pos") <= F.col("__train"), "train").when(F.col("__pos") <= F.col("__held"), "val").otherwise("test"))
+    return whole.select(*df.columns, out).unionByName(ranked.select(*df.columns, out))
 
 
 def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", size: int = 64,

@@ -1,11 +1,8 @@
-"""Parallel reads split into key ranges.
+"""Parallel reads in key ranges.
 
-A table is read as ``partitions`` scans, each limited to one range of an
-integer key; the first range also takes null keys and the ranges are open at
-both ends, so every row is read exactly once whatever the bounds. Each
-range's predicate reaches the Parquet reader, which skips row groups by their
-min/max statistics. ``read_db_table`` is the same split for a database table
-read through JDBC.
+A Parquet table is scanned once and dealt out in ranges of an integer key, null
+keys first. ``read_db_table`` reads a database table through JDBC, one query per
+range.
 """
 
 from __future__ import annotations
@@ -15,35 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list:
-    """Predicates covering all values of ``column`` (nulls included) in
-    ``partitions`` ranges between ``lower`` and ``upper``."""
-    partitions = max(1, int(partitions))
-    if partitions == 1 or upper <= lower:
-        return [F.lit(True)]
-    stride = max(1, -(-(upper - lower + 1) // partitions))
-    cuts = [lower + i * stride for i in range(1, partitions)]
-    cuts = [c for c in cuts if c <= upper]
-    c = F.col(column)
-    preds = [(c < F.lit(cuts[0])) | c.isNull()]
-    for a, b in zip(cuts, cuts[1:]):
-        preds.append((c >= F.lit(a)) & (c < F.lit(b)))
-    preds.append(c >= F.lit(cuts[-1]))
-    return preds
-
-
 def read_ranges(spark: SparkSession, path: str, schema: T.StructType, column: str,
                 partitions: int) -> DataFrame:
-    """Read the Parquet table at ``path`` as ``partitions`` key-range scans."""
-    base = spark.read.schema(schema).parquet(path)
-    row = base.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect()[0]
-    if row["lo"] is None:
-        return base
-    parts = [base.where(p) for p in range_predicates(column, int(row["lo"]), int(row["hi"]), partitions)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
+    """The Parquet table at ``path`` in ``partitions`` ranges of ``column``, every
+    row once. Rows of one key are ordered by a hash, so a frequent key can span
+    several ranges."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.repartitionByRange(partitions, F.col(column), F.xxhash64(*rows.columns))
 
 
 def read_db_table(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,

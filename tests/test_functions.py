@@ -6,7 +6,7 @@ import pytest
 
 from salarium.functions.dates import before_cutoff, date_prefix
 from salarium.functions.money import DEFAULT_RATES, salary_columns
-from salarium.functions.text import normalize_text, word_count
+from salarium.functions.text import ALPHABET, normalize_text, word_count
 from salarium.functions.vectors import category_vector, pad_truncate
 
 SALARY_CASES = [
@@ -125,3 +125,9 @@ def test_stop_words_from_jar_equal_the_spark_lists(spark):
     from salarium.functions.stopwords import LANGUAGES, _from_spark_jar
     for lang in LANGUAGES:
         assert _from_spark_jar(lang) == StopWordsRemover.loadDefaultStopWords(lang)
+
+
+def test_alphabet_of_another_language(spark):
+    df = spark.createDataFrame([("Праца ў Мінску, C++",)], "t string")
+    assert df.select(normalize_text("t")).first()[0] == "праца м нску c"
+    assert df.select(normalize_text("t", alphabet=ALPHABET + "іў")).first()[0] == "праца ў мінску c"

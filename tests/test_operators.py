@@ -22,8 +22,8 @@ def interp(xs, k, q):
     return xs[f] if h == f else xs[f] + (h - f) * (xs[f + 1] - xs[f])
 
 
-@pytest.mark.parametrize("seed,max_sort", [(1, 1_000_000), (2, 20), (3, 3)])
-def test_exact_quantiles_match_brute_force(spark, seed, max_sort):
+@pytest.mark.parametrize("seed,buckets", [(1, 1024), (2, 8), (3, 2)])
+def test_exact_quantiles_match_brute_force(spark, seed, buckets):
     rnd = random.Random(seed)
     rows = []
     for g in ["a", "b", None]:
@@ -32,18 +32,19 @@ def test_exact_quantiles_match_brute_force(spark, seed, max_sort):
             rows.append((g, float(rnd.choice([100, 200, 250, 1000, rnd.random() * 5000]))))
     rows.append(("a", None))
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {(r["g"], r["k"]): r["edge"] for r in exact_quantiles(df, "v", q=10, by=["g"], buckets=8,
-                                                                     max_sort=max_sort).collect()}
+    got = {(r["g"], r["k"]): r["edge"] for r in exact_quantiles(df, "v", q=10, by=["g"], buckets=buckets).collect()}
     for g in ["a", "b", None]:
         xs = [v for gg, v in rows if gg == g and v is not None]
         for k in range(11):
             assert got[(g, k)] == pytest.approx(interp(xs, k, 10), rel=1e-12), (g, k)
 
 
-@pytest.mark.parametrize("max_sort", [1_000_000, 2])
-def test_exact_quantiles_global_and_bins(spark, max_sort):
+@pytest.mark.parametrize("buckets", [1024, 4])
+def test_exact_quantiles_global_and_bins(spark, buckets):
     df = spark.createDataFrame([(float(x),) for x in range(1, 12)], "v double")
-    edges = exact_quantiles(df, "v", q=10, buckets=4, max_sort=max_sort)
+    edges = exact_quantiles(df, "v", q=10, buckets=buckets)
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan and "NestedLoop" not in plan
     assert [r["edge"] for r in edges.orderBy("k").collect()] == [float(x) for x in range(1, 12)]
     bins = quantile_bins(df, "v", edges).orderBy("v").collect()
     assert [r["bin"] for r in bins] == [0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9]
@@ -93,12 +94,15 @@ def test_split_sizes_exact_and_partition_independent(spark, n):
     assert sizes == expected
 
 
-def test_split_with_duplicate_rows_is_complete(spark):
-    rows = [(1, "same", 10.0, 0)] * 30 + [(2, "other", 20.0, 1)] * 11
+def test_split_with_duplicate_rows_is_exact(spark):
+    rows = [(1, "same", 10.0, 0)] * 30 + [(2, "other", 20.0, 1)] * 11 + [(3, None, None, None)] * 2
     df = spark.createDataFrame(rows, "id long, t string, salary double, bin int")
     out = stratified_split(df, "bin", content=["id", "t", "salary"])
-    assert out.count() == 41
-    assert {r["split"] for r in out.collect()} <= {"train", "val", "test"}
+    q_train, q_val = split_quotas({0: 30, 1: 11, None: 2}, 0.3, 0.5)
+    got = {(r["bin"], r["split"]): r["count"] for r in out.groupBy("bin", "split").count().collect()}
+    for b, n in ((0, 30), (1, 11), (None, 2)):
+        sizes = [q_train[b], q_val[b], n - q_train[b] - q_val[b]]
+        assert [got.get((b, s), 0) for s in ("train", "val", "test")] == sizes
 
 
 def test_batches(spark):

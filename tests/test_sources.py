@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from salarium.sources.csv_io import read_csv, write_csv
-from salarium.sources.partitioned import range_predicates
+from salarium.sources.partitioned import read_ranges
 from salarium.sources.schemas import PREPROCESSED
 
 # Made-up texts that stress CSV quoting.
@@ -39,11 +39,13 @@ def test_csv_round_trip_partitioned(spark):
     assert back.select(*df.columns).exceptAll(df).count() == 0
 
 
-def test_range_predicates_cover_every_key_once(spark):
-    ids = [None, -5, 0, 1, 7, 8, 99, 100, 101, 10**12]
-    df = spark.createDataFrame([(i,) for i in ids], "id long")
-    for parts in (1, 2, 3, 7, 50):
-        preds = range_predicates("id", 0, 100, parts)
-        hits = [df.where(p).collect() for p in preds]
-        flat = sorted((r["id"] for h in hits for r in h), key=lambda x: (x is not None, x))
-        assert flat == sorted(ids, key=lambda x: (x is not None, x)), parts
+def test_key_ranges_hold_every_row_once(spark):
+    ids = [None, None, -5, 0, 1, 7, 8, 99, 100, 101, 10**12] + [50] * 40
+    df = spark.createDataFrame([(i, f"r{n}") for n, i in enumerate(ids)], "id long, t string")
+    path = tempfile.mkdtemp(prefix="ranges-") + "/t"
+    df.write.parquet(path)
+    for parts in (1, 2, 7, 50):
+        got = read_ranges(spark, path, df.schema, "id", parts)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    got = read_ranges(spark, path, df.schema, "id", 7)
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
