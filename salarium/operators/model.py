@@ -10,12 +10,12 @@ compute gradients; only coefficients cross to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (HashingTF, IDF, Normalizer, OneHotEncoder, SQLTransformer,
                                 VectorAssembler)
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,17 +96,6 @@ def salary_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
     return Pipeline(stages=[*stages, _regressor(s)])
 
 
-def boosted_pipeline(s: ModelSettings = ModelSettings(name="boosted"), epochs: int = 15,
-                     max_depth: int = 3, step: float = 0.1, seed: int = 2002) -> Pipeline:
-    """Featurisation plus gradient-boosted trees: each boosting round plays the
-    part of a training epoch of the additive model."""
-    stages, _ = _feature_stages(s)
-    stages.append(GBTRegressor(featuresCol="__features", labelCol="label",
-                               predictionCol="prediction", maxIter=epochs, maxDepth=max_depth,
-                               stepSize=step, seed=seed))
-    return Pipeline(stages=stages)
-
-
 def fit(train: DataFrame, s: ModelSettings = ModelSettings()) -> PipelineModel:
     return salary_pipeline(s).fit(train)
 
@@ -128,6 +117,30 @@ def r2_of_constant(test: DataFrame, constant: float) -> float | None:
     return None if not row["v"] else 1.0 - row["mse"] / row["v"]
 
 
+def fit_epochs(train: DataFrame, val: DataFrame, s: ModelSettings = ModelSettings(), epochs: int = 15):
+    """Fit the regressor for 1 to ``epochs`` passes of the solver over ``train``.
+
+    Returns (rows, model): rows hold (epoch, train_loss, val_loss, val_r2, kept),
+    and the model is that of the kept epoch, the one with the lowest validation
+    loss (ties: the earlier). Features are computed once.
+    """
+    features = feature_pipeline(s).fit(train)
+    ftr = features.transform(train).select("__features", "label").cache()
+    fva = features.transform(val).select("__features", "label").cache()
+    found, kept = [], None
+    for epoch in range(1, epochs + 1):
+        fitted = _regressor(replace(s, max_iter=epoch)).fit(ftr)
+        tr, va = losses(fitted.transform(ftr)), losses(fitted.transform(fva))
+        found.append((epoch, tr["mse"], va["mse"], va["r2"]))
+        if va["mse"] is not None and va["mse"] == va["mse"] and (kept is None or va["mse"] < kept[1]):
+            kept = epoch, va["mse"], fitted
+    ftr.unpersist()
+    fva.unpersist()
+    if kept is None:
+        raise RuntimeError("no epoch has a finite validation loss")
+    return [(*r, r[0] == kept[0]) for r in found], PipelineModel(stages=[*features.stages, kept[2]])
+
+
 def _feature_key(s: ModelSettings) -> tuple:
     return (s.use_text, s.text_features, s.title_features, s.max_tokens)
 

@@ -22,9 +22,10 @@ from ..operators.parallel import spread
 from ..operators.prepare import attach_roles, clean_vacancy_rows
 from ..operators.versions import latest_per_id
 from ..session import fresh_workspace
+from ..sources.schemas import SPLIT_NAMES
 from ..sources.sinks import append_new_rows, latest_complete, write_table
 from .context import Context, Params
-from .splits import materialized_preprocessed, split_rows, write_splits
+from .splits import grouped_split_rows, materialized_preprocessed, read_split, split_rows, write_splits
 
 EXPERIMENT = "salary-regression"
 # Settings tried on the validation split when training: light ridge on raw
@@ -90,18 +91,33 @@ def fuse_features(spark: SparkSession, base_dir: str, params: Params | None = No
 
 # ---------------------------------------------------------------- training
 
-def prepared_splits(ctx: Context) -> dict[str, DataFrame]:
-    """Written train / val / test splits of the preprocessed rows, with labels."""
+# Ways to split the preprocessed rows: each row by itself, or whole vacancies.
+SPLITTERS = {"row": split_rows, "vacancy": grouped_split_rows}
+
+
+def make_splits(ctx: Context, split_by: str = "row") -> str:
+    """Split the preprocessed rows and write them; returns the folder."""
     path = fresh_workspace(ctx.spark, "splits")
-    splits = write_splits(split_rows(ctx, materialized_preprocessed(ctx)), path)
-    return {s: M.with_label(splits.where(F.col("split") == s)) for s in ("train", "val", "test")}
+    write_splits(SPLITTERS[split_by](ctx, materialized_preprocessed(ctx)), path)
+    return path
+
+
+def load_splits(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Written train / val / test splits, with labels."""
+    return {s: M.with_label(read_split(spark, path, s)) for s in SPLIT_NAMES}
 
 
-def log_run(ctx: Context, run_id: str, metrics: dict[str, float | None], params: dict[str, str],
-            experiment: str = EXPERIMENT) -> None:
-    """Append a run's metrics (long format) and parameters to the run log tables."""
+def prepared_splits(ctx: Context) -> dict[str, DataFrame]:
+    return load_splits(ctx.spark, make_splits(ctx))
+
+
+def log_run(ctx: Context, run_id: str, metrics: dict[str, float | None] | dict[int, dict[str, float | None]],
+            params: dict[str, str], experiment: str = EXPERIMENT) -> None:
+    """Append a run's metrics (long format) and parameters to the run log tables.
+    ``metrics`` holds values by name, or such values by step."""
     spark = ctx.spark
-    mrows = [(experiment, run_id, k, 0, None if v is None else float(v)) for k, v in metrics.items()]
+    steps = metrics if all(isinstance(m, dict) for m in metrics.values()) else {0: metrics}
+    mrows = [(experiment, run_id, k, step, None if v is None else float(v)) for step, m in steps.items() for k, v in m.items()]
     mdf = spark.createDataFrame(mrows, "experiment string, run_id string, metric string, step int, value double")
     append_new_rows(mdf, ctx.out("run_log"), ["experiment", "run_id", "metric", "step"],
                     partition_by=["experiment"])
@@ -111,18 +127,18 @@ def log_run(ctx: Context, run_id: str, metrics: dict[str, float | None], params:
 
 
 def train_selected(ctx: Context, splits: dict[str, DataFrame],
-                   candidates: Sequence[M.ModelSettings] = DEFAULT_CANDIDATES):
-    """Fit candidates on train, keep the best on val, persist it and log the run."""
-    train, val = M.eligible(splits["train"]), M.eligible(splits["val"])
-    train = train.cache()
-    val = val.cache()
+                   candidates: Sequence[M.ModelSettings] = DEFAULT_CANDIDATES, folder: str = "models"):
+    """Fit candidates on train, keep the best on val, save it under ``folder`` and log the run."""
+    train, val = M.eligible(splits["train"]).cache(), M.eligible(splits["val"]).cache()
     rows, best, models = M.select_model(train, val, candidates)
+    train.unpersist()
+    val.unpersist()
     if best is None:
         raise RuntimeError("no candidate produced a finite validation loss")
     model = models[best]
     run_id = uuid.uuid4().hex
     # One folder per run, named so that name order is time order.
-    path = ctx.out("models", f"{time.time_ns():020d}-{run_id}")
+    path = ctx.out(folder, f"{time.time_ns():020d}-{run_id}")
     model.write().save(path)
     name, tl, vl, r2, _ = rows[best]
     log_run(ctx, run_id, {"train_loss": tl, "val_loss": vl, "r2_score": r2},
@@ -130,11 +146,15 @@ def train_selected(ctx: Context, splits: dict[str, DataFrame],
     return model, rows, path
 
 
-def train_salary_regressor(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+def train_salary_regressor(spark: SparkSession, base_dir: str, params: Params | None = None,
+                           splits_path: str | None = None) -> DataFrame:
     """Fit the salary model on train (regularisation chosen on val), persist it,
-    log its losses, and predict the eligible test rows."""
+    log its losses, and predict the eligible test rows.
+
+    ``splits_path`` names splits already written; without it they are made first.
+    """
     ctx = Context(spark, base_dir, params)
-    splits = prepared_splits(ctx)
+    splits = load_splits(spark, splits_path or make_splits(ctx))
     model, _, _ = train_selected(ctx, splits)
     return M.score(model, M.eligible(splits["test"]))
 
@@ -167,6 +187,33 @@ def save_and_reload_model(spark: SparkSession, base_dir: str, params: Params | N
     return before.join(after, "__row").select("id", "prediction_before", "prediction_after")
 
 
+def trained_run(ctx: Context, split_by: str) -> tuple[str, str]:
+    """Folders of the written splits and of the model trained on them, for these
+    parameters; made first when storage has none."""
+    runs = ctx.out("trained", split_by)
+    run = latest_complete(ctx.spark, runs)
+    if run is None:
+        splits = make_splits(ctx, split_by)
+        _, _, model = train_selected(ctx, load_splits(ctx.spark, splits), folder=f"models-{split_by}")
+        run = f"{runs}/{time.time_ns():020d}"
+        write_table(ctx.spark.createDataFrame([(splits, model)], "splits string, model string"), run)
+    return tuple(ctx.spark.read.parquet(run).select("splits", "model").first())
+
+
+def evaluate_saved_model(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+    """Test metrics of saved models on written test splits: one split by rows, where
+    a vacancy can be in train and test, and one by whole vacancies."""
+    ctx = Context(spark, base_dir, params)
+    rows = []
+    for split_by in SPLITTERS:
+        splits, model = trained_run(ctx, split_by)
+        m = M.losses(M.score(PipelineModel.load(model), M.eligible(load_splits(spark, splits)["test"])))
+        log_run(ctx, uuid.uuid4().hex, {"test_loss": m["mse"], "r2": m["r2"], "rmse": m["rmse"], "mae": m["mae"]},
+                {"stage": "evaluation", "split_by": split_by, "model": model})
+        rows.append((split_by, m["rows"], m["mse"], m["r2"], m["rmse"], m["mae"]))
+    return spark.createDataFrame(rows, "split_by string, rows bigint, test_loss double, r2 double, rmse double, mae double")
+
+
 def _new_rows(ctx: Context) -> DataFrame:
     """Latest version of each vacancy id published on or after the cutoff, joined
     to its roles, with cleaned texts and codes; only rows the model can use."""
@@ -256,21 +303,24 @@ def category_only_baseline(spark: SparkSession, base_dir: str, params: Params |
 
 
 def epoch_training_history(spark: SparkSession, base_dir: str, params: Params | None = None,
-                           epochs: int = 15) -> DataFrame:
-    """Per training epoch (boosting round) the train loss, validation loss and
-    validation R^2; ``kept`` marks the epoch with the lowest validation loss."""
+                           epochs: int = 15, settings: M.ModelSettings = DEFAULT_CANDIDATES[2]) -> DataFrame:
+    """Per training epoch (pass of the solver) of the salary regressor the train
+    loss, validation loss and validation R^2. ``kept`` marks the epoch with the
+    lowest validation loss, whose model is saved; every epoch is logged."""
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
-    train = M.eligible(splits["train"]).cache()
-    val = M.eligible(splits["val"])
-    model = M.boosted_pipeline(epochs=epochs).fit(train)
-    feats = PipelineModel(stages=model.stages[:-1])
-    gbt = model.stages[-1]
-    tr = gbt.evaluateEachIteration(feats.transform(train), "squared")
-    va = gbt.evaluateEachIteration(feats.transform(val), "squared")
-    var = val.agg(F.var_pop("label")).collect()[0][0]
-    best = min(range(len(va)), key=lambda i: (va[i] != va[i], va[i], i))
-    rows = [(i + 1, float(tr[i]), float(va[i]),
-             None if not var else 1.0 - float(va[i]) / var, i == best) for i in range(len(va))]
+    rows, model = M.fit_epochs(M.eligible(splits["train"]), M.eligible(splits["val"]), settings, epochs)
+    save_epochs(ctx, rows, model, settings, "epochs")
     return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, "
                                        "val_r2 double, kept boolean")
+
+
+def save_epochs(ctx: Context, rows: list[tuple], model: PipelineModel, settings: M.ModelSettings, name: str) -> str:
+    """Save the kept epoch's model and log every epoch's metrics; returns the model's folder."""
+    run_id = uuid.uuid4().hex
+    path = ctx.out(f"models-{name}", f"{time.time_ns():020d}-{run_id}")
+    model.write().save(path)
+    log_run(ctx, run_id, {epoch: {"train_loss": tl, "val_loss": vl, "r2_score": r2} for epoch, tl, vl, r2, _ in rows},
+            {**settings.params(), "cutoff": str(ctx.params.cutoff), "seed": str(ctx.params.seed), "model": path},
+            experiment=f"{EXPERIMENT}-{name}")
+    return path

@@ -229,6 +229,22 @@ def salary_bound_cuts(spark: SparkSession, base_dir: str, params: Params | None
                 F.count_if(F.col("salary_ok") & b.contains(s)).alias("kept")))
 
 
+def salary_cuts_by_month(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+    """Salaries at or beyond the bounds per publication month and stated currency,
+    over all vacancy rows that state one; a share that moves shows a drifting rate.
+    Unparsable salaries form the null currency."""
+    ctx = Context(spark, base_dir, params)
+    b = ctx.params.bounds
+    cols = salary_columns("salary", ctx.rates)
+    rows = ctx.t.vacancy.where("salary is not null").select(
+        month_start(date_prefix("published_at")).alias("month"), cols["currency_code"].alias("currency_code"),
+        cols["salary_byr"].alias("byr"))
+    return (rows.groupBy("month", "currency_code").agg(
+                F.count("*").alias("rows"), F.count_if(F.col("byr") <= float(b.lo)).alias("too_low"),
+                F.count_if(F.col("byr") >= float(b.hi)).alias("too_high"))
+            .withColumn("cut_share", (F.col("too_low") + F.col("too_high")) / F.col("rows")))
+
+
 # Seniority words of cleaned job titles, from junior to lead.
 SENIORITY_WORDS = ("младший", "старший", "ведущий", "главный")
 

@@ -72,18 +72,21 @@ def split_train_val_test(spark: SparkSession, base_dir: str, params: Params | No
     return write_splits(split_rows(ctx, rows), fresh_workspace(spark, "splits"))
 
 
-def grouped_split_by_vacancy(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+def grouped_split_rows(ctx: Context, rows: DataFrame) -> DataFrame:
     """Split whole vacancy ids: an id's stratum is the decile bin (edges over all
     rows) of its smallest salary, and all its rows follow its split."""
-    ctx = Context(spark, base_dir, params)
     p = ctx.params
-    rows = materialized_preprocessed(ctx)
     edges = global_edges(exact_quantiles(rows, "salary", q=p.strata))
     units = rows.groupBy("id").agg(F.min("salary").alias("salary"))
     units = literal_bins(units, "salary", edges)
     assigned = stratified_split(units, "bin", p.holdout, p.test_share, p.seed, content=["id"])
-    out = rows.join(assigned.select("id", "split"), "id").select(*SPLIT_COLUMNS, "split")
-    return write_splits(out, fresh_workspace(spark, "grouped_splits"))
+    return rows.join(assigned.select("id", "split"), "id").select(*SPLIT_COLUMNS, "split")
+
+
+def grouped_split_by_vacancy(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+    """Train, validation and test rows that share no vacancy id."""
+    ctx = Context(spark, base_dir, params)
+    return write_splits(grouped_split_rows(ctx, materialized_preprocessed(ctx)), fresh_workspace(spark, "grouped_splits"))
 
 
 def split_leakage_check(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
@@ -117,17 +120,23 @@ def row_type_check(spark: SparkSession, base_dir: str, params: Params | None = N
 
 
 def read_split(spark: SparkSession, path: str, name: str) -> DataFrame:
-    schema = PREPROCESSED
-    return spark.read.schema(schema).parquet(f"{path}/split={name}")
+    """One of the splits that ``write_splits`` wrote to ``path``; empty if it has no rows."""
+    schema = T.StructType([*PREPROCESSED.fields, T.StructField("split", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("split") == name).drop("split")
 
 
-def validate_splits(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+def validate_splits(spark: SparkSession, base_dir: str, params: Params | None = None,
+                    splits_path: str | None = None) -> DataFrame:
     """Pass or fail per written split, reading each back with its schema and
-    checking all three even when one fails. The report is written as a table."""
-    ctx = Context(spark, base_dir, params)
-    path = fresh_workspace(spark, "splits")
-    write_splits(split_rows(ctx, materialized_preprocessed(ctx)), path)
-    parts = [read_split(spark, path, s).withColumn("split", F.lit(s)) for s in SPLIT_NAMES]
+    checking all three even when one fails. The report is written as a table.
+
+    ``splits_path`` names splits already written; without it they are made first.
+    """
+    if splits_path is None:
+        ctx = Context(spark, base_dir, params)
+        splits_path = fresh_workspace(spark, "splits")
+        write_splits(split_rows(ctx, materialized_preprocessed(ctx)), splits_path)
+    parts = [read_split(spark, splits_path, s).withColumn("split", F.lit(s)) for s in SPLIT_NAMES]
     allp = parts[0].unionByName(parts[1]).unionByName(parts[2])
     report = validation_report(allp, "split")
     names = spark.createDataFrame([(s,) for s in SPLIT_NAMES], "split string")
@@ -135,7 +144,7 @@ def validate_splits(spark: SparkSession, base_dir: str, params: Params | None =
         "split", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("failed", F.lit(0)).alias("failed"),
         F.coalesce("passed", F.lit(True)).alias("passed"))
-    return write_table(full, f"{path}_report")
+    return write_table(full, fresh_workspace(spark, "splits_report"))
 
 
 def export_splits_csv(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:

@@ -177,6 +177,47 @@ def test_score_new_vacancies_rows(spark):
     assert all(r["predicted_salary"] == r["predicted_salary"] for r in rows)
 
 
+def test_saved_models_are_evaluated_without_training(spark, monkeypatch):
+    params = Params(cutoff="2024-10-01")
+    first = modeling.evaluate_saved_model(spark, base("sf0.001"), params).collect()
+    monkeypatch.setattr(modeling, "train_selected", None)  # nothing is fitted from here on
+    again = modeling.evaluate_saved_model(spark, base("sf0.001"), params).collect()
+    assert [r["split_by"] for r in again] == ["row", "vacancy"]
+    for a, b in zip(first, again):
+        assert a["rows"] == b["rows"] > 0 and a["mae"] <= a["rmse"]
+        assert a["test_loss"] == pytest.approx(b["test_loss"], rel=1e-9)
+
+
+def test_training_starts_from_written_splits(spark, monkeypatch):
+    ctx = Context(spark, base("sf0.001"))
+    path = modeling.make_splits(ctx, "vacancy")
+    monkeypatch.setattr(modeling, "make_splits", None)
+    out = modeling.train_salary_regressor(spark, base("sf0.001"), splits_path=path)
+    test = M.eligible(splits.read_split(spark, path, "test"))
+    assert sorted(r["id"] for r in out.collect()) == sorted(r["id"] for r in test.select("id").collect())
+    ids = [{r["id"] for r in splits.read_split(spark, path, s).collect()} for s in ("train", "val", "test")]
+    assert not (ids[0] & ids[1] or ids[0] & ids[2] or ids[1] & ids[2])
+
+
+def test_epoch_history_keeps_the_best_model(spark):
+    from pyspark.ml import PipelineModel
+    ctx = Context(spark, base("sf0.001"))
+    rows = modeling.epoch_training_history(spark, base("sf0.001"), epochs=4).collect()
+    assert [r["epoch"] for r in rows] == [1, 2, 3, 4]
+    kept = [r for r in rows if r["kept"]]
+    assert len(kept) == 1 and kept[0]["val_loss"] == min(r["val_loss"] for r in rows)
+    saved = modeling.latest_complete(spark, ctx.out("models-epochs"), "metadata/_SUCCESS")
+    val = M.eligible(modeling.prepared_splits(ctx)["val"])
+    assert M.losses(PipelineModel.load(saved).transform(val))["mse"] == pytest.approx(kept[0]["val_loss"], rel=1e-6)
+    log = spark.read.parquet(ctx.out("run_log")).where("experiment = 'salary-regression-epochs'")
+    assert {r["step"] for r in log.collect()} == {1, 2, 3, 4}
+
+
+def test_validation_of_empty_splits_has_three_rows(spark):
+    got = splits.validate_splits(spark, base("sf0.001"), Params(cutoff="1990-01-01")).collect()
+    assert sorted((r["split"], r["rows"], r["passed"]) for r in got) == [("test", 0, True), ("train", 0, True), ("val", 0, True)]
+
+
 def test_model_selection_chooses_lowest_val_loss(spark):
     rows = modeling.model_selection_over_candidates(spark, base("sf0.001")).collect()
     chosen = [r for r in rows if r["chosen"]]
