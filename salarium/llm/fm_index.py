@@ -29,19 +29,24 @@ class WaveletMatrix:
     """Counts of a symbol before a position in a sequence of symbols."""
 
     def __init__(self, symbols: np.ndarray):
+        every = np.arange(int(symbols.max(initial=0)) + 1)
         self.levels: list[tuple[int, BitRank]] = []
         for shift in range(max(int(symbols.max(initial=0)).bit_length(), 1) - 1, -1, -1):
             bits = (symbols >> shift) & 1 == 1
             self.levels.append((shift, BitRank(bits)))
             symbols = np.concatenate([symbols[~bits], symbols[bits]])
+        self.start = self._descend(every, np.zeros_like(every))
+
+    def _descend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        for shift, rank in self.levels:
+            ones = rank.ones(at)
+            at = np.where((symbol >> shift) & 1 == 1, rank.zeros + ones, at - ones)
+        return at
 
     def count(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each symbol occurs before ``low`` and before ``high``."""
-        start = np.zeros_like(low)
-        for shift, rank in self.levels:
-            one = (symbol >> shift) & 1 == 1
-            start, low, high = (np.where(one, rank.zeros + (r := rank.ones(x)), x - r) for x in (start, low, high))
-        return low - start, high - start
+        start = self.start[symbol]
+        return self._descend(symbol, low) - start, self._descend(symbol, high) - start
 
 
 def sort_suffixes(text: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +116,9 @@ class PassageIndex:
         owner of any sequence that holds the same words. A match that has reached
         ``length`` words drops its last one before it takes the next.
         """
-        found = [np.zeros(max(n - self.length + 1, 0), self.owner_at.dtype) for n in self.sizes]
+        ends = np.maximum(self.sizes - self.length + 1, 0).cumsum()
+        found = np.zeros(ends[-1] if len(ends) else 0, self.owner_at.dtype)
+        first = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         live = np.nonzero(self.sizes >= self.length)[0]
         low, high = np.zeros(len(live), np.int64), np.full(len(live), len(self.symbols), np.int64)
         for step in range(1, int(self.sizes.max(initial=0)) + 1):
@@ -122,7 +129,6 @@ class PassageIndex:
             below, upto = self.tree.count(word, low, high)
             low, high = self.first_row[word] + below, self.first_row[word] + upto
             if step >= self.length:
-                for i, a, owner in zip(live.tolist(), at.tolist(), self.owner_at[low]):
-                    found[i][a] = owner
+                found[first[live] + at] = self.owner_at[low]
                 low, high = self.wide[0][low], self.wide[1][low]
-        return found
+        return np.split(found, ends[:-1])

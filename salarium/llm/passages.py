@@ -17,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +57,16 @@ def anchors(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     return g[place].view(np.int64), place
 
 
-def _anchor_column(text: Column | str, length: int) -> Column:
-    @F.pandas_udf("array<struct<anchor:long,place:int>>")
-    def find(texts: pd.Series) -> pd.Series:
-        rows = (anchors((t or "").encode().split(), length) for t in texts)
-        return pd.Series([[{"anchor": a, "place": p} for a, p in zip(g.tolist(), at.tolist())] for g, at in rows], dtype=object)
-    return find(text)
+def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
+    """All anchors of ``docs``: doc_id, anchor, place."""
+    def find(batches):
+        for b in filter(len, batches):
+            found = [anchors((t or "").encode().split(), length) for t in b.column("text").to_pylist()]
+            row = np.repeat(np.arange(len(found)), [len(at) for _, at in found])
+            hashes, places = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([b.column("doc_id").take(pa.array(row)), pa.array(hashes), pa.array(places)],
+                                             ["doc_id", "anchor", "place"])
+    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {dict(docs.dtypes)['doc_id']}, anchor long, place long")
 
 
 def _context_column(text: Column | str, places: Column | str, length: int) -> Column:
@@ -90,7 +95,7 @@ def repeated_windows(docs: DataFrame, length: int = 50, shard_contexts: int = 8_
     ``hot_contexts`` different contexts are spread: their contexts are cut into
     single windows, equal ones merged, and each is dealt out by its own words.
     """
-    found = stored(docs.select("doc_id", F.explode(_anchor_column("text", length)).alias("a")).select("doc_id", "a.*"), "anchors")
+    found = stored(_anchor_rows(docs, length), "anchors")
     owners = found.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     # Written first, so that the join deals out both sides anew and can split a frequent anchor.
     shared = stored(owners.where("low != high").select("anchor"), "shared-anchors")
@@ -101,7 +106,8 @@ def repeated_windows(docs: DataFrame, length: int = 50, shard_contexts: int = 8_
                       .select("doc_id", "c.*", F.xxhash64("c.words").alias("digest")), "contexts")
 
     merged = stored(contexts.groupBy("anchor", "digest", "words").agg(F.min("doc_id").alias("owner")), "merged-contexts")
-    hot = merged.groupBy("anchor").count().where(F.col("count") > hot_contexts).select("anchor")
+    # Written first: a table this small is sent to the contexts, which then stay where they are.
+    hot = stored(merged.groupBy("anchor").count().where(F.col("count") > hot_contexts).select("anchor"), "frequent-anchors")
     usual = merged.join(hot, "anchor", "left_anti")
     words = F.split("words", " ")
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), lambda i: F.array_join(F.slice(words, i, length), " "))
