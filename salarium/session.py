@@ -69,7 +69,10 @@ def fresh_workspace(spark: SparkSession, name: str) -> str:
 
 
 def ensure_local_checkpoint_dir(spark: SparkSession, root: str) -> None:
-    """Set a checkpoint folder when none is configured (local runs and tests)."""
+    """Set a checkpoint folder when none is configured, in local runs only: on a
+    cluster other machines don't see ``root``, so jobs there ask for a shared one."""
+    if not spark.sparkContext.master.startswith("local"):
+        return
     if not spark.conf.get(_CHECKPOINT_KEY, None) and not spark.sparkContext.getCheckpointDir():
         os.makedirs(root, exist_ok=True)
         spark.sparkContext.setCheckpointDir(root)
