@@ -234,3 +234,13 @@ def test_jobs_cover_their_tables(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     n = spark.read.parquet(f"{base}/documents.parquet").count()
     assert jobs.mix_document_sources(spark, base).count() == jobs.judge_document_quality(spark, base).count() == n
+
+
+def test_source_mix_keeps_columns_of_clashing_names(spark):
+    import corpus_pipeline
+    rows = [(i, "one two three", f"s{i % 2}", ["mine"], i, f"q{i}") for i in range(40)] + [(99, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, sources array<string>, times long, quotas string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.schema == docs.schema
+    got = Counter((r["doc_id"], tuple(r["sources"] or ()), r["times"], r["quotas"]) for r in mixed.collect())
+    assert set(got) <= {(r[0], tuple(r[3] or ()), r[4], r[5]) for r in rows} and max(got.values()) == 2
