@@ -8,6 +8,9 @@ searched at once.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import chain
+
 import numpy as np
 
 
@@ -50,15 +53,15 @@ class WaveletMatrix:
 
 
 def sort_suffixes(text: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``text`` in order, by prefix doubling, and the rank of each by
-    its first ``keep`` symbols (a power of two); equal beginnings share a rank."""
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
-    size, kept = 1, rank
+    """Suffixes of ``text`` (numbers below its length) in order, by prefix doubling,
+    and the rank of each by its first ``keep`` symbols (a power of two); equal beginnings share a rank."""
+    rank = kept = text
+    size = 1
     while True:
         after = np.zeros_like(rank)
         after[:-size or None] = rank[size:] + 1 if size < len(rank) else 0
         key = rank * (len(rank) + 2) + after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], (np.diff(key[order]) != 0).cumsum()])
         rank = np.empty_like(rank)
         rank[order] = new
@@ -75,9 +78,8 @@ class PassageIndex:
     def __init__(self, sequences: list[list[str]], owners: np.ndarray, length: int):
         self.length = length
         sizes = np.array([len(s) for s in sequences])
-        words = np.array([w for s in sequences for w in s], dtype=object)
-        number: dict[str, int] = {}
-        ids = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
+        number: defaultdict[str, int] = defaultdict(lambda: len(number))
+        ids = np.fromiter(map(number.__getitem__, chain.from_iterable(sequences)), np.int64, sizes.sum())
         # Every sequence ends with a mark of its own, so no match runs over an end.
         marks = len(sequences)
         ends = (sizes + 1).cumsum() - 1
