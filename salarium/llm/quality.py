@@ -1,16 +1,19 @@
 """Quality rules whose cutoffs keep a promise about good documents.
 
 Each rule rejects a document when a measure of its text reaches a cutoff. The
-cutoffs come from labelled documents: per stratum and measure the lowest one
-for which an exact binomial test shows that the share of good documents
-rejected stays under a limit. The tests share one error level over all strata,
-measures and cutoffs (Bonferroni), so with that confidence all promises hold at
-once. Too few labelled documents give no cutoff, and nothing is rejected.
+cutoffs come from labelled documents: per stratum they are lowered one at a time,
+in an order fixed beforehand, for as long as an exact binomial test shows that the
+share of good documents rejected by all rules together stays under a limit. As the
+first failure ends the search, a stratum needs no correction for the number of
+cutoffs tested; the error level is shared by the strata (Bonferroni), so with that
+confidence all promises hold at once. Too few labelled documents give no cutoff,
+and nothing is rejected.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from math import exp, lgamma, log, log1p
 
 import numpy as np
@@ -18,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
+
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -98,29 +103,47 @@ def fit_cutoffs(stats: DataFrame, stratum: str, max_false_rejection: float = 0.0
     own. At most ``max_false_rejection`` of the good documents of a stratum are
     rejected, but for a chance of ``error`` that any such promise fails.
     """
-    rows = (stats.where("quality = 1").select(F.col(stratum).alias("s"), F.posexplode(_shares()).alias("m", "step"))
-            .groupBy("s", "m", "step").count().collect())  # strata x measures x STEPS rows at most
+    vectors = stored(stats.where("quality = 1").groupBy(F.col(stratum).alias("s"), _shares().alias("steps")).count(), "quality-steps")
+    rows = (vectors.select("s", "count", F.posexplode("steps").alias("m", "step"))
+            .groupBy("s", "m", "step").agg(F.sum("count").alias("n")).collect())  # strata x measures x STEPS rows at most
     seen: dict = {}
     for r in rows:
-        seen.setdefault(r["s"], np.zeros((len(MEASURES), STEPS + 1), np.int64))[r["m"], r["step"]] = r["count"]
-    risk = max_false_rejection / len(MEASURES)
-    level = error / max(1, len(seen) * len(MEASURES) * STEPS)
+        seen.setdefault(r["s"], np.zeros((len(MEASURES), STEPS + 1), np.int64))[r["m"], r["step"]] = r["n"]
+    if not seen:
+        return {}
+    everywhere = sum(seen.values())
+    orders = {s: _order(everywhere - table) for s, table in seen.items()}
+
+    # The place in the order at which a document is first rejected, if any.
+    places = [(s, np.argsort([m * STEPS + step - 1 for m, step in order]).tolist()) for s, order in orders.items()]
+    kind = vectors.schema["s"].dataType.simpleString()
+    ordered = F.broadcast(vectors.sparkSession.createDataFrame(places, f"stratum {kind}, places array<int>"))
+    first = F.expr(f"array_min(transform(steps, (step, m) -> if(step > 0, places[m * {STEPS} + step - 1], null)))")
+    hits = (vectors.join(ordered, F.col("s").eqNullSafe(F.col("stratum"))).groupBy("s", first.alias("place"))
+            .agg(F.sum("count").alias("n")).where("place is not null").collect())
+    rejected = {s: np.zeros(len(order), np.int64) for s, order in orders.items()}
+    for r in hits:
+        rejected[r["s"]][r["place"]] = r["n"]
     cutoffs = {}
-    for s, table in seen.items():
-        rejected = table[:, ::-1].cumsum(axis=1)[:, ::-1]
-        cutoffs[s] = [_lowest(row, risk, level) for row in rejected]
+    for s, order in orders.items():
+        passed = order[:_certified(rejected[s].cumsum(), int(seen[s][0].sum()), max_false_rejection, error / len(seen))]
+        cutoffs[s] = [min((step for i, step in passed if i == m), default=None) for m in range(len(MEASURES))]
     return cutoffs
 
 
-def _lowest(rejected: np.ndarray, risk: float, level: float) -> int | None:
-    """The lowest step from which on every cutoff passes the test."""
-    n, best = int(rejected[0]), None
-    for step in range(STEPS, 0, -1):
-        x = int(rejected[step])
-        if x > n * risk or at_most(x, n, risk) > level:
-            break
-        best = step
-    return best
+def _order(elsewhere: np.ndarray) -> list[tuple[int, int]]:
+    """All cutoffs as (measure, step), those first that reject the fewest good
+    documents of the other strata. The stratum's own documents have no say, so
+    the tests on them stay valid."""
+    rejected = elsewhere[:, ::-1].cumsum(axis=1)[:, ::-1]
+    return sorted(((m, step) for m in range(len(MEASURES)) for step in range(1, STEPS + 1)),
+                  key=lambda c: (rejected[c], -c[1], c[0]))
+
+
+def _certified(rejected: np.ndarray, n: int, risk: float, level: float) -> int:
+    """How many cutoffs pass before the first failure; ``rejected`` never falls,
+    and more rejections never pass where fewer fail."""
+    return bisect_left(rejected, True, key=lambda x: x > n * risk or at_most(int(x), n, risk) > level)
 
 
 def passes(stats: DataFrame, stratum: str, cutoffs: dict) -> Column:

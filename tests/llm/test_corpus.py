@@ -230,6 +230,28 @@ def test_quality_measures_and_certified_cutoffs(spark):
     assert kept == {("en", 1): True, ("en", 0): False, (None, 1): True, (None, 0): True}
 
 
+def test_quality_cutoffs_of_small_strata(spark):
+    good, symbols, shouts = (quality.measure(x * 2) for x in ("plain words here ", "plain #words here ", "plain WORDS! here "))
+    names = [c.split()[0] for c in quality._STATS.split(", ")]
+    rows = [(s, 1, *good) for s in ("de", "fr", "es", None) for _ in range(86)]
+    rows += [(s, 0, *bad) for s in ("de", "fr", "es", None) for bad in (symbols, shouts)]
+    stats = spark.createDataFrame(rows, ["lang", "quality", *names])
+    cutoffs = quality.fit_cutoffs(stats, "lang")
+    kept = stats.groupBy("quality").agg(F.sum(quality.passes(stats, "lang", cutoffs).cast("int")).alias("k")).collect()
+    assert {r["quality"]: r["k"] for r in kept} == {1: 4 * 86, 0: 0}
+
+
+def test_quality_limit_holds_for_all_measures_together(spark):
+    good, symbols, shouts = (quality.measure(x * 2) for x in ("plain words here ", "plain #words here ", "plain words! here "))
+    names = [c.split()[0] for c in quality._STATS.split(", ")]
+    rows = [("de", 1, *good)] * 920 + [("de", 1, *symbols)] * 30 + [("de", 1, *shouts)] * 30
+    stats = spark.createDataFrame(rows, ["lang", "quality", *names])
+    cutoffs = quality.fit_cutoffs(stats, "lang")
+    rejected = stats.where(~quality.passes(stats, "lang", cutoffs)).count()
+    assert rejected == 30  # either kind alone is under 5%, both are not
+    assert quality.fit_cutoffs(stats.where("false"), "lang") == {}
+
+
 def test_jobs_cover_their_tables(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     n = spark.read.parquet(f"{base}/documents.parquet").count()
