@@ -38,7 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: a document that it
     repeats stands in as many rows."""
     sized = stored(docs.select("doc_id", F.array("source").alias("sources"), word_count("text").alias("size")), "mix-sizes")
-    whole = docs.select("doc_id", F.array("source").alias("sources"), F.struct("*").alias("row"))  # keeps columns of any name apart
+    whole = docs.select("doc_id", F.array("source").alias("sources"), word_count("text").alias("size"),
+                        F.struct("*").alias("row"))  # keeps columns of any name apart
     taken = mixing.times_taken(whole, mixing.plan_mix(sized, jobs.source_targets))
     return taken.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")
 

@@ -174,6 +174,18 @@ def test_mixing_meets_overlapping_targets(spark):
     assert len(one) == 2000 and max(r["times"] for r in one) <= 2
 
 
+def test_mixing_goes_on_after_a_document_that_does_not_fit(spark):
+    rng = random.Random(12)
+    rows = [(i, ["a"], rng.randint(5, 600)) for i in range(500)] + [(500 + i, ["b"], 100) for i in range(9)] + [(600, ["a"], 0)]
+    for long in range(1000, 1003):  # its place among the others is random
+        docs = spark.createDataFrame([*rows, (long, ["a"], 100_000)], "doc_id long, sources array<string>, size long")
+        goal = {"a": 90_000, "b": 450}
+        got = mixing.times_taken(docs, mixing.plan_mix(docs, lambda sizes: goal)).groupBy(F.col("sources")[0].alias("s")).agg(
+            F.sum(F.col("size") * F.col("times")).alias("n"))
+        taken = {r["s"]: r["n"] for r in got.collect()}
+        assert abs(taken["a"] - 90_000) <= 10 and taken["b"] in (400, 500)
+
+
 def test_passages_against_brute_force(spark):
     rng = random.Random(9)
     shared = [words(rng, n) for n in (30, 50, 51, 120)]
