@@ -126,12 +126,12 @@ def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return p[:, 2] / p[:, 1], (p[:, 0] + 0.5 * labels.mean()) / (p[:, 1] + 0.5)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_terms: int = 200,
-        k: int = 15) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, k: int = 15) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     At most ``max_examples`` labelled rows are used, those of the lowest hash of
-    doc_id, and at most ``max_terms`` terms: both bound what the model holds.
+    doc_id, which bounds what the model holds; of their terms, all that set the
+    labels apart are kept.
     Copies of a text count once, rows with a null doc_id or label are skipped and a
     null text is empty. With no labelled rows every score is 0.
     """
@@ -150,8 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_term
         yield pd.DataFrame({"term": list(seen), "n": list(seen.values()), "hit": [toxic[t] for t in seen]})
 
     n, positive = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    chosen = _telling_terms(examples.mapInPandas(document_counts, "term string, n long, hit long"),
-                            n, positive, max_terms) if 0 < positive < n else []
+    chosen = _telling_terms(examples.mapInPandas(document_counts, "term string, n long, hit long"), n, positive) if 0 < positive < n else []
     terms = {r["term"]: i for i, r in enumerate(chosen)}
     idf = np.array([np.log((1 + n) / (1 + r["n"])) + 1 for r in chosen])
     model = ToxicityModel(terms, idf, BlockMaxIndex([], len(terms)), [], np.zeros(0), k, positive / n if n else 0.0)
@@ -178,7 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_term
     return model
 
 
-def _telling_terms(counts: DataFrame, n: int, positive: int, limit: int) -> list:
+def _telling_terms(counts: DataFrame, n: int, positive: int) -> list:
     """Terms at least twice as frequent in texts of label 1, by the likelihood
     ratio test against chance, corrected for the number of terms tested. A word
     whose beginning tells as much is left out."""
@@ -189,7 +188,7 @@ def _telling_terms(counts: DataFrame, n: int, positive: int, limit: int) -> list
                     .withColumn("g2", 2 * (part(hit, seen * rate) + part(seen - hit, seen * (1 - rate)))), "toxicity-terms")
     least = 2 * np.log(20 * max(tested.count(), 1))
     rows = (tested.where((F.col("g2") >= float(least)) & (hit >= 2 * rate * seen))
-            .orderBy(F.desc("g2"), "term").limit(limit).collect())
+            .orderBy(F.desc("g2"), "term").collect())
     share = {r["term"]: r["hit"] / r["n"] for r in rows}
     return [r for r in rows if not any(share.get(r["term"][:k], 0) >= 0.9 * share[r["term"]] for k in (4, 5) if len(r["term"]) > k)]
 

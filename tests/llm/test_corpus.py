@@ -72,6 +72,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert nothing.score("grumble")[0] == 0
 
 
+def test_toxicity_knows_every_telling_word(spark):
+    rng = random.Random(13)
+    rude = ["".join(x) for x in itertools.islice(itertools.product("bdgk", "aeiou", "lmnr", "aeiou"), 300)]
+    rows = [(i, " ".join(rude[(2 * i + j) % 300] for j in range(20)), 1) for i in range(150)]
+    rows += [(150 + i, words(rng, 30), 0) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table.select("doc_id", "toxic"))
+    assert all(model.score(word)[0] >= 0.5 for word in rude)
+
+
 def test_simhash_links_and_groups(spark):
     rng = random.Random(4)
     prints = {rng.getrandbits(64) for _ in range(150)}
