@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, nearest, packing, passages, quality, secret_scan, simhash, token_files, tokens, toxicity, urls
+from . import (lines, mixing, nearest, negatives, packing, passages, prefix_trie, quality, secret_scan, simhash, token_files,
+               tokens, toxicity, urls)
 from .common import stored, table, word_count
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -123,3 +124,31 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents", "doc_id", "text")
     return passages.remove_repeats(docs, length=50).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of ``vectors`` (vec_id, label,
+    embedding), by inner products of components in 1/256 steps: for each of its five
+    nearest rows of the same label, the five best rows of other labels that score at
+    least 80% of that row and not more than it."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = vectors.where(finite).select("vec_id", "label", _whole_numbers(F.col("embedding")).alias("vector"))
+    return negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def remove_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of every document that stand in ten documents or more, and a digest of
+    the lines that stay."""
+    docs = table(spark, base_dir, "documents", "doc_id", "text")
+    return lines.remove_common_lines(docs, min_documents=10, min_chars=1).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def summarize_conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the trie of common beginnings, each with the text bytes that sharing
+    saves below it and a digest of the conversations that end there."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digests = prefix_trie.digest_ends(ends)
+    return nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
