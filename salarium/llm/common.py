@@ -18,13 +18,13 @@ def table(spark: SparkSession, base_dir: str, name: str, *cols: str) -> DataFram
     return df.select(*cols) if cols else df
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder and
     read it back, so later steps neither recompute it nor need the executors
     that made it."""
     spark = df.sparkSession
     path = fresh_workspace(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

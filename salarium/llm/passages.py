@@ -103,9 +103,9 @@ def repeated_windows(docs: DataFrame, length: int = 50, shard_contexts: int = 8_
               .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("places")))
     contexts = stored(docs.select("doc_id", "text").join(places, "doc_id")
                       .select("doc_id", F.explode(_context_column("text", "places", length)).alias("c"))
-                      .select("doc_id", "c.*", F.xxhash64("c.words").alias("digest")), "contexts")
+                      .select("doc_id", "c.*", F.xxhash64("c.words").alias("digest")), "contexts", "zstd")
 
-    merged = stored(contexts.groupBy("anchor", "digest", "words").agg(F.min("doc_id").alias("owner")), "merged-contexts")
+    merged = stored(contexts.groupBy("anchor", "digest", "words").agg(F.min("doc_id").alias("owner")), "merged-contexts", "zstd")
     # Written first: a table this small is sent to the contexts, which then stay where they are.
     hot = stored(merged.groupBy("anchor").count().where(F.col("count") > hot_contexts).select("anchor"), "frequent-anchors")
     usual = merged.join(hot, "anchor", "left_anti")
