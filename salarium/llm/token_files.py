@@ -29,6 +29,7 @@ from .common import stored
 from .tokens import SharedTokenizer
 
 NULL_KEY = -(1 << 63)
+READ_IDS = 1_000_000
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -124,9 +125,9 @@ class Shard:
             self.index = ShardIndex.from_bytes(f.read())
         self._ids = self._fs.open_input_file(f"{at}.bin")
 
-    def document(self, number: int) -> np.ndarray:
-        """Ids of a document by its number in the shard."""
-        start, end = self.index.ends[number:number + 2]
+    def documents(self, first: int, last: int) -> np.ndarray:
+        """Ids of all documents from number ``first`` to ``last`` in the shard, read at once."""
+        start, end = self.index.ends[[first, last + 1]]
         width = self.index.width
         return np.frombuffer(self._ids.read_at(int(end - start) * width, int(start) * width), f"<u{width}")
 
@@ -135,7 +136,7 @@ class Shard:
         number = int(self.index.find(np.array([key], np.int64))[0])
         if number < 0:
             raise KeyError(key)
-        return self.document(number)
+        return self.documents(number, number)
 
     def close(self) -> None:
         self._ids.close()
@@ -190,7 +191,8 @@ def write_shards(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, width
 def read_documents(manifest: DataFrame) -> DataFrame:
     """Every document of the shards: doc_id, start (ids of all documents before
     it) and ids as little-endian unsigned 32-bit integers. Keys are looked up in
-    the index; further documents of a repeated key follow its first one."""
+    the index; further documents of a repeated key follow its first one. Neighbours
+    are read together, about ``READ_IDS`` ids at a time."""
     def read(batches):
         for batch in batches:
             for path, first_id in zip(batch.path, batch.first_id):
@@ -198,10 +200,11 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 keys, ends = shard.index.keys, shard.index.ends
                 numbers = shard.index.find(keys)
                 again = np.arange(len(keys)) - np.searchsorted(keys, keys)
-                for lo in range(0, len(keys), 500):
-                    part = [(k, first_id + int(ends[n]), shard.document(n).astype("<u4").tobytes())
-                            for k, n in zip(keys[lo:lo + 500].tolist(), (numbers + again)[lo:lo + 500].tolist())]
-                    yield pd.DataFrame(part, columns=["doc_id", "start", "ids"])
+                numbers += again
+                for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(ends[1:] // READ_IDS)) + 1):
+                    ids, at = shard.documents(part[0], part[-1]).astype("<u4"), ends[part[0]]
+                    yield pd.DataFrame([(int(keys[i]), first_id + int(ends[n]), ids[ends[n] - at:ends[n + 1] - at].tobytes())
+                                        for i, n in zip(part, numbers[part])], columns=["doc_id", "start", "ids"])
                 shard.close()
 
     shards = max(1, manifest.count())

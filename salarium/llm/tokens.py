@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from string import punctuation
 
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+_MARKS = "".join(c for c in punctuation if c != "'")  # an apostrophe can start a piece of its own
 _WORD_STARTS = re.compile(r"(?= \S)")
 _encoders: dict[int, TextEncoder] = {}
 
@@ -30,25 +32,28 @@ class _Irregular(Exception):
 
 
 class TextEncoder:
-    """Turns texts into little-endian unsigned 32-bit ids.
+    """Turns texts into little-endian unsigned 32-bit ids, the same as the tokenizer's own.
 
     Byte-level BPE never merges across a space that starts a word, so words are
-    encoded once and looked up from then on. The cache starts anew when it is
-    full. Strings of special tokens in a text are ordinary text.
+    encoded once and looked up from then on. Texts that hold the string of a special
+    token go through the tokenizer as a whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(definition)
-        if tokenizer.normalizer is not None or "ByteLevel" not in repr(tokenizer.pre_tokenizer):
+        self._tokenizer = Tokenizer.from_str(definition)
+        if self._tokenizer.normalizer is not None or "ByteLevel" not in repr(self._tokenizer.pre_tokenizer):
             raise ValueError("only byte-level tokenizers without a normalizer are supported")
-        self._words = _Words(tokenizer)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._words = _Words(self._tokenizer, lines=_Words(self._tokenizer))
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
+        if any(token in text for token in self._special):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self._words.make_room(CACHED_WORDS)
+        self._words.lines.make_room(CACHED_WORDS // 4)
         first, *words = text.split(" ")
         try:
             return self._words.encode(first) + b"".join(map(self._words.__getitem__, words))
@@ -57,13 +62,27 @@ class TextEncoder:
 
 
 class _Words(dict):
-    """Ids of words that follow a space."""
+    """Ids of words with the space before them; those that start a line, with the
+    line feed before them, are in ``lines``.
 
-    def __init__(self, tokenizer):
+    When half of the cache is full, the words not used since the last time are
+    forgotten, so frequent words stay.
+    """
+
+    def __init__(self, tokenizer, lines: _Words | None = None):
         super().__init__()
         self._split, self._model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self._model._resize_cache(0)  # words are kept here instead
-        self._marks = {c: self.encode(c) for c in ".,"}
+        self._older: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
+        self.lines = self if lines is None else lines
+        self._space, self._feed = (b"", self.encode("\n")) if lines is None else (b" ", b"")
+        self._letter = self._space.decode().translate(_LETTERS)
+
+    def make_room(self, most: int) -> None:
+        if len(self) > most // 2:
+            self._older = dict(self)
+            self.clear()
 
     def encode(self, text: str) -> bytes:
         return self._ids([piece for piece, _ in self._split(text)])
@@ -72,17 +91,32 @@ class _Words(dict):
         return array("I", [t.id for piece in pieces for t in self._model.tokenize(piece)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _Irregular
-        if word.isalpha():  # one piece
-            ids = self._ids([f" {word}".encode().decode("latin-1").translate(_LETTERS)])
-        elif word[-1] in self._marks and word[:-1].isalpha():
-            ids = self[word[:-1]] + self._marks[word[-1]]
-        else:
-            ids = self.encode(f" {word}")
+        ids = self._older.get(word)
+        if ids is None:
+            if word.isalpha():  # one piece
+                piece = self._letter + word if word.isascii() else (self._space + word.encode()).decode("latin-1").translate(_LETTERS)
+                ids = self._feed + array("I", [t.id for t in self._model.tokenize(piece)]).tobytes()
+            elif not word or word[0].isspace():
+                raise _Irregular
+            else:
+                line, _, rest = word.partition("\n")
+                if rest and not line[-1].isspace() and not rest[0].isspace():
+                    return self[line] + self.lines[rest]  # the two hardly ever meet again
+                ids = self._marked(word)
         self[word] = ids
         return ids
 
+    def _marked(self, word: str) -> bytes:
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return self._feed + self.encode(self._space.decode() + word)
+        marks = word[len(letters):]
+        if marks not in self._marks:
+            if len(self._marks) > 10_000:
+                self._marks.clear()
+            self._marks[marks] = self.encode(marks)
+        return self[letters] + self._marks[marks]
+
 
 class SharedTokenizer:
     """A tokenizer file, sent to the executors once and parsed once per Python worker."""

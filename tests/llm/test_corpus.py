@@ -124,9 +124,8 @@ def test_packing_plan_fills_every_slot_once():
 def test_packed_pieces_and_token_files(spark):
     tokenizers = pytest.importorskip("tokenizers")
     plain = tokenizers.Tokenizer.from_file(tokens.tokenizer_path())
-    plain.encode_special_tokens = True
     rng = random.Random(6)
-    texts = [words(rng, 1500), None, "", "a  b \n c　d", "<|endoftext|> don't, é.", "twice", "twice", *(words(rng, n) for n in range(1, 40))]
+    texts = [words(rng, 1500), None, "", "a  b \n c　d\n\ne.\nF's (g)", "x<|endoftext|> don't, é.", "twice", "twice", *(words(rng, n) for n in range(1, 40))]
     ids = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     docs = docs_of(spark, texts)
     tokenizer = tokens.SharedTokenizer(spark)
