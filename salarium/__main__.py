@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import argparse
 
-from .plans import evaluation, history, ingestion, modeling, reports, runlog, splits
+from .plans import boards, evaluation, history, ingestion, modeling, reports, runlog, splits
 from .session import build_session
 from .streaming import jobs as streaming
 
-MODULES = (ingestion, reports, splits, runlog, evaluation, history, modeling, streaming)
+MODULES = (ingestion, reports, splits, runlog, evaluation, history, modeling, boards, streaming)
 
 
 def find_job(name: str):

@@ -61,6 +61,11 @@ PREDICTIONS = T.StructType([
     T.StructField("prediction", T.DoubleType()),
 ])
 
+BOARD_POSTINGS = T.StructType([
+    T.StructField("id", T.LongType()),
+    *[T.StructField(c, T.StringType()) for c in ("published_at", "description", "title", "employment", "experience", "role", "salary")],
+])
+
 SOURCE_TABLES = {
     "vacancy": VACANCY,
     "vacancy_roles": VACANCY_ROLES,
@@ -70,6 +75,7 @@ SOURCE_TABLES = {
     "run_metrics": RUN_METRICS,
     "run_params": RUN_PARAMS,
     "predictions": PREDICTIONS,
+    "board_postings": BOARD_POSTINGS,
 }
 
 # Output of ingestion: one row per vacancy row and linked role.
