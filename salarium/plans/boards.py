@@ -22,6 +22,7 @@ from ..operators.quality import validation_report
 from ..operators.quantiles import exact_quantiles, global_edges, literal_bins
 from ..operators.split import stratified_split
 from ..operators.versions import latest_per_id
+from ..operators.word_ids import words_of
 from ..session import fresh_workspace
 from ..sources.schemas import SPLIT_NAMES
 from ..sources.sinks import latest_complete, write_table
@@ -96,10 +97,12 @@ def merge_boards(spark: SparkSession, base_dir: str, params: Params | None = Non
 # ---------------------------------------------------------------- models of the second board
 
 
-def _model_rows(ctx: Context) -> DataFrame:
-    """Postings of the second board that a pay model can use: salary within bounds,
-    both texts and all three categories; cleaned and coded, with ``date``."""
-    rows = with_salary(ctx.t.board_postings, ctx.rates).where(ctx.params.bounds.contains(F.col("salary_byr")))
+def _model_rows(ctx: Context, stated: bool = True) -> DataFrame:
+    """Postings of the second board that a pay model can use: both texts, all three
+    categories and a salary within bounds, or none that can be read if not ``stated``;
+    cleaned and coded, with ``date``."""
+    pay = F.col("salary_byr")
+    rows = with_salary(ctx.t.board_postings, ctx.rates).where(ctx.params.bounds.contains(pay) if stated else pay.isNull())
     coded = encode_categories(rows, ctx.vocab).select(
         "id", date_prefix("published_at").alias("date"), "description", "title", F.col("experience_code").alias("experience"),
         F.col("employment_code").alias("employment"), F.col("role_code").alias("role"), F.col("salary_byr").alias("salary"))
@@ -201,7 +204,9 @@ def leak_free_salary_model(spark: SparkSession, base_dir: str, params: Params |
     kept = linear.best_epoch([(epoch, loss) for epoch, _, loss, _ in history])
     log_run(ctx, run_id, {e: {"train_loss": a, "val_loss": b, "r2_score": c} for e, a, b, c in history},
             {"l2": str(l2), "model": f"{folder}/epoch={kept:04d}", "splits": path, "seed": str(ctx.params.seed)}, "salary-second-board")
-    weights = _load_state(ctx, f"{folder}/epoch={kept:04d}").weights
+    model = f"{folder}/epoch={kept:04d}"
+    write_table(spark.createDataFrame([(path, model)], "splits string, model string"), f"{ctx.out('board_runs')}/{time.time_ns():020d}")
+    weights = _load_state(ctx, model).weights
     every = [rows.select("id", F.lit(s).alias("split"), "label", linear.predict("features", weights).alias("prediction"))
              for s, rows in splits.items()]
     return write_table(every[0].unionByName(every[1]).unionByName(every[2]), fresh_workspace(spark, "board_predictions"))
@@ -244,3 +249,36 @@ def category_cross_gain(spark: SparkSession, base_dir: str, params: Params | Non
     for r in found.groupBy("target", "model").agg(*metric_aggs()).collect():  # four rows
         log_run(ctx, uuid.uuid4().hex, {"r2": r["r2"]}, {"target": r["target"], "model": r["model"]}, "salary-crosses")
     return found.groupBy("id", "target", "label").pivot("model", ["additive", "crossed"]).agg(F.first("prediction"))
+
+
+def estimate_unstated_salaries(spark: SparkSession, base_dir: str, params: Params | None = None, coverage: float = 0.8) -> DataFrame:
+    """Pay estimates of the saved leak-free model, in BYR, for second-board postings
+    that state no pay and for its test rows, each with a range that should hold the pay
+    of a ``coverage`` share of postings. The ranges come from the errors on the
+    validation rows. The model is trained first when none is saved."""
+    ctx = Context(spark, base_dir, params)
+    if latest_complete(spark, ctx.out("board_runs")) is None:
+        leak_free_salary_model(spark, base_dir, params)
+    path, model = spark.read.parquet(latest_complete(spark, ctx.out("board_runs"))).select("splits", "model").first()
+    weights = _load_state(ctx, model).weights
+    splits = split_features(ctx, path)
+    error = F.col("label") - linear.predict("features", weights)
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    errors = splits["val"].select(error.alias("e")).agg(F.percentile_approx("e", tails, 10_000)).first()[0] or [0.0, 0.0]
+    rows = splits["test"].select("id", F.col("salary").alias("stated"), "features").unionByName(
+        linear.hashed_features(_model_rows(ctx, stated=False)).select("id", F.lit(None).cast("double").alias("stated"), "features"))
+    scored = rows.select("id", "stated", linear.predict("features", weights).alias("p"))
+    low, high = min(errors[0], 0.0), max(errors[1], 0.0)
+    return write_table(scored.select("id", "stated", F.expm1("p").alias("estimate"), F.expm1(F.col("p") + low).alias("low"),
+                                     F.expm1(F.col("p") + high).alias("high")), fresh_workspace(spark, "estimates"))
+
+
+def word_pay_ratio(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
+    """How pay differs for postings whose description has a word, against the mean of
+    postings with the same role, experience and employment."""
+    rows = with_label(_model_rows(Context(spark, base_dir, params))).select(*linear.CODES, "label", "description")
+    rows = write_table(rows, fresh_workspace(spark, "described_pay"))
+    usual = rows.groupBy(*linear.CODES).agg(F.avg("label").alias("usual"))
+    words = F.explode(F.array_distinct(words_of("description"))).alias("word")
+    return (rows.join(usual, list(linear.CODES)).select(words, (F.col("label") - F.col("usual")).alias("surplus"))
+            .groupBy("word").agg(F.count("*").alias("postings"), F.exp(F.avg("surplus")).alias("pay_ratio")))

@@ -8,19 +8,20 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_prefix
 from ..functions.text import join_text, normalize_text
 from ..functions.vectors import inverse_target, log_target
+from ..operators import linear
 from ..operators import model as M
 from ..operators.features import examples_from_tokens, hashed_text_vectors, tokenize, with_category_vector
 from ..operators.ingest import join_roles
 from ..operators.parallel import spread
 from ..operators.prepare import attach_roles, clean_vacancy_rows
 from ..operators.versions import latest_per_id
+from ..operators.word_ids import build_vocabulary, encode_words
 from ..session import fresh_workspace
 from ..sources.schemas import SPLIT_NAMES
 from ..sources.sinks import append_new_rows, latest_complete, write_table
@@ -28,6 +29,7 @@ from .context import Context, Params
 from .splits import grouped_split_rows, materialized_preprocessed, read_split, split_rows, write_splits
 
 EXPERIMENT = "salary-regression"
+REGRESSOR_MODELS = "models-regressor"
 # Settings tried on the validation split when training: light ridge on raw
 # features, and stronger ridge on standardised features.
 DEFAULT_CANDIDATES = (
@@ -67,6 +69,20 @@ def tokenize_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokenize(v).select("id", "input_ids", "n_tokens")
 
 
+def encode_text_by_vocabulary(spark: SparkSession, base_dir: str, params: Params | None = None, length: int = 256) -> DataFrame:
+    """Word ids of every vacancy text, cleaned title and description, cut or padded to
+    ``length``. The vocabulary comes from the texts published before the cutoff and is
+    written as a table with the count of each word."""
+    ctx = Context(spark, base_dir, params)
+    v = ctx.t.vacancy.where("title is not null and description is not null").select("id", "published_at", "title", "description", "scraped_at")
+    title, description = (normalize_text(c, ctx.stop_words) for c in ("title", "description"))
+    texts = write_table(spread(v, ["id", "scraped_at"]).select("id", date_prefix("published_at").alias("date"), join_text(title, description).alias("text")),
+                        fresh_workspace(spark, "vacancy_texts"))
+    before = texts.where(F.col("date") < F.lit(str(ctx.params.cutoff)).cast("date"))
+    vocabulary = write_table(build_vocabulary(before), fresh_workspace(spark, "word_vocabulary"))
+    return encode_words(texts.select("id", "text"), vocabulary, length=length)
+
+
 def hashed_text_features(spark: SparkSession, base_dir: str, width: int = 256) -> DataFrame:
     """A fixed-width normalised TF-IDF vector per vacancy text (cleaned title +
     ' ' + description), standing in for an encoder's output."""
@@ -127,8 +143,9 @@ def log_run(ctx: Context, run_id: str, metrics: dict[str, float | None] | dict[i
 
 
 def train_selected(ctx: Context, splits: dict[str, DataFrame],
-                   candidates: Sequence[M.ModelSettings] = DEFAULT_CANDIDATES, folder: str = "models"):
-    """Fit candidates on train, keep the best on val, save it under ``folder`` and log the run."""
+                   candidates: Sequence[M.ModelSettings] = DEFAULT_CANDIDATES, *, folder: str):
+    """Fit candidates on train, keep the best on val, save it under ``folder``, which
+    each job has to itself, and log the run."""
     train, val = M.eligible(splits["train"]).cache(), M.eligible(splits["val"]).cache()
     rows, best, models = M.select_model(train, val, candidates)
     train.unpersist()
@@ -155,7 +172,7 @@ def train_salary_regressor(spark: SparkSession, base_dir: str, params: Params |
     """
     ctx = Context(spark, base_dir, params)
     splits = load_splits(spark, splits_path or make_splits(ctx))
-    model, _, _ = train_selected(ctx, splits)
+    model, _, _ = train_selected(ctx, splits, folder=REGRESSOR_MODELS)
     return M.score(model, M.eligible(splits["test"]))
 
 
@@ -165,7 +182,7 @@ def model_selection_over_candidates(spark: SparkSession, base_dir: str, params:
     persisted and every candidate's metrics are logged."""
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
-    _, rows, _ = train_selected(ctx, splits, candidates)
+    _, rows, _ = train_selected(ctx, splits, candidates, folder="models-selection")
     for name, tl, vl, r2, chosen in rows:
         log_run(ctx, uuid.uuid4().hex, {"train_loss": tl, "val_loss": vl, "r2_score": r2},
                 {"candidate": name, "chosen": str(chosen)}, experiment=f"{EXPERIMENT}-selection")
@@ -178,7 +195,7 @@ def save_and_reload_model(spark: SparkSession, base_dir: str, params: Params | N
     and loaded back, side by side for every eligible test row."""
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
-    model, _, path = train_selected(ctx, splits)
+    model, _, path = train_selected(ctx, splits, folder="models-reload")
     loaded = PipelineModel.load(path)
     test = M.eligible(splits["test"]).withColumn("__row", F.monotonically_increasing_id())
     test = write_table(test, fresh_workspace(spark, "test_rows"))
@@ -238,9 +255,9 @@ def score_new_vacancies(spark: SparkSession, base_dir: str, params: Params | Non
     model (trained first when none is saved); predictions in log scale and BYR,
     written as a table."""
     ctx = Context(spark, base_dir, params)
-    path = latest_complete(spark, ctx.out("models"), "metadata/_SUCCESS")
+    path = latest_complete(spark, ctx.out(REGRESSOR_MODELS), "metadata/_SUCCESS")
     if path is None:
-        _, _, path = train_selected(ctx, prepared_splits(ctx))
+        _, _, path = train_selected(ctx, prepared_splits(ctx), folder=REGRESSOR_MODELS)
     model = PipelineModel.load(path)
     scored = model.transform(_new_rows(ctx)).select(
         "id", F.col("role_name").alias("role"), "prediction",
@@ -259,7 +276,7 @@ def salary_model_end_to_end(spark: SparkSession, base_dir: str, params: Params |
     splits_df = write_splits(split_rows(ctx, pre), f"{run}/splits")
     write_table(validation_report(splits_df, "split"), f"{run}/validation_report")
     splits = {s: M.with_label(splits_df.where(F.col("split") == s)) for s in ("train", "val", "test")}
-    model, _, _ = train_selected(ctx, splits)
+    model, _, _ = train_selected(ctx, splits, folder="models-end-to-end")
     scored = M.score(model, M.eligible(splits["test"]))
     m = M.losses(scored)
     log_run(ctx, uuid.uuid4().hex, {"test_loss": m["mse"], "r2": m["r2"], "rmse": m["rmse"],
@@ -268,38 +285,23 @@ def salary_model_end_to_end(spark: SparkSession, base_dir: str, params: Params |
                                  "rows bigint, test_loss double, r2 double, rmse double, mae double")
 
 
-# Baseline candidates: a lasso strong enough to zero every coefficient (the
-# training-mean predictor, tried first), then ridge strengths.
-BASELINE_CANDIDATES = ((1000.0, 1.0), (0.1, 0.0), (1.0, 0.0), (10.0, 0.0))
-# A fitted candidate replaces the mean predictor only when it lowers the
-# validation loss by at least this share: small gains on validation are noise.
-MIN_GAIN_OVER_MEAN = 0.01
-
-
 def category_only_baseline(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
-    """Linear regressor of the log label on the one-hot categories alone, fitted
-    on train with its regularisation chosen on val, and scored on test."""
+    """Linear model of the log label on the one-hot categories alone, fitted on train,
+    with its predictions of train and test. Its test R^2 is logged beside that of
+    predicting the mean label."""
     ctx = Context(spark, base_dir, params)
     splits = prepared_splits(ctx)
-
-    def vec(df):
-        rows = with_category_vector(df, ctx.vocab)
-        return rows.select("id", "label", array_to_vector("features").alias("fv"))
-
-    train, val = vec(splits["train"]).cache(), vec(splits["val"]).cache()
-    best, best_loss, mean_loss = None, None, None
-    for reg, l1 in BASELINE_CANDIDATES:
-        lr = LinearRegression(featuresCol="fv", labelCol="label", regParam=reg, elasticNetParam=l1,
-                              maxIter=100, standardization=False)
-        model = lr.fit(train)
-        loss = M.losses(model.transform(val))["mse"]
-        if loss is None or loss != loss:
-            continue
-        if mean_loss is None:
-            best, best_loss, mean_loss = model, loss, loss
-        elif loss < best_loss and loss <= mean_loss * (1 - MIN_GAIN_OVER_MEAN):
-            best, best_loss = model, loss
-    return best.transform(vec(splits["test"])).select("id", "label", "prediction")
+    rows = {s: with_category_vector(splits[s], ctx.vocab).select("id", F.lit(s).alias("split"), "label", array_to_vector("features").alias("features"))
+            for s in ("train", "test")}
+    sums = {s: linear.moments(df).get(None) for s, df in rows.items()}
+    train, test = sums["train"], sums["test"]
+    if train is None:
+        raise RuntimeError("no train row has all three categories")
+    weights, mean = train.solve(l2=0.01), linear.TrainingState.start(train).weights
+    if test is not None:
+        log_run(ctx, uuid.uuid4().hex, {"r2": test.loss(weights)[1], "mean_r2": test.loss(mean)[1]}, {"features": "categories"},
+                experiment=f"{EXPERIMENT}-baseline")
+    return rows["train"].unionByName(rows["test"]).select("id", "split", "label", linear.predict("features", weights).alias("prediction"))
 
 
 def epoch_training_history(spark: SparkSession, base_dir: str, params: Params | None = None,

@@ -14,6 +14,8 @@ from ..operators.lookup import vocabulary_table
 from ..operators.prepare import CATEGORY_FEATURES, with_salary
 from ..operators.quality import checks_table
 from ..operators.quantiles import exact_quantiles
+from ..session import fresh_workspace
+from ..sources.sinks import write_table
 from .context import Context, Params
 
 
@@ -265,3 +267,29 @@ def pay_by_title_seniority(spark: SparkSession, base_dir: str, params: Params |
         .select("seniority", F.col("edge").alias("median_salary"))
     return null_safe_join(stats, med, ["seniority"], "left").select("seniority", "rows", "mean_salary",
                                                                     "median_salary")
+
+
+def monthly_pay_sketches(ctx: Context, accuracy: int = 1600) -> DataFrame:
+    """Rows and a KLL quantile sketch of the pay per role and publication month. A
+    sketch has a bounded size however many rows it stands for; ranks are off by less
+    than 0.5% at this accuracy, and not at all in small groups."""
+    pay = salary_columns("salary", ctx.rates)["salary_byr"]
+    v = dated_vacancies(ctx.t.vacancy).select("id", month_start("date").alias("month"), pay.alias("pay"))
+    joined = join_roles(v.where(ctx.params.bounds.contains(F.col("pay"))), ctx.t.vacancy_roles, ctx.t.job_role)
+    return joined.groupBy("role", "month").agg(F.count("*").alias("rows"), F.kll_sketch_agg_double("pay", F.lit(accuracy)).alias("sketch"))
+
+
+def rolling_pay_quantiles_by_role(spark: SparkSession, base_dir: str, params: Params | None = None, span: int = 12) -> DataFrame:
+    """Low, middle and high pay per role over the ``span`` months up to each month.
+
+    Writes one small summary per role and month and answers every window from those;
+    another span needs no further look at the vacancies.
+    """
+    ctx = Context(spark, base_dir, params)
+    months = write_table(monthly_pay_sketches(ctx), fresh_workspace(spark, "monthly_pay_sketches"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("later")
+    reach = months.select("role", "month", "rows", "sketch", later).withColumn("month", F.add_months("month", F.col("later")))
+    windows = null_safe_join(reach, months.select("role", "month"), ["role", "month"], "left_semi").groupBy("role", "month").agg(
+        F.sum("rows").alias("rows"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    quantile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q))
+    return windows.select("role", "month", "rows", quantile(0.1).alias("q10"), quantile(0.5).alias("q50"), quantile(0.9).alias("q90"))

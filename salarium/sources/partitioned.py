@@ -15,10 +15,8 @@ from pyspark.sql import types as T
 def read_ranges(spark: SparkSession, path: str, schema: T.StructType, column: str,
                 partitions: int) -> DataFrame:
     """The Parquet table at ``path`` in ``partitions`` ranges of ``column``, every
-    row once. Rows of one key are ordered by a hash, so a frequent key can span
-    several ranges."""
-    rows = spark.read.schema(schema).parquet(path)
-    return rows.repartitionByRange(partitions, F.col(column), F.xxhash64(*rows.columns))
+    row once; all rows of a key are in one range."""
+    return spark.read.schema(schema).parquet(path).repartitionByRange(partitions, F.col(column))
 
 
 def read_db_table(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int,

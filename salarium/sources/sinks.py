@@ -8,6 +8,10 @@ later stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.joins import null_safe_join
+from ..session import fresh_workspace
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -48,6 +52,31 @@ def append_new_rows(df: DataFrame, path: str, key_cols: list[str],
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def log_values(df: DataFrame, path: str, keys: list[str], value: str = "value", partition_by: list[str] | None = None,
+               tolerance: float = 1e-9) -> DataFrame:
+    """Log one value per key to the table at ``path``, and return the newest value of
+    each key of ``df``.
+
+    A value is appended if its key is new or if it moved by more than ``tolerance``,
+    relatively. Sums of the same rows in another order differ by less, so a rerun on
+    the same input adds nothing. Keys and values are compared null-safely.
+    """
+    spark = df.sparkSession
+    rows = write_table(df.select(*keys, value).withColumn("logged_at", F.current_timestamp()), fresh_workspace(spark, "values_to_log"))
+    def newest():
+        log = spark.read.schema(rows.schema).parquet(path)
+        last = F.max_by(F.struct(value), F.coalesce("logged_at", F.lit(0).cast("timestamp"))).alias("__last")
+        return log.groupBy(*keys).agg(last)
+    new = rows
+    if table_exists(spark, path):
+        moved = F.abs(F.col(value) - F.col(f"__last.{value}")) > tolerance * F.abs(F.col(f"__last.{value}"))
+        same = F.col("__last").isNotNull() & (F.col(value).eqNullSafe(F.col(f"__last.{value}")) | F.coalesce(~moved, F.lit(False)))
+        new = null_safe_join(rows, newest(), keys, "left").where(~same).select(*rows.columns)
+    writer = new.write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return null_safe_join(newest(), rows.select(*keys), keys, "left_semi").select(*keys, f"__last.{value}")
+
+
 def latest_complete(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
     """The last (by name) sub-folder of ``root`` that contains ``marker``; None
     when there is none. Writers name folders so that name order is time order."""

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from salarium.session import ensure_local_checkpoint_dir
 
 TABLES = ["vacancy", "vacancy_roles", "job_role", "vocab_lists", "currency_rates",
-          "run_metrics", "run_params", "predictions"]
+          "run_metrics", "run_params", "predictions", "board_postings"]
 
 
 def data_root() -> str:

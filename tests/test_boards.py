@@ -8,14 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salarium.functions.dates import date_prefix
+from salarium.functions.dates import date_prefix, month_start
+from salarium.functions.money import salary_columns
 from salarium.functions.text import normalize_text
 from salarium.operators import linear
 from salarium.operators.components import connected_components
+from salarium.operators.ingest import dated_vacancies, join_roles
 from salarium.operators.model import losses
 from salarium.operators.near_copies import copy_groups
 from salarium.operators.versions import latest_per_id
-from salarium.plans import boards
+from salarium.operators.word_ids import build_vocabulary, encode_words
+from salarium.plans import boards, reports
 from salarium.plans.context import Context
 
 
@@ -97,7 +100,6 @@ def test_merged_boards_keep_the_newest_of_each_group(spark, sf_mid, groups):
     linked = defaultdict(set)
     for r in ctx.t.vacancy_roles.collect():
         linked[r["vacancy_id"]].add(codes["role"].get(names.get(r["role_id"])))
-    from salarium.functions.money import salary_columns
     paid = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "i int, salary string")
     paid = {r["i"]: r["p"] for r in paid.select("i", salary_columns("salary", rates)["salary_byr"].alias("p")).collect()}
     for i, (source, id_, _, date, experience, employment, role) in enumerate(rows):
@@ -178,3 +180,39 @@ def test_category_pairs_show_in_a_planted_target(spark, sf_mid):
     got = boards.category_cross_gain(spark, sf_mid).where("target = 'planted'")
     additive, crossed = (losses(got.withColumnRenamed(m, "prediction"))["r2"] for m in ("additive", "crossed"))
     assert crossed > 0.9 and crossed - additive > 0.3
+
+
+def test_estimates_lie_in_their_ranges(spark, sf_mid):
+    rows = boards.estimate_unstated_salaries(spark, sf_mid).collect()
+    stated = [r for r in rows if r["stated"] is not None]
+    assert 0 < len(stated) < len(rows) and len({r["id"] for r in rows}) == len(rows)
+    assert all(np.isfinite([r["low"], r["high"]]).all() and r["low"] <= r["estimate"] <= r["high"] for r in rows)
+
+
+def test_rolling_quantiles_against_all_rows(spark, sf_mid):
+    ctx = Context(spark, sf_mid)
+    pay = salary_columns("salary", ctx.rates)["salary_byr"]
+    v = dated_vacancies(ctx.t.vacancy).select("id", month_start("date").alias("month"), pay.alias("pay")).where("pay > 400 and pay < 10000")
+    held = defaultdict(list)
+    for r in join_roles(v, ctx.t.vacancy_roles, ctx.t.job_role).collect():
+        held[r["role"], r["month"].year * 12 + r["month"].month].append(r["pay"])
+    got = reports.rolling_pay_quantiles_by_role(spark, sf_mid).collect()
+    assert len(got) == len(held)
+    for r in got:
+        month = r["month"].year * 12 + r["month"].month
+        pays = np.array([p for m in range(month - 11, month + 1) for p in held.get((r["role"], m), [])])
+        assert r["rows"] == len(pays) and r["q10"] <= r["q50"] <= r["q90"]
+        for q, x in ((0.1, r["q10"]), (0.5, r["q50"]), (0.9, r["q90"])):
+            assert x in pays and (pays < x).sum() - 1 <= q * len(pays) <= (pays <= x).sum() + 1
+
+
+def test_vocabulary_of_many_words_is_numbered_without_gaps(spark):
+    texts = spark.range(200_000).select(F.concat_ws(" ", F.lit("often"), F.concat(F.lit("w"), F.col("id").cast("string"))).alias("text"))
+    vocabulary = build_vocabulary(texts).collect()
+    assert sorted(r["id"] for r in vocabulary) == list(range(4, 200_005))
+    order = sorted(vocabulary, key=lambda r: (-r["count"], r["word"].encode()))
+    assert [r["id"] for r in order] == list(range(4, 200_005)) and order[0]["word"] == "often"
+    rows = spark.createDataFrame([(1, "often  never w7"), (2, ""), (3, " ".join(["w1"] * 20))], "id int, text string")
+    ids = {r["id"]: (r["input_ids"], r["attention_mask"]) for r in encode_words(rows, build_vocabulary(texts), length=6).collect()}
+    code = {r["word"]: r["id"] for r in vocabulary}
+    assert ids == {1: ([2, 4, 1, code["w7"], 3, 0], [1] * 5 + [0]), 2: ([2, 3, 0, 0, 0, 0], [1, 1, 0, 0, 0, 0]), 3: ([2] + [code["w1"]] * 4 + [3], [1] * 6)}

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salarium.operators import model as M
-from salarium.plans import history, ingestion, modeling, reports, splits
+from salarium.plans import evaluation, history, ingestion, modeling, reports, splits
 from salarium.plans.context import Context, Params
+from salarium.sources.sinks import log_values
 from salarium.streaming import jobs as streaming
 
 
@@ -154,11 +155,45 @@ def test_regressor_beats_mean(spark, trained):
     assert r2 > M.r2_of_constant(trained, mean_label)
 
 
-def test_category_baseline_not_worse_than_mean(spark):
+def test_category_baseline_fits_the_categories(spark):
     ctx = Context(spark, base())
-    mean_label = M.eligible(modeling.prepared_splits(ctx)["train"], text=False).agg(F.avg("label")).first()[0]
     out = modeling.category_only_baseline(spark, base())
-    assert M.losses(out)["r2"] >= M.r2_of_constant(out, mean_label) - 1e-9
+    assert out.columns == ["id", "split", "label", "prediction"]
+    rows = out.collect()
+    assert {r["split"] for r in rows} == {"train", "test"} and all(r["prediction"] == r["prediction"] for r in rows)
+    train = [r for r in rows if r["split"] == "train"]
+    mean = sum(r["label"] for r in train) / len(train)
+    assert sum((r["prediction"] - r["label"]) ** 2 for r in train) < sum((mean - r["label"]) ** 2 for r in train)
+    log = spark.read.parquet(ctx.out("run_log")).where("experiment = 'salary-regression-baseline'")
+    assert {r["metric"] for r in log.collect()} == {"r2", "mean_r2"}
+
+
+def test_run_log_keeps_one_row_per_metric_whatever_the_partitions(spark, tmp_path):
+    t = Context(spark, base()).t
+    t.run_metrics.write.parquet(f"{tmp_path}/run_metrics.parquet")
+    for files in (1, 7, 3):  # sums of the same rows differ in their last digits
+        t.predictions.orderBy(F.rand(files)).repartition(files).write.mode("overwrite").parquet(f"{tmp_path}/predictions.parquet")
+        out = evaluation.log_evaluation_metrics(spark, str(tmp_path)).collect()
+    log = spark.read.parquet(Context(spark, str(tmp_path)).out("run_log"))
+    keys = {(r["run_id"], r["metric"]) for r in out}
+    assert log.count() == len(out) == len(keys) > 0
+
+
+def test_log_values_adds_what_moved(spark, tmp_path):
+    log = lambda rows: {tuple(r) for r in log_values(spark.createDataFrame(rows, "k string, value double"), f"{tmp_path}/log", ["k"]).collect()}
+    assert log([("a", 1.0), ("b", None), (None, 3.0)]) == {("a", 1.0), ("b", None), (None, 3.0)}
+    assert log([("a", 1.0 + 1e-13), ("b", None)]) == {("a", 1.0), ("b", None)}
+    assert log([("a", 1.5), ("b", 2.0), (None, 3.0)]) == {("a", 1.5), ("b", 2.0), (None, 3.0)}
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 5
+
+
+def test_scoring_uses_the_trained_regressor_after_a_model_selection(spark):
+    small = base("sf0.001")
+    ctx = Context(spark, small)
+    before = {r["id"]: r["prediction"] for r in modeling.score_new_vacancies(spark, small).collect()}
+    modeling.model_selection_over_candidates(spark, small, candidates=[M.ModelSettings(name="odd", reg_param=100.0)])
+    assert before == {r["id"]: r["prediction"] for r in modeling.score_new_vacancies(spark, small).collect()}
+    assert ctx.out(modeling.REGRESSOR_MODELS) != ctx.out("models-selection")
 
 
 def test_reloaded_model_scores_the_same(spark):

@@ -2,6 +2,7 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salarium.sources.csv_io import read_csv, write_csv
@@ -47,5 +48,7 @@ def test_key_ranges_hold_every_row_once(spark):
     for parts in (1, 2, 7, 50):
         got = read_ranges(spark, path, df.schema, "id", parts)
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+        places = got.select("id", F.spark_partition_id().alias("place")).distinct()
+        assert places.count() == got.select("id").distinct().count()
     got = read_ranges(spark, path, df.schema, "id", 7)
     assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
