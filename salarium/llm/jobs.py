@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from . import (lines, mixing, nearest, negatives, packing, passages, prefix_trie, quality, secret_scan, simhash, token_files,
                tokens, toxicity, urls)
 from .common import stored, table, word_count
+from .url_samples import labelled_urls
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -35,16 +36,16 @@ def score_document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.evidence")
 
 
-def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow or block every page by its URL: by the longest fitting rule, or else
-    by trees that learned from the URLs that rules decide."""
-    pages = table(spark, base_dir, "pages", "page_id", "url")
+def judge_page_urls(spark: SparkSession, base_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by its URL: by the longest fitting rule, or else by
+    trees that learned from ``labelled`` URLs (url, blocked), by default made-up ones."""
+    if labelled is None:
+        labelled = spark.createDataFrame(labelled_urls(20_000, seed=1), "url string, blocked int")
+    pages = urls.classify(table(spark, base_dir, "pages", "page_id", "url"), labelled)
     pages = pages.withColumns({"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))})
     pages = pages.withColumn("rule", urls.rule_of(F.col("host"), F.col("path"), URL_RULES))
-    blocking = [r for r, v in URL_RULES.items() if v == "block"]
-    judged = urls.classify(pages.withColumn("blocked", F.col("rule").isin(blocking).cast("int")))
-    block = F.coalesce(F.col("blocked") == 1, F.col("p_block") >= 0.5)
-    return judged.select("page_id", "host", "path", "rule", F.when(block, "block").otherwise("allow").alias("verdict"))
+    block = F.coalesce(F.col("rule").isin([r for r, v in URL_RULES.items() if v == "block"]), F.col("p_block") >= 0.5)
+    return pages.select("page_id", "host", "path", "rule", F.when(block, "block").otherwise("allow").alias("verdict"))
 
 
 def source_targets(sizes: dict) -> dict:

@@ -12,10 +12,13 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .shards import every_shard, matrix, search_shards, shard_count
+
 
 class KDTree:
     """Tree over the rows of ``x`` with their ``ids``."""
@@ -76,46 +79,53 @@ class KDTree:
         return best
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.array([np.asarray(v, np.float64) for v in vectors]).reshape(len(vectors), -1)
+def _trees(rows: pa.Table) -> dict[int, KDTree]:
+    """A tree for each length of vectors."""
+    return {size: KDTree(part["vec_id"].to_numpy(), matrix(part["vector"])) for size, part in _by_length(rows)}
+
+
+def _by_length(rows: pa.Table):
+    sizes = pc.list_value_length(rows["vector"])
+    for size in pc.unique(sizes).to_pylist():
+        if size:
+            yield size, rows.filter(pc.equal(sizes, size))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 16_384,
-          block_rows: int = 2_048, sample_rows: int = 2_048) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 65_536, sample_rows: int = 2_048) -> DataFrame:
     """The ``k`` best vectors of each query: query_id, rank, vec_id, score.
 
     Both inputs hold ``vec_id`` (unique) and ``vector``, an array of whole
     numbers without nulls whose inner products stay under 2^53. Only vectors of
-    the same length are compared. Every block of queries meets every shard of
-    vectors in a task of its own, of bounded size.
+    the same length are compared; empty ones take no part. The vectors are moved
+    once, into shards of at most about ``shard_rows``; each shard's tree is built
+    once, and all queries pass by it.
     """
-    n, n_queries = vectors.count(), queries.count()
-    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // block_rows))
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toPandas()  # bounded by sample_rows
-    by_size = {size: (g.vec_id.to_numpy(), _matrix(g.vector)) for size, g in sample.groupby(sample.vector.map(len))}
+    shards = shard_count(vectors, vectors.count(), largest=shard_rows)
+    columns = [F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")]
+    sample = vectors.select(*columns).orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()  # bounded by sample_rows
 
     def with_floor(batches):
-        trees = {size: KDTree(*v) for size, v in by_size.items()}
+        trees = _trees(sample)
         for b in batches:
-            found = [trees[len(v)].search(np.asarray(v, np.float64), k, i) if len(v) in trees else []
-                     for i, v in zip(b.vec_id, b.vector)]
-            yield b.assign(floor=[-f[-1][0] if len(f) == k else -np.inf for f in found])
-
-    def search(key, vecs, asked):
-        tree = KDTree(vecs.vec_id.to_numpy(), _matrix(vecs.vector)) if len(vecs) else None
-        rows = [(q, i, -s) for q, v, floor in zip(asked.vec_id, asked.vector, asked.floor) if tree
-                for s, i in tree.search(np.asarray(v, np.float64), k, q, floor)]
-        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
-
-    keys = ["dim", "shard", "block"]
-    all_of = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    dealt = (vectors.select("vec_id", "vector", F.size("vector").alias("dim"),
-                            F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
-             .withColumn("block", all_of(blocks)))
-    asked = (queries.select("vec_id", "vector").mapInPandas(with_floor, "vec_id long, vector array<double>, floor double")
-             .select("*", F.size("vector").alias("dim"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-             .withColumn("shard", all_of(shards)))
-    found = dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+            found = [trees[len(v)].search(v, k, i) if len(v) in trees else []
+                     for i, v in zip(b.column("vec_id").to_pylist(), map(np.array, b.column("vector").to_pylist()))]
+            floors = [-f[-1][0] if len(f) == k else -np.inf for f in found]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(floors, pa.float64())], [*b.schema.names, "floor"])
+
+    def search(trees: dict[int, KDTree], asked: pa.Table):
+        rows = []
+        for size, part in _by_length(asked):
+            if size in trees:
+                for q, v, floor in zip(part["vec_id"].to_pylist(), matrix(part["vector"]), part["floor"].to_pylist()):
+                    rows += [(q, i, -s) for s, i in trees[size].search(v, k, q, floor)]
+        columns = zip(*rows) if rows else [[], [], []]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(map(list, columns), (pa.int64(), pa.int64(), pa.float64()))],
+                                         ["query_id", "vec_id", "score"])
+
+    dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), *columns, F.lit(None).cast("double").alias("floor"))
+    asked = queries.select(*columns).mapInArrow(with_floor, "vec_id long, vector array<double>, floor double")
+    found = search_shards(dealt, asked.select(every_shard(shards).alias("shard"), "*"), shards, _trees, search,
+                          "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))

@@ -6,9 +6,10 @@ one learns how random strings continue from character to character, the other
 how ordinary identifiers do, and a run whose log-likelihood ratio passes a
 threshold is reported as ``random``.
 
-Both models are trained on labelled runs: by default those of the corpus
-itself, labelled ``random`` where a fixed pattern covers them and ordinary
-elsewhere. Training only adds up a transition table per class, over all rows.
+The models are trained on labelled strings, by default made-up ones. Together
+with the running text of the corpus, the ordinary ones give a second model of what is
+ordinary, and a run has to be unlikely for both. Training only adds up a transition table per class, over all
+rows. The threshold lies between the scores of both classes of held-out samples.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .secret_samples import labelled_samples
+
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -66,25 +69,34 @@ def _transitions(runs: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Log-likelihood ratio (random over ordinary) of each transition, and the
-    least sum over a run that counts as a secret."""
+    """Log-likelihood ratio (random over ordinary) of each transition, a row for each
+    model of ordinary runs, and the least sum over a run that counts as a secret."""
     ratio: np.ndarray
     threshold: float = 12.0
 
     @classmethod
-    def of_counts(cls, random: np.ndarray, ordinary: np.ndarray, smoothing: float = 1.0,
+    def of_counts(cls, random: np.ndarray, *ordinary: np.ndarray, smoothing: float = 1.0,
                   threshold: float = 12.0) -> SecretModel:
         """Rare steps fall back on how often a symbol occurs at all in ordinary runs;
         a random string may go on with any symbol."""
         def log_p(counts, any_symbol):
             c = counts.reshape(_N, _N) + smoothing * _N * any_symbol
-            return np.log(c / c.sum(axis=1, keepdims=True))
-        seen = ordinary.reshape(_N, _N).sum(axis=0) + 0.5
-        return cls((log_p(random, 1 / _N) - log_p(ordinary, seen / seen.sum())).ravel(), threshold)
+            return np.log(c / c.sum(axis=1, keepdims=True)).ravel()
+        seen = [o.reshape(_N, _N).sum(axis=0) + 0.5 for o in ordinary]
+        return cls(np.array([log_p(random, 1 / _N) - log_p(o, s / s.sum()) for o, s in zip(ordinary, seen)]), threshold)
+
+    def score(self, run: str) -> float:
+        codes = _CODE[np.frombuffer(f" {run} ".encode("ascii", "replace"), np.uint8)]
+        return float(self.ratio[:, codes[:-1] * _N + codes[1:]].sum(axis=1).min())
 
     def is_random(self, run: str) -> bool:
-        codes = _CODE[np.frombuffer(f" {run} ".encode(), np.uint8)]
-        return float(self.ratio[codes[:-1] * _N + codes[1:]].sum()) >= self.threshold
+        return self.score(run) >= self.threshold
+
+    def calibrated(self, held_out: list[tuple[str, bool]]) -> SecretModel:
+        """The same model with its threshold halfway between the highest scores of
+        ordinary samples and the lowest of random ones, leaving out one in a thousand."""
+        scores = {kind: [self.score(v) for v, random in held_out if random == kind] for kind in (False, True)}
+        return SecretModel(self.ratio, float(np.quantile(scores[False], 0.999) + np.quantile(scores[True], 0.001)) / 2)
 
 
 def train(samples: DataFrame, threshold: float = 12.0) -> SecretModel:
@@ -100,11 +112,17 @@ def train(samples: DataFrame, threshold: float = 12.0) -> SecretModel:
                 values = b.value[(b.random == kind) & b.value.notna()]
                 total[int(kind)] += _transitions([v.encode("ascii", "replace").decode() for v in values])
         yield _table_rows(total)
-    return _collect_model(samples.select("value", "random").mapInPandas(counts, _TABLE), threshold)
+    ordinary, random = _collect_table(samples.select("value", "random").mapInPandas(counts, _TABLE))
+    return SecretModel.of_counts(random, ordinary, threshold=threshold)
+
 
+def train_on_corpus(docs: DataFrame, samples: list[tuple[str, bool]] | None = None,
+                    held_out: list[tuple[str, bool]] | None = None) -> SecretModel:
+    """Fit the models on labelled ``samples`` (string, random or not), together with
+    every long run of ``docs.text``: those that a fixed pattern covers are random,
+    the others are ordinary text. ``held_out`` samples set the threshold."""
+    samples, held_out = samples or labelled_samples(20_000, seed=1), held_out or labelled_samples(5_000, seed=2)
 
-def train_on_corpus(docs: DataFrame, threshold: float = 12.0) -> SecretModel:
-    """Fit both models on every long run of ``docs.text``, labelled by the fixed patterns."""
     def counts(batches):
         total = np.zeros((2, _N * _N), np.int64)
         for b in batches:
@@ -116,7 +134,11 @@ def train_on_corpus(docs: DataFrame, threshold: float = 12.0) -> SecretModel:
                 ordinary += [m[0] for m in outside]
             total += [_transitions(ordinary), _transitions(random)]
         yield _table_rows(total)
-    return _collect_model(docs.select("text").mapInPandas(counts, _TABLE), threshold)
+    text = _collect_table(docs.select("text").mapInPandas(counts, _TABLE))
+    known = [_transitions([v for v, random in samples if random == kind]) for kind in (False, True)]
+    # The corpus may hold few kinds of keys, so they count for no more than the samples.
+    found = text[1] * min(1.0, known[1].sum() / max(text[1].sum(), 1))
+    return SecretModel.of_counts(known[1] + found, known[0], known[0] + text[0]).calibrated(held_out)
 
 
 _TABLE = "random int, step int, n long"
@@ -127,11 +149,11 @@ def _table_rows(total: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"random": kind, "step": step, "n": total[kind, step]})
 
 
-def _collect_model(tables: DataFrame, threshold: float) -> SecretModel:
+def _collect_table(tables: DataFrame) -> np.ndarray:
     total = np.zeros((2, _N * _N), np.int64)
     for r in tables.groupBy("random", "step").agg(F.sum("n").alias("n")).collect():  # 2 x 68 x 68 rows at most
         total[r["random"], r["step"]] = r["n"]
-    return SecretModel.of_counts(total[1], total[0], threshold=threshold)
+    return total
 
 
 def find_spans(text: str | None, model: SecretModel) -> list[tuple[str, int, int]]:

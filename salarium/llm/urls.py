@@ -2,9 +2,8 @@
 
 A rule names a host and the start of a path; it fits the host itself and all its
 subdomains, and the longest fitting rule decides. The trees see lexical features
-only: length, depth, share of digits, entropy, number of parameters, and how
-often URLs of the same host suffix or first path segment are blocked. They learn
-from labelled URLs, by default those that a rule decides.
+only: length, depth, share of digits, entropy, number of parameters, and how often
+labelled URLs are blocked that share the host's suffix or one of its words.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_blocked", "segment_blocked"]
+from ..operators.joins import null_safe_join
+from .common import stored
+
+FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_blocked", "word_blocked"]
 
 
 def host_of(url: Column) -> Column:
@@ -53,44 +55,56 @@ def _entropy(text: Column) -> Column:
     return F.when(n > 0, F.log2(F.greatest(n, F.lit(1))) - logs / n).otherwise(0.0)
 
 
-def _lexical(urls: DataFrame) -> DataFrame:
+def _shares(rows: DataFrame, stats: DataFrame, base: float) -> DataFrame:
+    """Per host (and label) how often labelled URLs are blocked that have the same
+    host suffix, and that have the word of the host that is blocked most often. A
+    labelled URL doesn't count itself."""
+    own = F.coalesce("blocked", F.lit(0))
+    share = (F.coalesce("hits", F.lit(0)) - own + 2 * base) / (F.coalesce("n", F.lit(0)) - F.col("blocked").isNotNull().cast("int") + 2)
+    parts = rows.select("host", "blocked").distinct().select("host", "blocked", F.explode(_parts(F.col("host"))).alias("part"))
+    suffix = F.col("part").startswith(".")
+    return parts.join(stats, "part", "left").groupBy("host", "blocked").agg(
+        F.max(F.when(suffix, share)).alias("suffix_blocked"), F.max(F.when(~suffix, share)).alias("word_blocked"))
+
+
+def _parts(host: Column) -> Column:
+    """The words of a host, and its last two labels with a dot before them."""
+    return F.array_append(F.array_distinct(F.split(host, "[^a-z]+")), F.concat(F.lit("."), F.substring_index(host, ".", -2)))
+
+
+def _features(rows: DataFrame, stats: DataFrame, base: float) -> DataFrame:
+    """``rows`` (url, host, path, blocked) with the vector of their features."""
     url = F.coalesce("url", F.lit(""))
-    return urls.withColumns({
+    lexical = rows.withColumns({
         "length": F.length(url).cast("double"),
         "depth": F.size(F.filter(F.split("path", "/"), lambda s: s != "")).cast("double"),
         "digits": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
         "entropy": _entropy(url),
-        "parameters": F.regexp_count(url, F.lit(r"[?&][^?&#=]+=")).cast("double"),
-        "suffix": F.substring_index("host", ".", -2),
-        "segment": F.regexp_extract("path", "^/([^/]*)", 1)})
+        "parameters": F.regexp_count(url, F.lit(r"[?&][^?&#=]+=")).cast("double")})
+    # Written first: hosts are few against URLs, and are sent to them if their size allows it.
+    shares = stored(_shares(rows, stats, base), "host-shares")
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(null_safe_join(lexical, shares, ["host", "blocked"], "left"))
 
 
-def classify(urls: DataFrame, max_training: int = 50_000, trees: int = 10, depth: int = 3, seed: int = 7) -> DataFrame:
-    """``urls`` plus ``p_block``, the modelled probability that a URL is blocked.
+def classify(urls: DataFrame, labelled: DataFrame, max_training: int = 50_000, trees: int = 20, depth: int = 3, seed: int = 7) -> DataFrame:
+    """``urls`` plus ``p_block``, the modelled probability that a URL is to be blocked.
 
-    ``urls`` holds ``url``, ``host``, ``path`` and ``blocked``: 1 or 0 for
-    labelled URLs, null for the others. The trees are fitted on at most
-    ``max_training`` labelled rows, those of the lowest hash of the URL; the
-    suffix statistics count all of them. Without both labels among the labelled
-    URLs, ``p_block`` is 0 everywhere.
+    ``labelled`` holds ``url`` and ``blocked``, 1 or 0; other rows of it are left out.
+    The trees are fitted on at most ``max_training`` of them, those of the lowest hash
+    of the URL; the statistics of hosts count all. Without both labels, ``p_block``
+    is 0 everywhere. All columns of ``urls`` stay as they are, except for an earlier
+    ``p_block``; only ``url`` is read, and null is an empty one.
     """
-    rows = _lexical(urls)
-    base = rows.agg(F.avg("blocked")).first()[0]
+    kept = [c for c in urls.columns if c != "p_block"]
+    parsed = lambda df, *more: df.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), *more)
+    known = stored(parsed(labelled.where("blocked in (0, 1)"), F.col("blocked").cast("int").alias("blocked")), "labelled-urls")
+    base = known.agg(F.avg("blocked")).first()[0]
     if not base or base == 1:
-        return rows.drop("suffix", "segment", *FEATURES[:5]).withColumn("p_block", F.lit(0.0))
-    own = F.coalesce("blocked", F.lit(0))
-    for key in ("suffix", "segment"):
-        stats = rows.where("blocked is not null").groupBy(key).agg(F.count("*").alias("__n"), F.sum("blocked").alias("__b"))
-        # A labelled URL doesn't count itself.
-        rows = rows.join(stats, key, "left").withColumn(
-            f"{key}_blocked", (F.coalesce("__b", F.lit(0)) - own + 2 * base) /
-            (F.coalesce("__n", F.lit(0)) - F.col("blocked").isNotNull().cast("int") + 2)).drop("__n", "__b")
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="__features").transform(rows)
-    training = (vectors.where("blocked is not null").select("__features", F.col("blocked").cast("double").alias("blocked"), "url")
-                .orderBy(F.xxhash64("url")).limit(max_training).select("__features", "blocked").persist())
-    learner = GBTClassifier(featuresCol="__features", labelCol="blocked", predictionCol="__y", maxIter=trees, maxDepth=depth,
-                            seed=seed).setRawPredictionCol("__raw").setProbabilityCol("__p")
-    model = learner.fit(training)
-    training.unpersist()
-    return (model.transform(vectors).withColumn("p_block", vector_to_array("__p")[1])
-            .drop("__features", "__raw", "__p", "__y", "suffix", "segment", *FEATURES))
+        return urls.select(*kept).withColumn("p_block", F.lit(0.0))
+    stats = stored(known.select("blocked", F.explode(_parts(F.col("host"))).alias("part"))
+                   .groupBy("part").agg(F.count("*").alias("n"), F.sum("blocked").alias("hits")), "host-parts")
+    training = (_features(known, stats, base).select("features", F.col("blocked").cast("double").alias("blocked"), "url")
+                .orderBy(F.xxhash64("url"), "url").limit(max_training).select("features", "blocked"))
+    model = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=trees, maxDepth=depth, seed=seed).fit(stored(training, "url-training"))
+    rows = parsed(urls, F.struct(*kept).alias("row"), F.lit(None).cast("int").alias("blocked"))
+    return model.transform(_features(rows, stats, base)).select("row.*", vector_to_array("probability")[1].alias("p_block"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from salarium.llm import (fm_index, jobs, mixing, nearest, packing, passages, quality, secret_scan, simhash, token_files,
                           tokens, toxicity, urls)
 from salarium.llm.components import connected_components
+from salarium.llm.secret_samples import labelled_samples
+from salarium.llm.url_samples import labelled_urls
 
 DOCS = "doc_id long, text string, source string"
 
@@ -154,7 +156,7 @@ def test_perfect_hash_is_minimal():
     assert sorted(token_files.PerfectHash.of(keys).slots(keys).tolist()) == list(range(len(keys)))
 
 
-def test_url_rules_and_model(spark):
+def test_url_rules(spark):
     rows = ["HTTPS://Sub.Example.org/es/1?q=1", "http://example.org/en/12", "http://notexample.org/es/", "x.org/a", None,
             "http://a.com/de/1", "http://a.com/fr/", "http://b.org", "http://b.net/x?y#z"]
     t = spark.createDataFrame([(i, u) for i, u in enumerate(rows)], "page_id int, url string")
@@ -162,11 +164,29 @@ def test_url_rules_and_model(spark):
     out = t.withColumn("rule", urls.rule_of(F.col("host"), F.col("path"), jobs.URL_RULES)).orderBy("page_id").collect()
     assert [r["rule"] for r in out] == ["example.org/es/", "example.org/en/1", "org/", None, None, "com/de/", "com/fr/", None, None]
     assert (out[0]["host"], out[0]["path"], out[3]["host"], out[8]["path"]) == ("sub.example.org", "/es/1", "", "/x")
-    many = spark.createDataFrame([(f"http://h{i}.{'bad' if i % 2 else 'good'}.net/{i}", i % 2 if i < 150 else None) for i in range(200)],
-                                 "url string, blocked int")
-    many = many.withColumns({"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))})
-    judged = urls.classify(many, trees=3).where("blocked is null").collect()
-    assert len(judged) == 50 and all((r["p_block"] >= 0.5) == (".bad." in r["url"]) for r in judged)
+
+
+def test_url_trees_on_held_out_urls(spark):
+    known = spark.createDataFrame([*labelled_urls(4000, seed=1), (None, 1), ("http://x.org/", None)], "url string, blocked int")
+    rows = [(u, y, "kept", 1.5, None) for u, y in labelled_urls(1000, seed=2)] + [(None, 0, None, None, None), ("no url", 0, "", 0.0, None)]
+    asked = spark.createDataFrame(rows, "url string, blocked int, host string, length double, row string")
+    judged = urls.classify(asked, known)
+    assert judged.columns == [*asked.columns, "p_block"]
+    got = judged.collect()
+    assert len(got) == len(rows) and {r["host"] for r in got} == {"kept", None, ""}
+    wrong = sum((r["p_block"] >= 0.5) != r["blocked"] for r in got)
+    assert wrong <= 0.02 * len(rows)
+    assert {r["p_block"] for r in urls.classify(asked, known.where("blocked = 0")).collect()} == {0.0}
+
+
+def test_secret_models_tell_keys_from_identifiers(spark):
+    docs = docs_of(spark, ["plain words of a text without anything", None, ""])
+    model = secret_scan.train_on_corpus(docs)
+    held_out = labelled_samples(3000, seed=3)
+    found = Counter((random, model.is_random(v)) for v, random in held_out)
+    assert found[False, True] < 0.01 * 3000 and found[True, True] > 0.99 * 3000
+    ordinary = ["state-of-the-art", "getUserAccountById", "/usr/local/lib/python3", "2024-01-01T00", "+375-29-123-45-67", "-" * 20]
+    assert not any(secret_scan.find_spans(f"see {v} there", model) for v in ordinary)
 
 
 def test_mixing_meets_overlapping_targets(spark):
@@ -228,7 +248,7 @@ def test_top_k_is_exact_with_ties(spark):
     x = rng.integers(-5, 6, (700, 4)).astype(float)
     x[100:300] = x[100]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(9999, [1.0])], "vec_id long, vector array<double>")
-    got = nearest.top_k(rows, rows.where("vec_id % 50 = 0"), k=5, shard_rows=150, block_rows=6, sample_rows=20)
+    got = nearest.top_k(rows, rows.where("vec_id % 50 = 0"), k=5, shard_rows=150, sample_rows=20)
     by = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in got.collect()}
     for q in range(0, 700, 50):
         s = x @ x[q]
