@@ -115,19 +115,21 @@ def pack(pieces: DataFrame, capacity: int, keys: list[str]) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``, gapless from 0 in each sequence.
 
     ``pieces`` holds ``length`` (1 to ``capacity``); ``keys`` name the columns
-    that tell pieces apart. It is read three times, so pass a written table.
+    that tell pieces apart. Other columns stay as they are, but for earlier ones of
+    the two names. It is read three times, so pass a written table.
     """
     spark = pieces.sparkSession
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     slots = plan_sequences(histogram, capacity)
-    places = spark.createDataFrame(slots, "length long, first long, places long, sequence long, offset long")
+    places = spark.createDataFrame(slots, "length long, __first long, __places long, __sequence long, __offset long")
     bits = bucket_bits(max(histogram.values(), default=1), rows_per_bucket=200_000, low=0)
     order = row_hash(keys)
     bucket = hash_bucket(order, bits) if bits else F.lit(0)
-    ranked = positions(pieces, ["length"], bucket, [order, *keys], out="position", max_groups=capacity, max_buckets=1 << bits)
-    at = F.col("position") - 1 - F.col("first")
-    return (ranked.join(F.broadcast(places), "length").where((at >= 0) & (at < F.col("places")))
-            .withColumn("sequence_id", F.col("sequence") + at).drop("position", "first", "places", "sequence"))
+    kept = [f"`{c}`" for c in pieces.columns if c not in ("sequence_id", "offset")]
+    ranked = positions(pieces.select(*kept), ["length"], bucket, [order, *keys], out="__position", max_groups=capacity, max_buckets=1 << bits)
+    at = F.col("__position") - 1 - F.col("__first")
+    return (ranked.join(F.broadcast(places), "length").where((at >= 0) & (at < F.col("__places")))
+            .select(*kept, (F.col("__sequence") + at).alias("sequence_id"), F.col("__offset").alias("offset")))
 
 
 def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:

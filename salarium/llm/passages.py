@@ -44,6 +44,8 @@ def anchors(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words) - gram + 1
     if len(words) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if len(words) >> int(_PLACE_BITS):
+        raise ValueError(f"a text has {len(words)} words, and places have {int(_PLACE_BITS)} bits")
     h = np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1)
     g, size = h, 1
     while size < gram:  # hashes of runs, doubled in length until they cover the anchor's

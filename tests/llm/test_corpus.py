@@ -307,3 +307,10 @@ def test_source_mix_keeps_columns_of_clashing_names(spark):
     assert mixed.schema == docs.schema
     got = Counter((r["doc_id"], tuple(r["sources"] or ()), r["times"], r["quotas"]) for r in mixed.collect())
     assert set(got) <= {(r[0], tuple(r[3] or ()), r[4], r[5]) for r in rows} and max(got.values()) == 2
+
+
+def test_packing_keeps_columns_of_clashing_names(spark):
+    rows = [(i, 1 + i % 7, "f", "s", i, "p") for i in range(50)]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, first string, sequence string, position long, `a.b` string")
+    packed = packing.pack(pieces, 8, ["doc_id"])
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"] and {tuple(r)[:6] for r in packed.collect()} == set(rows)
