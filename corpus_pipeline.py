@@ -25,7 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group of near-duplicates, the document of the smallest doc_id.
     Rows of equal doc_id are one document; those without a doc_id stay."""
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("component_id != doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select([f"`{c}`" for c in docs.columns])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
