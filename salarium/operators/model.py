@@ -3,19 +3,22 @@
 The model is additive in text and categories: a normalised
 hashed TF-IDF vector of the joined text (first ``max_tokens`` words), a binary
 hashed vector of the title words, and one-hot experience, employment and role
-codes, all feeding a linear head (no text-by-category terms). Executors
-compute gradients; only coefficients cross to the driver.
+codes, all feeding a linear head (no text-by-category terms), or factorization
+machines, which also learn what pairs of features do together. Executors compute
+gradients; only coefficients cross to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (HashingTF, IDF, Normalizer, OneHotEncoder, SQLTransformer,
                                 VectorAssembler)
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import FMRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,9 @@ class ModelSettings:
     max_iter: int = 25
     use_text: bool = True
     standardization: bool = False
+    estimator: str = "linear"
+    factors: int = 8
+    step_size: float = 0.1
 
     def params(self) -> dict:
         return {k: str(v) for k, v in asdict(self).items()}
@@ -79,25 +85,40 @@ def _feature_stages(s: ModelSettings) -> tuple[list, list[str]]:
     return stages, inputs
 
 
-def _regressor(s: ModelSettings) -> LinearRegression:
+def _linear(s: ModelSettings) -> LinearRegression:
     return LinearRegression(featuresCol="__features", labelCol="label", predictionCol="prediction",
                             regParam=s.reg_param, elasticNetParam=s.elastic_net, maxIter=s.max_iter,
                             standardization=s.standardization, solver="l-bfgs")
 
 
+def _factorization_machines(s: ModelSettings) -> FMRegressor:
+    return FMRegressor(featuresCol="__features", labelCol="__centered", predictionCol="__deviation", factorSize=s.factors,
+                       regParam=s.reg_param, maxIter=s.max_iter, stepSize=s.step_size, seed=7)
+
+
+def fit_head(s: ModelSettings, rows: DataFrame):
+    """Fit the squared-error estimator that the settings name on ``__features`` and
+    ``label``. Factorization machines start at zero, so they learn the deviation from
+    the mean label."""
+    if s.estimator == "linear":
+        return _linear(s).fit(rows)
+    if s.estimator != "fm":
+        raise ValueError(f"unknown estimator: {s.estimator}")
+    mean = rows.agg(F.avg("label")).first()[0] or 0.0
+    model = _factorization_machines(s).fit(rows.withColumn("__centered", F.col("label") - mean))
+    shift = SQLTransformer(statement=f"SELECT *, __deviation + double('{mean!r}') AS prediction FROM __THIS__")
+    return PipelineModel(stages=[model, shift])
+
+
 def feature_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
     """The featurisation stages alone (fitted once, shared by candidates)."""
     return Pipeline(stages=_feature_stages(s)[0])
 
 
-def salary_pipeline(s: ModelSettings = ModelSettings()) -> Pipeline:
-    """Featurisation plus a squared-error linear regressor of ``label``."""
-    stages, _ = _feature_stages(s)
-    return Pipeline(stages=[*stages, _regressor(s)])
-
-
 def fit(train: DataFrame, s: ModelSettings = ModelSettings()) -> PipelineModel:
-    return salary_pipeline(s).fit(train)
+    """Featurisation plus a squared-error regressor of ``label``."""
+    features = feature_pipeline(s).fit(train)
+    return PipelineModel(stages=[*features.stages, fit_head(s, features.transform(train))])
 
 
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("id", "label")) -> DataFrame:
@@ -129,7 +150,7 @@ def fit_epochs(train: DataFrame, val: DataFrame, s: ModelSettings = ModelSetting
     fva = features.transform(val).select("__features", "label").cache()
     found, kept = [], None
     for epoch in range(1, epochs + 1):
-        fitted = _regressor(replace(s, max_iter=epoch)).fit(ftr)
+        fitted = fit_head(replace(s, max_iter=epoch), ftr)
         tr, va = losses(fitted.transform(ftr)), losses(fitted.transform(fva))
         found.append((epoch, tr["mse"], va["mse"], va["r2"]))
         if va["mse"] is not None and va["mse"] == va["mse"] and (kept is None or va["mse"] < kept[1]):
@@ -145,11 +166,13 @@ def _feature_key(s: ModelSettings) -> tuple:
     return (s.use_text, s.text_features, s.title_features, s.max_tokens)
 
 
-def select_model(train: DataFrame, val: DataFrame, candidates: Sequence[ModelSettings]):
+def select_model(train: DataFrame, val: DataFrame, candidates: Sequence[ModelSettings], parallel: int = 4):
     """Fit every candidate on ``train``; return (rows, best index, models).
 
     Candidates with the same featurisation share one fitted feature pipeline,
-    and the feature vectors of train and val are computed once and cached.
+    and the feature vectors of train and val are computed once and cached. Up to
+    ``parallel`` of them are fitted at the same time, which fills the cluster while
+    others wait for the driver.
     rows hold (candidate, train_loss, val_loss, r2, chosen). The lowest
     validation loss wins, ties to the earlier candidate; NaN never wins.
     """
@@ -162,13 +185,16 @@ def select_model(train: DataFrame, val: DataFrame, candidates: Sequence[ModelSet
         fm = feature_pipeline(candidates[idx[0]]).fit(train)
         ftr = fm.transform(train).select("__features", "label").cache()
         fva = fm.transform(val).select("__features", "label").cache()
-        for i in idx:
-            s = candidates[i]
-            lr = _regressor(s).fit(ftr)
-            tr = losses(lr.transform(ftr))
-            va = losses(lr.transform(fva))
-            results[i] = (s.name, tr["mse"], va["mse"], va["r2"])
-            models[i] = PipelineModel(stages=[*fm.stages, lr])
+        ftr.count(), fva.count()  # cached before the fits start side by side
+
+        def fit_one(i: int):
+            fitted = fit_head(candidates[i], ftr)
+            return i, fitted, losses(fitted.transform(ftr)), losses(fitted.transform(fva))
+
+        with ThreadPool(max(1, min(parallel, len(idx)))) as pool:
+            for i, fitted, tr, va in pool.map(inheritable_thread_target(train.sparkSession)(fit_one), idx):
+                results[i] = (candidates[i].name, tr["mse"], va["mse"], va["r2"])
+                models[i] = PipelineModel(stages=[*fm.stages, fitted])
         ftr.unpersist()
         fva.unpersist()
     best = None

@@ -75,14 +75,15 @@ def stratified_split(df: DataFrame, stratum: str, holdout: float = 0.3, test_sha
 
 def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", size: int = 64,
                    seed: int = 2002, epochs: int = 15,
-                   content: Sequence[str] | None = None) -> DataFrame:
-    """(key, split, epoch, batch) for every row and epoch.
+                   content: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """(key, split, epoch, batch) for every row and epoch; with ``keep``, also these
+    columns and ``place``, the row's place in its batch.
 
     Train rows get a new seeded order in each epoch 1..epochs and the short last
     batch is dropped; validation rows keep key order and test rows a seeded
     order, both in epoch 0 with all rows.
     """
-    content = list(content or [c for c in df.columns if c != split_col])
+    content = list(content or [c for c in df.columns if c != split_col and c not in keep])
     base = df.withColumn("__r1", row_hash(content, seed, "row")) \
         .withColumn("__r2", row_hash(content, seed, "row2"))
     train = (base.where(F.col(split_col) == "train")
@@ -100,10 +101,11 @@ def assign_batches(df: DataFrame, split_col: str = "split", key: str = "id", siz
     val = base.where(F.col(split_col) == "val").withColumn("epoch", F.lit(0))
     val_ranked = positions(val, [split_col, "epoch"], range_bucket(val, key, tie=F.col("__r1")),
                            [key, "__r1", "__r2"], out="__pos")
-    allr = ranked.select(key, split_col, "epoch", "__pos").unionByName(
-        val_ranked.select(key, split_col, "epoch", "__pos"))
+    columns = [key, split_col, "epoch", "__pos", *keep]
+    allr = ranked.select(*columns).unionByName(val_ranked.select(*columns))
     batch = ((F.col("__pos") - 1) / F.lit(size)).cast("long").cast("int")
     n_train = next((int(r["count"]) for r in counts if r[split_col] == "train"), 0)
     full = n_train // size
-    keep = (F.col(split_col) != "train") | (batch < F.lit(full))
-    return allr.withColumn("batch", batch).where(keep).select(key, split_col, "epoch", "batch")
+    full_batch = (F.col(split_col) != "train") | (batch < F.lit(full))
+    place = [((F.col("__pos") - 1) % size).cast("int").alias("place")] if keep else []
+    return allr.withColumn("batch", batch).where(full_batch).select(key, split_col, "epoch", "batch", *keep, *place)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import salary_columns
@@ -27,16 +27,18 @@ def ingest_vacancies(spark: SparkSession, base_dir: str, params: Params | None =
 def preprocess_vacancies(spark: SparkSession, base_dir: str, params: Params | None = None) -> DataFrame:
     """Model rows: salary in BYR strictly within bounds, cleaned texts, category codes.
 
-    Written as the preprocessed table. The row counts before (ingested rows)
-    and after are logged and written beside it as ``preprocess_report``.
+    The ingested rows are written first and the model rows are made from them, so the
+    sources are read once. The row counts of both are observed while they are written,
+    logged, and kept beside the tables as ``preprocess_report``.
     """
     ctx = Context(spark, base_dir, params)
-    out = write_table(ctx.preprocessed(), fresh_workspace(spark, "preprocessed"))
-    before, after = ctx.raw().count(), out.count()
-    _log.info("preprocessed %d of %d ingested rows", after, before)
-    report = spark.createDataFrame([("raw", before, 8), ("preprocessed", after, 7)],
-                                   "stage string, rows bigint, columns int")
-    write_table(report, fresh_workspace(spark, "preprocess_report"))
+    before, after = Observation("ingested"), Observation("preprocessed")
+    count = F.count(F.lit(1)).alias("rows")
+    raw = write_table(ctx.raw().observe(before, count), fresh_workspace(spark, "raw"))
+    out = write_table(ctx.preprocess(raw).observe(after, count), fresh_workspace(spark, "preprocessed"))
+    found = [("raw", before.get["rows"], len(raw.columns)), ("preprocessed", after.get["rows"], len(out.columns))]
+    _log.info("preprocessed %d of %d ingested rows", found[1][1], found[0][1])
+    write_table(spark.createDataFrame(found, "stage string, rows bigint, columns int"), fresh_workspace(spark, "preprocess_report"))
     return out
 
 

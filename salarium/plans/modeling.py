@@ -19,6 +19,8 @@ from ..operators import model as M
 from ..operators.features import examples_from_tokens, hashed_text_vectors, tokenize, with_category_vector
 from ..operators.ingest import join_roles
 from ..operators.parallel import spread
+from ..operators.quality import contract_errors
+from ..operators.split import assign_batches
 from ..operators.prepare import attach_roles, clean_vacancy_rows
 from ..operators.versions import latest_per_id
 from ..operators.word_ids import build_vocabulary, encode_words
@@ -26,7 +28,7 @@ from ..session import fresh_workspace
 from ..sources.schemas import SPLIT_NAMES
 from ..sources.sinks import append_new_rows, latest_complete, write_table
 from .context import Context, Params
-from .splits import grouped_split_rows, materialized_preprocessed, read_split, split_rows, write_splits
+from .splits import SPLIT_COLUMNS, grouped_split_rows, materialized_preprocessed, read_split, split_rows, write_splits
 
 EXPERIMENT = "salary-regression"
 REGRESSOR_MODELS = "models-regressor"
@@ -100,11 +102,46 @@ def fuse_features(spark: SparkSession, base_dir: str, params: Params | None = No
     category vector, with the log label."""
     ctx = Context(spark, base_dir, params)
     rows = with_category_vector(ctx.preprocessed(), ctx.vocab)
-    rows = hashed_text_vectors(rows, join_text("title", "description"), width)
+    rows = hashed_text_vectors(rows, join_text("title", "description"), width, keep=["id", "features", "salary"])
     return rows.select("id", F.concat("text_vector", "features").alias("features"),
                        log_target("salary").alias("label"))
 
 
+def write_training_shards(spark: SparkSession, base_dir: str, params: Params | None = None, size: int = 64,
+                          epochs: int = 15, file_batches: int = 64) -> DataFrame:
+    """Write the model examples of every epoch's batches in order, up to
+    ``file_batches`` to a file, and return the manifest: which file holds each batch.
+
+    Rows that break the row contract are left out. Each example is made once and then
+    dealt to the epochs. ``read_batches`` goes on from any batch.
+    """
+    ctx = Context(spark, base_dir, params)
+    run = fresh_workspace(spark, "training_shards")
+    rows = materialized_preprocessed(ctx).where(F.size(contract_errors()) == 0)
+    rows = write_table(split_rows(ctx, rows).withColumn("row", F.monotonically_increasing_id()), f"{run}/rows")
+    placed = assign_batches(rows, "split", "id", size, ctx.params.seed, epochs, content=SPLIT_COLUMNS, keep=["row"])
+    examples = write_table(examples_from_tokens(tokenize(rows.drop("id").withColumnRenamed("row", "id")), ctx.vocab)
+                           .withColumnRenamed("id", "row"), f"{run}/examples")
+    shard = F.floor(F.col("batch") / file_batches).cast("int")
+    dealt = placed.withColumn("shard", shard).join(examples, "row").drop("row")
+    order = ["split", "epoch", "shard"]
+    (dealt.repartition(*order).sortWithinPartitions(*order, "batch", "place")
+     .write.partitionBy(*order).parquet(f"{run}/batches"))
+    written = spark.read.schema(dealt.schema).parquet(f"{run}/batches")
+    manifest = written.groupBy("split", "epoch", "batch").agg(F.count("*").alias("rows"), F.min("_metadata.file_path").alias("file"))
+    return write_table(manifest, f"{run}/manifest")
+
+
+def read_batches(manifest: DataFrame, split: str, epoch: int, start: int = 0) -> DataFrame:
+    """The examples of an epoch from batch ``start`` on, in the order of training; only
+    the files that hold them are read."""
+    wanted = manifest.where((F.col("split") == split) & (F.col("epoch") == epoch) & (F.col("batch") >= start))
+    files = sorted(r["file"] for r in wanted.select("file").distinct().collect())  # of one epoch
+    if not files:
+        raise ValueError(f"no batch of {split}, epoch {epoch}, from {start} on")
+    return manifest.sparkSession.read.parquet(*files).where(F.col("batch") >= start).orderBy("batch", "place")
+
+
 # ---------------------------------------------------------------- training
 
 # Ways to split the preprocessed rows: each row by itself, or whole vacancies.

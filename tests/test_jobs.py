@@ -337,3 +337,23 @@ def test_hashed_text_vectors_are_normalised(spark):
     for r in rows:
         norm = math.sqrt(sum(x * x for x in r["text_vector"]))
         assert norm == pytest.approx(1.0, rel=1e-5) or norm == 0.0
+
+
+def test_training_shards_hold_the_assigned_batches_in_order(spark):
+    small = base("sf0.001")
+    manifest = modeling.write_training_shards(spark, small, epochs=2, size=4, file_batches=2)
+    assert manifest.columns == ["split", "epoch", "batch", "rows", "file"]
+    found = {(r["split"], r["epoch"], r["batch"]): r for r in manifest.collect()}
+    splits_of = {s: [r for r in found.values() if r["split"] == s] for s in ("train", "val", "test")}
+    assert {r["epoch"] for r in splits_of["train"]} == {1, 2} and {r["epoch"] for r in splits_of["val"] + splits_of["test"]} == {0}
+    assert all(r["rows"] == 4 for r in splits_of["train"])
+    last = max(b for s, e, b in found if (s, e) == ("train", 1))
+    whole = modeling.read_batches(manifest, "train", 1).collect()
+    rest = modeling.read_batches(manifest, "train", 1, start=3).collect()
+    assert len(whole) == 4 * (last + 1) and rest == whole[12:] != []
+    assert [(r["batch"], r["place"]) for r in whole] == [(b, i) for b in range(last + 1) for i in range(4)]
+    assert len(whole[0]["input_ids"]) == len(whole[0]["attention_mask"]) == 256
+    again = modeling.read_batches(modeling.write_training_shards(spark, small, epochs=2, size=4), "train", 1).collect()
+    assert [r["input_ids"] for r in again] == [r["input_ids"] for r in whole]  # the same seed, another number of files
+    other = modeling.read_batches(manifest, "train", 2).collect()
+    assert [r["input_ids"] for r in other] != [r["input_ids"] for r in whole]

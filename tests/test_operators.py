@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from salarium.operators import model as M
 from salarium.operators.metrics import evaluate
 from salarium.operators.quality import contract_errors
 from salarium.operators.quantiles import approx_quantiles, exact_quantiles, quantile_bins
@@ -262,3 +263,15 @@ def test_change_from_a_pay_of_zero_is_null(spark):
     rows = [(1, dt.datetime(2024, 1, 1), 0.0), (1, dt.datetime(2024, 2, 1), 500.0)]
     out = salary_changes(spark.createDataFrame(rows, "id long, scraped_at timestamp, salary_byr double"))
     assert [tuple(r) for r in out.collect()] == [(1, 0.0, 500.0, None)]
+
+
+def test_factorization_machines_learn_pairs_of_categories(spark):
+    """A made-up label that depends on two categories together, and on neither alone."""
+    rows = [(i, i % 4, i // 4 % 3, i % 5, 8.0 if (i % 4 >= 2) != (i // 4 % 3 == 0) else 7.0) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, experience int, employment int, role int, label double")
+    settings = [M.ModelSettings(name="linear", use_text=False, reg_param=0.0),
+                M.ModelSettings(name="fm", use_text=False, estimator="fm", reg_param=0.0, max_iter=100)]
+    found, best, models = M.select_model(df.where("id % 7 > 1"), df.where("id % 7 <= 1"), settings)
+    r2 = {r[0]: r[3] for r in found}
+    assert best == 1 and r2["fm"] > 0.9 and r2["linear"] < 0.5
+    assert M.losses(M.score(models[1], df))["r2"] > 0.9
