@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 _MARKS = "".join(c for c in punctuation if c != "'")  # an apostrophe can start a piece of its own
 _WORD_STARTS = re.compile(r"(?= \S)")
 _encoders: dict[int, TextEncoder] = {}
