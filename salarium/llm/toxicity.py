@@ -1,13 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-A model holds a bounded sample of labelled texts as TF-IDF vectors over the
-terms that set the two labels apart. A term is a word or its first four or
-five letters, so inflected forms of a stem count as one. The examples lie in an
-inverted index that is cut into blocks with the largest weight of each term;
-a search visits blocks in the order of their best possible cosine and stops
-when no block left can beat the k-th example found, which makes it exact. The
-neighbours vote by their cosine, and isotonic regression over leave-one-out
-votes turns votes into probabilities.
+A model holds a bounded sample of labelled texts as TF-IDF vectors over all terms
+that at least two of them share, stop words apart. A term is a word or its first four or five
+letters, so inflected forms of a stem count as one. Terms that set the two labels
+apart weigh five times as much as others, so that an insult counts for more than
+the topic of a text. Search is exact: an inverted index gives the part of the
+cosine that comes from rarer terms, blocks of examples with the largest weight of
+each frequent term bound the rest, and only examples whose bound reaches the k-th
+best are scored in full. The neighbours vote by their cosine, and isotonic
+regression over leave-one-out votes turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from .common import stored
 
 _WORD = re.compile(r"\w+")
 BLOCK = 64
+FREQUENT = 0.03  # share of the examples above which a term is frequent, and a stop word unless it sets the labels apart
+ORDINARY = 0.2  # weight of terms that do not set the labels apart
 
 
 def _terms(word: str) -> set[str]:
@@ -32,84 +35,95 @@ def _terms(word: str) -> set[str]:
 
 
 class BlockMaxIndex:
-    """Exact cosine search over bounded sets of sparse unit vectors."""
+    """Exact cosine search over a bounded set of sparse unit vectors."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         """``vectors``: term numbers and weights of each example."""
         self.size = len(vectors)
-        self.n_blocks = -(-self.size // BLOCK)
-        doc = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
-        term = np.concatenate([t for t, _ in vectors] or [np.zeros(0, np.int64)]).astype(np.int64)
+        doc = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])
+        term = np.concatenate([t for t, _ in vectors] or [np.zeros(0)]).astype(np.int32)
         weight = np.concatenate([w for _, w in vectors] or [np.zeros(0)])
-        order = np.lexsort((doc, term))
-        self.doc, self.weight = doc[order], weight[order]
-        key = term[order] * self.n_blocks + self.doc // BLOCK
-        self.at = np.searchsorted(key, np.arange(n_terms * self.n_blocks + 1))
-        self.top = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.top.ravel(), key, self.weight)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1):
+        often = np.flatnonzero(np.bincount(term, minlength=n_terms) > max(FREQUENT * self.size, 2))
+        self.column = np.full(n_terms, -1, np.int32)  # of a frequent term in ``table``
+        self.column[often] = np.arange(len(often))
+        column = self.column[term]
+        blocks = -(-self.size // BLOCK)
+        self.table = np.zeros((blocks * BLOCK, len(often)))
+        self.table[doc[column >= 0], column[column >= 0]] = weight[column >= 0]
+        self.top = self.table.reshape(blocks, BLOCK, len(often)).max(axis=1)
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.doc, self.weight = doc[rare], weight[rare]
+        self.start = np.searchsorted(term[rare], np.arange(n_terms + 1))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[list, np.ndarray]:
         """The ``k`` examples of the largest positive cosine (ties: first ones) and their cosines."""
-        best: list[tuple[float, int]] = []
-        bound = weights @ self.top[terms]
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < -best[-1][0] - 1e-9:
-                break
-            score = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                lo, hi = self.at[t * self.n_blocks + b], self.at[t * self.n_blocks + b + 1]
-                score[self.doc[lo:hi] - b * BLOCK] += w * self.weight[lo:hi]
-            best += [(-round(score[i], 9), b * BLOCK + int(i)) for i in np.nonzero(score)[0] if b * BLOCK + i != skip]
-            best = sorted(best)[:k]
-        return [i for _, i in best], np.array([-s for s, _ in best])
+        column = self.column[terms]
+        often, rare = column >= 0, terms[column < 0]
+        column, often_weights = column[often], weights[often]
+        first, n = self.start[rare], self.start[rare + 1] - self.start[rare]
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        part = np.bincount(self.doc[at], self.weight[at] * np.repeat(weights[~often], n), minlength=len(self.table))
+        bound = part + np.repeat(self.top[:, column] @ often_weights, BLOCK)
+        bound[self.size:] = 0
+        if skip >= 0:
+            bound[skip] = 0
+
+        def cosines(ids):
+            return np.round(part[ids] + self.table[ids[:, None], column] @ often_weights, 9)
+
+        guess = np.argpartition(-bound, min(k, self.size) - 1)[:k]
+        least = cosines(guess).min() if bound[guess].min() > 0 else 0.0
+        ids = np.flatnonzero((bound > 0) & (bound >= least - 1e-8))
+        score = cosines(ids)
+        order = np.lexsort((ids, -score))[:k]
+        order = order[score[order] > 0]
+        return ids[order].tolist(), score[order]
 
 
 @dataclass
 class ToxicityModel:
     """``score(text)`` gives the probability of label 1 and the examples behind it."""
     terms: dict[str, int]
-    idf: np.ndarray
+    weights: np.ndarray
     index: BlockMaxIndex
     example_ids: list
     labels: np.ndarray
     k: int
     base_rate: float
     steps: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-    heads: set[str] = field(default_factory=set)
-    seen: dict = field(default_factory=dict)
-
-    def __post_init__(self):
-        self.heads = {t[:4] for t in self.terms}
-
-    def counts(self, text: str | None) -> tuple:
-        """Known terms of a text with their counts, by term number."""
-        heads, terms = self.heads, self.terms
-        hits = Counter(w for w in _WORD.findall((text or "").lower()) if w[:4] in heads)
-        found: Counter = Counter()
-        for word, n in hits.items():
-            for t in _terms(word):
-                if t in terms:
-                    found[terms[t]] += n
-        return tuple(sorted(found.items()))
-
-    def vector(self, counts: tuple) -> tuple[np.ndarray, np.ndarray]:
-        t, n = np.array(counts, np.int64).reshape(-1, 2).T
-        w = (1 + np.log(n)) * self.idf[t]
+    known: dict = field(default_factory=dict, repr=False)  # term numbers of words met lately
+
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms of a text, rising, and how often each occurs."""
+        words = Counter(_WORD.findall((text or "").lower()))
+        found: dict[int, int] = {}
+        for word, n in words.items():
+            ids = self.known.get(word)
+            if ids is None:
+                if len(self.known) >= 200_000:
+                    self.known.clear()
+                ids = self.known[word] = tuple(self.terms[t] for t in _terms(word) if t in self.terms)
+            for i in ids:
+                found[i] = found.get(i, 0) + n
+        t = np.fromiter(found.keys(), np.int32, len(found))
+        order = np.argsort(t)
+        return t[order], np.fromiter(found.values(), np.int32, len(found))[order]
+
+    def vector(self, t: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        w = (1 + np.log(n)) * self.weights[t]
         return t, w / max(np.sqrt((w * w).sum()), 1e-12)
 
-    def vote(self, counts: tuple, skip: int = -1) -> tuple[float | None, list]:
-        ids, cosine = self.index.nearest(*self.vector(counts), self.k, skip) if counts and self.index.size else ([], [])
-        return (float((cosine * self.labels[ids]).sum() / cosine.sum()) if len(ids) else None), ids
+    def vote(self, vector: tuple[np.ndarray, np.ndarray], skip: int = -1) -> tuple[float | None, list]:
+        """Share of label 1 among the nearest examples, None without any."""
+        if not len(vector[0]) or not self.index.size:
+            return None, []
+        ids, cosine = self.index.nearest(*vector, self.k, skip)
+        return (float(cosine @ self.labels[ids] / cosine.sum()) if len(ids) else None), ids
 
     def score(self, text: str | None) -> tuple[float, list]:
-        key = self.counts(text)
-        if key not in self.seen:
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            vote, ids = self.vote(key)
-            score = self.base_rate if vote is None else float(np.interp(vote, *self.steps))
-            self.seen[key] = score, [self.example_ids[i] for i in ids]
-        return self.seen[key]
+        vote, ids = self.vote(self.vector(*self.counts(text)))
+        return self.base_rate if vote is None else float(np.interp(vote, *self.steps)), [self.example_ids[i] for i in ids]
 
 
 def _isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,67 +144,66 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, k: int =
     """Fit on the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     At most ``max_examples`` labelled rows are used, those of the lowest hash of
-    doc_id, which bounds what the model holds; of their terms, all that set the
-    labels apart are kept.
-    Copies of a text count once, rows with a null doc_id or label are skipped and a
-    null text is empty. With no labelled rows every score is 0.
+    doc_id, which bounds what the model holds. Copies of a text count once, with
+    label 1 if any of them has it; rows with a null doc_id or label are skipped and
+    a null text is empty. With no labelled rows every score is 0.
     """
     ids = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-           .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["text"]), "toxicity-examples")
+           .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    examples = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(ids), "doc_id")
+                      .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "toxicity-examples")
 
     def document_counts(batches):
         seen, toxic = Counter(), Counter()
         for b in batches:
             for text, label in zip(b.text, b.toxic):
-                own = set().union(*map(_terms, set(_WORD.findall((text or "").lower()))))
+                own = set().union(*map(_terms, set(_WORD.findall(text.lower()))))
                 seen.update(own)
                 if label:
                     toxic.update(own)
-        yield pd.DataFrame({"term": list(seen), "n": list(seen.values()), "hit": [toxic[t] for t in seen]})
+        if seen:
+            yield pd.DataFrame({"term": list(seen), "n": list(seen.values()), "hit": [toxic[t] for t in seen]})
 
     n, positive = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    chosen = _telling_terms(examples.mapInPandas(document_counts, "term string, n long, hit long"), n, positive) if 0 < positive < n else []
-    terms = {r["term"]: i for i, r in enumerate(chosen)}
-    idf = np.array([np.log((1 + n) / (1 + r["n"])) + 1 for r in chosen])
-    model = ToxicityModel(terms, idf, BlockMaxIndex([], len(terms)), [], np.zeros(0), k, positive / n if n else 0.0)
+    chosen = _weighed_terms(examples.mapInPandas(document_counts, "term string, n long, hit long"), n, positive).toArrow()
+    terms = {t: i for i, t in enumerate(chosen["term"].to_pylist())}
+    model = ToxicityModel(terms, chosen["weight"].to_numpy(), BlockMaxIndex([], len(terms)), [], np.zeros(0), k,
+                          positive / n if n else 0.0)
 
     def vectors(batches):
         for b in batches:
             counts = [model.counts(t) for t in b.text]
-            yield pd.DataFrame({"doc_id": b.doc_id, "toxic": b.toxic, "term": [[t for t, _ in c] for c in counts],
-                                "n": [[x for _, x in c] for c in counts]})
+            yield pd.DataFrame({"doc_id": b.doc_id, "toxic": b.toxic, "term": [t for t, _ in counts], "n": [n for _, n in counts]})
 
     kind = dict(examples.dtypes)["doc_id"]
-    rows = examples.mapInPandas(vectors, f"doc_id {kind}, toxic int, term array<int>, n array<int>").collect() if terms else []
-    rows.sort(key=lambda r: (list(r["term"]), r["doc_id"]))  # examples that share terms fall into the same blocks
-    known = [r for r in rows if r["term"]]
-    empty = [r["toxic"] for r in rows if not r["term"]]
-    if known:
-        own = [tuple(zip(r["term"], r["n"])) for r in known]
-        model.index = BlockMaxIndex([model.vector(c) for c in own], len(terms))
-        model.example_ids, model.labels = [r["doc_id"] for r in known], np.array([r["toxic"] for r in known])
-        votes = [(v, y) for i, (c, y) in enumerate(zip(own, model.labels)) if (v := model.vote(c, skip=i)[0]) is not None]
-        if votes:
-            model.steps = _isotonic(*map(np.array, zip(*votes)))
-        model.base_rate = (sum(empty) + model.base_rate) / (len(empty) + 1)
+    rows = examples.mapInPandas(vectors, f"doc_id {kind}, toxic int, term array<int>, n array<int>").orderBy("doc_id").toArrow()
+    found = [model.vector(t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(rows["term"], rows["n"])]
+    model.index = BlockMaxIndex(found, len(terms))
+    model.example_ids, model.labels = rows["doc_id"].to_pylist(), rows["toxic"].to_numpy()
+    votes = [(v, y) for i, (x, y) in enumerate(zip(found, model.labels)) if (v := model.vote(x, skip=i)[0]) is not None]
+    if votes:
+        model.steps = _isotonic(*map(np.array, zip(*votes)))
+    unknown = model.labels[[not len(t) for t, _ in found]] if found else model.labels
+    model.base_rate = float((unknown.sum() + model.base_rate) / (len(unknown) + 1))
     return model
 
 
-def _telling_terms(counts: DataFrame, n: int, positive: int) -> list:
-    """Terms at least twice as frequent in texts of label 1, by the likelihood
-    ratio test against chance, corrected for the number of terms tested. A word
-    whose beginning tells as much is left out."""
+def _weighed_terms(counts: DataFrame, n: int, positive: int) -> DataFrame:
+    """Terms of at least two texts, without stop words, and their weight: the inverse document frequency,
+    in full for terms at least twice as frequent in texts of label 1 by the likelihood
+    ratio test against chance, corrected for the number of terms tested."""
     def part(observed, expected):
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
-    hit, seen, rate = F.col("hit"), F.col("n"), positive / n
-    tested = stored(counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hit").alias("hit")).where("n >= 3")
-                    .withColumn("g2", 2 * (part(hit, seen * rate) + part(seen - hit, seen * (1 - rate)))), "toxicity-terms")
-    least = 2 * np.log(20 * max(tested.count(), 1))
-    rows = (tested.where((F.col("g2") >= float(least)) & (hit >= 2 * rate * seen))
-            .orderBy(F.desc("g2"), "term").collect())
-    share = {r["term"]: r["hit"] / r["n"] for r in rows}
-    return [r for r in rows if not any(share.get(r["term"][:k], 0) >= 0.9 * share[r["term"]] for k in (4, 5) if len(r["term"]) > k)]
+    hit, seen, rate = F.col("hit"), F.col("n"), positive / max(n, 1)
+    shared = stored(counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("hit").alias("hit")).where("n >= 2"), "toxicity-terms")
+    least = 2 * np.log(20 * max(shared.where("n >= 3").count(), 1))
+    telling = F.lit(False)
+    if 0 < positive < n:
+        g2 = 2 * (part(hit, seen * rate) + part(seen - hit, seen * (1 - rate)))
+        telling = (seen >= 3) & (g2 >= float(least)) & (hit >= 2 * rate * seen)
+    idf = F.log((1 + n) / (1 + seen)) + 1
+    return (shared.where(telling | (seen <= max(FREQUENT * n, 2))).orderBy("term")
+            .select("term", (idf * F.when(telling, 1.0).otherwise(ORDINARY)).alias("weight")))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:

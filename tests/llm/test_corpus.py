@@ -45,23 +45,35 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert out == [f"é <secret>' <secret> <secret> <secret> user_total_count_name token: x", None, "", "plain"]
 
 
-def test_block_max_search_is_exact():
+@pytest.mark.parametrize("n_terms", [30, 150, 2000])  # all terms frequent, some, none
+def test_block_max_search_is_exact(n_terms):
     rng = np.random.default_rng(2)
     vectors = []
     for _ in range(300):
-        t = np.sort(rng.choice(30, rng.integers(1, 6), replace=False))
+        t = np.unique((rng.random(rng.integers(1, 12)) ** 2 * n_terms).astype(int))
         w = rng.random(len(t)) + 0.1
         vectors.append((t, w / np.sqrt((w * w).sum())))
-    dense = np.zeros((300, 30))
+    dense = np.zeros((300, n_terms))
     for row, (t, w) in zip(dense, vectors):
         row[t] = w
-    index = toxicity.BlockMaxIndex(vectors, 30)
+    index = toxicity.BlockMaxIndex(vectors, n_terms)
     for i in range(0, 300, 7):
         score = np.round(dense @ dense[i], 9)
         want = [j for j in np.lexsort((np.arange(300), -score)) if j != i and score[j] > 0][:10]
         assert index.nearest(*vectors[i], 10, skip=i)[0] == want
 
 
+def test_toxicity_gives_evidence_for_ordinary_texts(spark):
+    rng = random.Random(5)
+    rows = [(i, words(rng, 12, 2000) + (" grumble" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(500)]
+    table = spark.createDataFrame([*rows, (500, rows[0][1], 0), (501, None, None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table.select("doc_id", "toxic"))
+    assert len(model.example_ids) == 500  # a copy counts once, and keeps label 1
+    scored = [(label, *model.score(text)) for _, text, label in rows]
+    assert all(evidence for _, _, evidence in scored)
+    assert all((score >= 0.5) == bool(label) for label, score, _ in scored)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, 60) + (f" grumble{rng.choice(['', 's', 'r'])}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
