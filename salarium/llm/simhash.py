@@ -73,14 +73,16 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b) of ids whose fingerprints differ in at most ``max_bits`` bits.
 
     ``prints`` holds distinct fingerprints ``print`` with an ``id`` each; a pair
-    is returned once, whatever the order of its ids.
+    is returned once, whatever the order of its ids. Each fingerprint has dozens of
+    cells, far more than Spark expects from the size of ``prints``, so the join is told
+    to shuffle: a broadcast would gather all cells in the driver.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     own = prints.select(F.col("id").alias("a"), F.col("print").alias("p"), F.explode(_cells(F.col("print"))).alias("cell"))
     near = own.select(F.col("a").alias("b"), F.col("p").alias("q"), F.explode(_near_cells(F.col("cell"))).alias("cell"))
     close = (F.col("p") < F.col("q")) & (F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_bits)
-    return own.join(near, "cell").where(close).select("a", "b").distinct()
+    return own.join(near.hint("merge"), "cell").where(close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

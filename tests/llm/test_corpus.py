@@ -96,6 +96,12 @@ def test_toxicity_knows_every_telling_word(spark):
     assert all(model.score(word)[0] >= 0.5 for word in rude)
 
 
+def test_simhash_cells_are_not_gathered_in_the_driver(spark):
+    prints = spark.range(10).select("id", F.xxhash64("id").alias("print"))
+    plan = simhash.links(prints, 4)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_simhash_links_and_groups(spark):
     rng = random.Random(4)
     prints = {rng.getrandbits(64) for _ in range(150)}
