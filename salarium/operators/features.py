@@ -4,6 +4,8 @@ Tokenization is the one step that needs a Python library: it runs as an
 Arrow-batched pandas UDF, with the tokenizer definition shipped once per
 executor through a broadcast variable and loaded once per Python worker.
 Whole texts are tokenized; only the produced ids are cut to the model window.
+Texts are encoded one after another, as the library's result for a text takes many
+times the memory of its ids.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +29,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 START_TOKEN = "<|startoftext|>"
 END_TOKEN = "<|endoftext|>"
 
-_LOADED: dict[int, object] = {}
+_LOADED: dict[str, object] = {}  # tokenizers of this Python worker by their definition
 
 
 def _tokenizer_json(name_or_path: str) -> str:
@@ -42,20 +45,21 @@ def token_ids(spark: SparkSession, text: Column, tokenizer: str = DEFAULT_TOKENI
     """``array<int>`` of subword ids: start token, ids of the whole text cut to
     ``max_length - 2``, end token. Null text is tokenized as empty."""
     bc = spark.sparkContext.broadcast(_tokenizer_json(tokenizer))
-    key = id(bc)
     budget = max_length - 2
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts):
         import pandas as pd
         from tokenizers import Tokenizer
-        tok = _LOADED.get(key)
+        tok = _LOADED.get(bc.value)
         if tok is None:
-            tok = Tokenizer.from_str(bc.value)
-            _LOADED[key] = tok
+            tok = _LOADED[bc.value] = Tokenizer.from_str(bc.value)
         start, end = tok.token_to_id(START_TOKEN), tok.token_to_id(END_TOKEN)
-        enc = tok.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-        return pd.Series([[start, *e.ids[:budget], end] for e in enc])
+
+        def ids(text):
+            encoding, = tok.encode_batch_fast([text], add_special_tokens=False)
+            return np.array([start, *encoding.ids[:budget], end], np.int32)
+        return pd.Series([ids(t) for t in texts.fillna("")], dtype=object)
 
     return encode(text)
 

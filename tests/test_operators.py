@@ -3,10 +3,15 @@
 import datetime as dt
 import math
 import random
+import resource
+import sys
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salarium.operators import model as M
+from salarium.operators.features import token_ids
 from salarium.operators.metrics import evaluate
 from salarium.operators.quality import contract_errors
 from salarium.operators.quantiles import approx_quantiles, exact_quantiles, quantile_bins
@@ -275,3 +280,19 @@ def test_factorization_machines_learn_pairs_of_categories(spark):
     r2 = {r[0]: r[3] for r in found}
     assert best == 1 and r2["fm"] > 0.9 and r2["linear"] < 0.5
     assert M.losses(M.score(models[1], df))["r2"] > 0.9
+
+
+def test_encoding_long_texts_takes_little_memory(spark):
+    peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024
+
+    @F.pandas_udf("string")
+    def before(texts: pd.Series) -> pd.Series:
+        sys.peak_before = peak()
+        return texts
+
+    @F.pandas_udf("double")
+    def grown(ids: pd.Series) -> pd.Series:
+        return pd.Series(peak() - sys.peak_before, index=ids.index)
+
+    texts = spark.range(1500, numPartitions=1).select(F.repeat(F.concat(F.lit("word "), F.col("id").cast("string"), F.lit(" ")), 500).alias("text"))
+    assert texts.select(grown(token_ids(spark, before("text"))).alias("mb")).agg(F.max("mb")).first()[0] < 100
