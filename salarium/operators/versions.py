@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_prefix, month_start, utc_date
+from ..session import fresh_workspace
+from ..sources.sinks import write_table
 from .ranking import positions, range_bucket
 
 VACANCY_COLUMNS = ["id", "published_at", "description", "title", "employment", "experience",
@@ -55,22 +57,25 @@ def version_history(df: DataFrame) -> DataFrame:
     scrape time, then a content hash) comes from sub-bucketed ranking over
     time ranges, and the previous scrape and the next version are found by
     joins on the unique (id, position) keys, so an id scraped very often is
-    spread over many tasks instead of one window.
+    spread over many tasks instead of one window. All this moves only ids, times
+    and hashes; the written scrapes give the contents to the finished versions.
     """
+    content = [F.col(c) for c in CONTENT_COLUMNS]
     d = df.select(*VACANCY_COLUMNS).distinct()
-    d = d.withColumn("__t", F.unix_micros("scraped_at")) \
-        .withColumn("__tie", F.xxhash64(*[F.col(c) for c in CONTENT_COLUMNS])) \
-        .withColumn("__c", F.struct(*[F.col(c) for c in CONTENT_COLUMNS]))
-    order = ["__t", "__tie", *CONTENT_COLUMNS]
-    ranked = positions(d, ["id"], range_bucket(d, "__t", tie=F.col("__tie")), order, out="__pos")
+    d = d.withColumn("__tie", F.xxhash64(*content)) \
+        .withColumn("__c", F.xxhash64(*[c.isNull() for c in content], *content)) \
+        .withColumn("__row", F.monotonically_increasing_id())
+    d = write_table(d, fresh_workspace(df.sparkSession, "distinct_scrapes"))
+    slim = d.select("id", "scraped_at", F.unix_micros("scraped_at").alias("__t"), "__tie", "__c", "__row")
+    ranked = positions(slim, ["id"], range_bucket(slim, "__t", tie=F.col("__tie")), ["__t", "__tie", "__c"], out="__pos")
     prev = ranked.select("id", (F.col("__pos") + 1).alias("__pos"), F.col("__c").alias("__prev"))
     linked = ranked.join(prev, ["id", "__pos"], "left")
-    starts = linked.where(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.col("__c")))
+    starts = linked.where(F.col("__prev").isNull() | (F.col("__prev") != F.col("__c")))
     numbered = positions(starts, ["id"], F.shiftright(F.col("__pos"), 12), ["__pos"], out="__v")
     nxt = numbered.select("id", (F.col("__v") - 1).alias("__v"), F.col("scraped_at").alias("valid_to"))
-    out = numbered.join(nxt, ["id", "__v"], "left")
-    return out.select("id", F.col("__v").cast("int").alias("version"), F.col("scraped_at").alias("valid_from"),
-                      "valid_to", *CONTENT_COLUMNS)
+    out = numbered.join(nxt, ["id", "__v"], "left").select("__row", "__v", "valid_to")
+    return out.join(d, "__row").select("id", F.col("__v").cast("int").alias("version"), F.col("scraped_at").alias("valid_from"),
+                                       "valid_to", *CONTENT_COLUMNS)
 
 
 def salary_changes(parsed: DataFrame) -> DataFrame:
