@@ -20,6 +20,7 @@ from salarium.operators.versions import latest_per_id
 from salarium.operators.word_ids import build_vocabulary, encode_words
 from salarium.plans import boards, reports
 from salarium.plans.context import Context
+from salarium.session import checkpoint_root
 
 
 class Sets:
@@ -55,6 +56,30 @@ def runs(text, size=5):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))}
 
 
+def test_near_copies_write_texts_once(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.getrandbits(24):x}" for _ in range(1000)) for _ in range(400)]
+    root = checkpoint_root(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+    before = size()
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    assert copy_groups(rows, "text").where("group_size = 1").count() == 400
+    assert size() - before < 1.5 * sum(map(len, texts))
+
+
+def test_merged_boards_find_the_latest_postings_once(spark, sf_small, monkeypatch):
+    postings, seen = boards._postings, spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        seen.add(1)
+        return i
+
+    monkeypatch.setattr(boards, "_postings", lambda ctx: postings(ctx).withColumn("id", counted("id")))
+    boards.merge_boards(spark, sf_small)
+    assert seen.value == postings(Context(spark, sf_small)).count()
+
+
 def test_near_copies_against_all_pairs(spark):
     """Made-up advertisements: edited copies, a hot text with many variants, shared paragraphs."""
     rng = random.Random(2)

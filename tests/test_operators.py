@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 import resource
 import sys
 
@@ -296,3 +297,13 @@ def test_encoding_long_texts_takes_little_memory(spark):
 
     texts = spark.range(1500, numPartitions=1).select(F.repeat(F.concat(F.lit("word "), F.col("id").cast("string"), F.lit(" ")), 500).alias("text"))
     assert texts.select(grown(token_ids(spark, before("text"))).alias("mb")).agg(F.max("mb")).first()[0] < 100
+
+
+def test_version_history_moves_texts_once(spark):
+    rows = [(i % 5, "2024-01-01", f"text {i}", "t", "e", "x", None, dt.datetime(2024, 1, 1 + i)) for i in range(20)]
+    history = version_history(spark.createDataFrame(rows, "id long, published_at string, description string, title string, employment string, "
+                                                          "experience string, salary string, scraped_at timestamp"))
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(history._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and sum("description" in columns for columns in moved) <= 1
+    assert history.count() == 20
