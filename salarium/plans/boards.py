@@ -69,7 +69,7 @@ def merge_boards(spark: SparkSession, base_dir: str, params: Params | None = Non
     """
     ctx = Context(spark, base_dir, params)
     run = fresh_workspace(spark, "merged_boards")
-    postings = _postings(ctx)
+    postings = write_table(_postings(ctx), f"{run}/postings")  # read four times below
     groups = write_table(repost_groups(postings), f"{run}/groups")
     dated = (with_salary(postings, ctx.rates).withColumn("date", date_prefix("published_at"))
              .where(F.col("date").isNotNull() & ctx.params.bounds.contains(F.col("salary_byr"))))
