@@ -5,16 +5,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cached_property
 from string import punctuation
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CACHED_WORDS = 300_000
 _MARKS = "".join(c for c in punctuation if c != "'")  # an apostrophe can start a piece of its own
 _WORD_STARTS = re.compile(r"(?= \S)")
-_encoders: dict[int, TextEncoder] = {}
 
 # Byte-level BPE writes each byte as one character: printable ones as themselves,
 # the others as the characters from 256 on.
@@ -118,19 +118,28 @@ class _Words(dict):
         return self[letters] + self._marks[marks]
 
 
+class _Definition:
+    """A tokenizer's definition and, from its first use on, the encoder. Spark drops both
+    from a Python worker whose next task does without this tokenizer, and the words that the
+    encoder keeps go with them."""
+
+    def __init__(self, text: str):
+        self._text = text
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self._text)
+
+
 class SharedTokenizer:
     """A tokenizer file, sent to the executors once and parsed once per Python worker."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         with open(path or tokenizer_path(), encoding="utf-8") as f:
-            self._definition = spark.sparkContext.broadcast(f.read())
+            self._definition = spark.sparkContext.broadcast(_Definition(f.read()))
 
     def encoder(self) -> TextEncoder:
-        definition = self._definition.value
-        key = hash(definition)
-        if key not in _encoders:
-            _encoders[key] = TextEncoder(definition)
-        return _encoders[key]
+        return self._definition.value.encoder
 
 
 def token_ids(text: Column | str, tokenizer: SharedTokenizer, end_id: int | None = None) -> Column:
@@ -138,8 +147,8 @@ def token_ids(text: Column | str, tokenizer: SharedTokenizer, end_id: int | None
     with ``end_id`` behind them if given. A null text is empty."""
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def encoded(texts: pa.Array) -> pa.Array:
         encode = tokenizer.encoder()
-        return pd.Series([encode(t) + end for t in texts], dtype=object)
+        return pa.array([encode(t.as_py()) + end for t in texts], pa.binary())  # one text at a time, without a copy of all
     return encoded(text)

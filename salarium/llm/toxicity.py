@@ -19,7 +19,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -53,7 +54,7 @@ class BlockMaxIndex:
         self.top = self.table.reshape(blocks, BLOCK, len(often)).max(axis=1)
         rare = np.flatnonzero(column < 0)
         rare = rare[np.argsort(term[rare], kind="stable")]
-        self.doc, self.weight = doc[rare], weight[rare]
+        self.doc, self.weight = doc[rare].astype(np.min_scalar_type(self.size)), weight[rare]
         self.start = np.searchsorted(term[rare], np.arange(n_terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[list, np.ndarray]:
@@ -208,9 +209,14 @@ def _weighed_terms(counts: DataFrame, n: int, positive: int) -> DataFrame:
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """Struct of ``score`` (probability of label 1) and ``evidence`` (doc_ids of
-    the nearest examples, nearest first) of each text."""
-    @F.pandas_udf("score double, evidence array<string>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        rows = [model.score(t) for t in texts]
-        return pd.DataFrame({"score": [s for s, _ in rows], "evidence": [[str(i) for i in e] for _, e in rows]})
+    the nearest examples, nearest first) of each text. A Python worker loads the model
+    once for all its tasks; as part of the function it would hold it twice."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<score: double, evidence: array<string>>")
+    def scored(texts: pa.Array) -> pa.Array:
+        score = shared.value.score
+        rows = [score(t.as_py()) for t in texts]  # one text at a time, without a copy of all
+        return pa.StructArray.from_arrays([pa.array([s for s, _ in rows], pa.float64()),
+                                           pa.array([[str(i) for i in e] for _, e in rows], pa.list_(pa.string()))], ["score", "evidence"])
     return scored(text)

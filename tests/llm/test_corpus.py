@@ -2,6 +2,7 @@
 small tables with nulls, empty and long texts, ties and repeated rows. All texts,
 credentials and labels here are made up for the tests."""
 
+import gc
 import itertools
 import math
 import os
@@ -96,6 +97,32 @@ def test_toxicity_knows_every_telling_word(spark):
     assert all(model.score(word)[0] >= 0.5 for word in rude)
 
 
+class Counting:
+    """Stands in for a model and scores a text by how many it has seen."""
+    seen = 0
+
+    def score(self, text):
+        self.seen += 1
+        return float(self.seen), []
+
+
+def test_toxicity_model_is_loaded_once_per_worker(spark):
+    one_each = spark.createDataFrame(spark.sparkContext.parallelize([("a",)] * 64, 64), "text string")
+    found = one_each.select(toxicity.toxicity("text", Counting())["score"].alias("s"))
+    assert found.agg(F.max("s")).first()[0] > 1  # 64 tasks of one text on far fewer workers
+
+
+def test_workers_drop_a_tokenizer_that_is_not_in_use(spark):
+    def held(batches):
+        gc.collect()
+        encoders = sum(type(x).__name__ == "TextEncoder" for x in gc.get_objects())
+        yield from (b.assign(id=encoders) for b in batches)
+
+    encoded = docs_of(spark, ["one two"] * 16).repartition(8).select(tokens.token_ids("text", tokens.SharedTokenizer(spark)).alias("ids"))
+    assert encoded.where("length(ids) > 0").count() == 16
+    assert spark.range(0, 64, 1, 16).mapInPandas(held, "id long").agg(F.max("id")).first()[0] == 0
+
+
 def test_simhash_cells_are_not_gathered_in_the_driver(spark):
     prints = spark.range(10).select("id", F.xxhash64("id").alias("print"))
     plan = simhash.links(prints, 4)._jdf.queryExecution().toString()
