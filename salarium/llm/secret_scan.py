@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import limit_text_batches
 from .secret_samples import labelled_samples
 
 KINDS = ("assign", "access", "hex", "random")
@@ -121,6 +122,7 @@ def train_on_corpus(docs: DataFrame, samples: list[tuple[str, bool]] | None = No
     """Fit the models on labelled ``samples`` (string, random or not), together with
     every long run of ``docs.text``: those that a fixed pattern covers are random,
     the others are ordinary text. ``held_out`` samples set the threshold."""
+    limit_text_batches()
     samples, held_out = samples or labelled_samples(20_000, seed=1), held_out or labelled_samples(5_000, seed=2)
 
     def counts(batches):
@@ -170,6 +172,8 @@ def find_spans(text: str | None, model: SecretModel) -> list[tuple[str, int, int
 
 def secret_spans(text: Column | str, model: SecretModel) -> Column:
     """Column of the secret spans of each text; never null."""
+    limit_text_batches()
+
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in find_spans(t, model)] for t in texts],
@@ -181,6 +185,8 @@ def redact(docs: DataFrame, model: SecretModel, mark: str = "<secret>") -> DataF
     """``docs`` with every secret in ``text`` replaced by ``mark``; other rows
     and columns stay as they are, null texts stay null. Overlapping spans are
     replaced by one mark."""
+    limit_text_batches()
+
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
         return pd.Series([_without(t, find_spans(t, model), mark) for t in texts], dtype=object)

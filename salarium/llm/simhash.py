@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .common import stored
+from .common import limit_text_batches, stored
 
 PART_BITS = (22, 22, 20)
 MAX_BITS = 5  # with three parts, a distance of 6 may have no part within 1
@@ -42,6 +42,8 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(text: Column | str, shingle_words: int) -> Column:
     """Column of the fingerprints of texts; never null."""
+    limit_text_batches()
+
     @F.pandas_udf("long")
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")

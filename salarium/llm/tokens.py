@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from .common import limit_text_batches
+
 CACHED_WORDS = 300_000
 _MARKS = "".join(c for c in punctuation if c != "'")  # an apostrophe can start a piece of its own
 _WORD_STARTS = re.compile(r"(?= \S)")
@@ -135,6 +137,7 @@ class SharedTokenizer:
     """A tokenizer file, sent to the executors once and parsed once per Python worker."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        limit_text_batches()
         with open(path or tokenizer_path(), encoding="utf-8") as f:
             self._definition = spark.sparkContext.broadcast(_Definition(f.read()))
 

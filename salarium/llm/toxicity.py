@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import stored
+from .common import limit_text_batches, stored
 
 _WORD = re.compile(r"\w+")
 BLOCK = 64
@@ -149,6 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, k: int =
     label 1 if any of them has it; rows with a null doc_id or label are skipped and
     a null text is empty. With no labelled rows every score is 0.
     """
+    limit_text_batches()
     ids = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(ids), "doc_id")
@@ -211,6 +212,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """Struct of ``score`` (probability of label 1) and ``evidence`` (doc_ids of
     the nearest examples, nearest first) of each text. A Python worker loads the model
     once for all its tasks; as part of the function it would hold it twice."""
+    limit_text_batches()
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<score: double, evidence: array<string>>")

@@ -123,6 +123,17 @@ def test_workers_drop_a_tokenizer_that_is_not_in_use(spark):
     assert spark.range(0, 64, 1, 16).mapInPandas(held, "id long").agg(F.max("id")).first()[0] == 0
 
 
+@pytest.mark.parametrize("use", [
+    lambda spark: tokens.SharedTokenizer(spark), lambda spark: toxicity.toxicity("text", Counting()),
+    lambda spark: simhash.fingerprints("text", 4), lambda spark: secret_scan.secret_spans("text", None)])
+def test_workers_get_texts_in_small_batches(spark, use):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    use(spark)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))  # 16 MB
+    sizes = texts.mapInPandas(lambda batches: (b.text.str.len().agg(["sum"]).to_frame("n") for b in batches), "n long").collect()
+    assert sum(n for n, in sizes) == 16_000_000 and max(n for n, in sizes) < 5_000_000
+
+
 def test_simhash_cells_are_not_gathered_in_the_driver(spark):
     prints = spark.range(10).select("id", F.xxhash64("id").alias("print"))
     plan = simhash.links(prints, 4)._jdf.queryExecution().toString()
